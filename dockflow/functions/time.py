@@ -101,8 +101,8 @@ def hour_bounds(now, hours_back: int = 1) -> tuple[int, int]:
 def weather_label(ts: Column, now: Column) -> Column:
     """'observed' when the hour began strictly more than one hour before
     ``now``, else 'predicted' (an hour exactly one hour old is a forecast)."""
-    return F.when(F.unix_seconds(ts) < F.unix_seconds(now) - HOUR_SECONDS, F.lit("observed")) \
-        .otherwise(F.lit("predicted"))
+    older = F.unix_micros(ts) < F.unix_micros(now) - F.lit(HOUR_SECONDS * 1_000_000)
+    return F.when(older, F.lit("observed")).otherwise(F.lit("predicted"))
 
 
 def days_ago_epoch(ts: Column, days_ago: int = 0) -> Column:
