@@ -16,9 +16,16 @@ PLAN_DIR = os.path.join(os.path.dirname(os.path.dirname(os.path.abspath(__file__
                         "dockflow", "plans")
 
 
+SQL_DIRS = [PLAN_DIR, os.path.join(os.path.dirname(PLAN_DIR), "streaming")]
+
+
 def sql_text(name: str) -> str:
-    with open(os.path.join(PLAN_DIR, f"{name}.sql")) as f:
-        return f.read()
+    for folder in SQL_DIRS:
+        path = os.path.join(folder, f"{name}.sql")
+        if os.path.exists(path):
+            with open(path) as f:
+                return f.read()
+    raise FileNotFoundError(name)
 
 
 def duck_rows(base: str, sql: str):
