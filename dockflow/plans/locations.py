@@ -136,3 +136,27 @@ def enrich_station_locations(spark: SparkSession, base: str) -> DataFrame:
     return new_locations(tables.read_table(spark, base, tables.STATION_REGISTRY),
                          tables.read_table(spark, base, tables.STATION_PLACES),
                          tables.read_table(spark, base, tables.GEOCODE_REPLIES))
+
+
+def lookup_enrich(spark: SparkSession, base: str, fetch=None, rate_per_second: float = 50.0,
+                  timeout: float = 10.0, partitions: int = 8) -> DataFrame:
+    """Resolve the geocoding requests of every unlocated station.
+
+    Stations already answered by a landed, parseable reply reuse it (the
+    latest one); the rest are sent to ``fetch`` (by default no service is
+    configured, so they land with an error and stay unlocated).  Returns
+    station_id, request_key, source ('landed' or 'service'), body, error.
+    """
+    from dockflow.operators.lookup import lookup_enrich as resolve, unavailable_fetch
+    requests = geocode_request_keys(spark, base)
+    landed = geocodes.decoded_replies(tables.read_table(spark, base, tables.GEOCODE_REPLIES)).where("valid")
+    latest = landed.groupBy("station_id").agg(F.max(F.struct("fetched_at", "reply_id", "body")).alias("w"))
+    reused = requests.join(latest, "station_id", "inner").select(
+        "station_id", "request_key", F.lit("landed").alias("source"), F.col("w.body").alias("body"),
+        F.lit(None).cast("string").alias("error"))
+    todo = requests.join(latest, "station_id", "left_anti")
+    fetched = resolve(todo, fetch or unavailable_fetch, rate_per_second, timeout, partitions)
+    asked = todo.join(fetched, "request_key", "left").select(
+        "station_id", "request_key", F.lit("service").alias("source"), "body",
+        F.when(F.col("request_key").isNull(), F.lit("no coordinates")).otherwise(F.col("error")).alias("error"))
+    return reused.unionByName(asked)
