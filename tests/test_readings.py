@@ -24,6 +24,9 @@ CASES = {
     "backfill_availability": availability.backfill_availability,
     "upsert_availability": availability.upsert_availability,
     "rollup_coverage_report": availability.rollup_coverage_report,
+    "station_daily_extremes": availability.station_daily_extremes,
+    "empty_full_time": availability.empty_full_time,
+    "interval_gaps": availability.interval_gaps,
 }
 
 
