@@ -61,13 +61,23 @@ def replace_partitions(df: DataFrame, path: str, partition_col: str) -> None:
        .partitionBy(partition_col).parquet(path))
 
 
-def append_new(spark: SparkSession, df: DataFrame, path: str, keys, partition_col: str) -> DataFrame:
+def append_new(spark: SparkSession, df: DataFrame, path: str, keys, partition_col: str,
+               scoped: bool = False) -> DataFrame:
     """Append the rows of ``df`` whose ``keys`` are not stored yet; returns
-    the rows that were new."""
+    the rows that were new.
+
+    With ``scoped``, a key can only be stored in the partition its row
+    belongs to (the partition value is a function of the key, e.g. the day
+    of a reading's time), so only the partitions present in ``df`` are read
+    for the check - partition pruning instead of a scan of the whole table.
+    """
     keys = [keys] if isinstance(keys, str) else list(keys)
     new = df
     stored = read_if_present(spark, path)
     if stored is not None:
+        if scoped:
+            values = [r[0] for r in df.select(partition_col).distinct().collect()]
+            stored = stored.where(F.col(partition_col).isin(values))
         new = df.join(stored.select(*keys), keys, "left_anti")
     new.sortWithinPartitions(partition_col).write.mode("append").partitionBy(partition_col).parquet(path)
     return new

@@ -30,6 +30,7 @@ from dockflow.session import checkpoint_dir
 from dockflow.sources import tables
 
 ARCHIVE = "feed_archive"
+ID_MARKS = "reading_ids"
 QUARANTINE = "quarantine"
 FACT_TIME = {tables.DOCK_READINGS: "created_at", tables.AVAILABILITY: "time_interval",
              tables.WEATHER_HOURS: "timestamp"}
@@ -73,12 +74,17 @@ def _quarantine(spark, base, rows: DataFrame, source: str, keys) -> None:
 def run_ingest_station_feed(spark: SparkSession, base: str, polls: DataFrame, now=None) -> None:
     """Ingest landed polls: upsert the registry, append readings with new
     ids, quarantine what cannot be stored, and archive each poll once."""
+    checkpoint_dir(spark)
     now = T.to_epoch_micros(now) if now is not None else \
         polls.agg(F.max(F.unix_micros("fetched_at"))).first()[0]
     readings_path = _path(base, tables.DOCK_READINGS)
     stored = spark.read.parquet(readings_path)
-    done = stored.select("snapshot_id").where(F.col("snapshot_id").isNotNull()).distinct()
     polls = tables.once_per_key(polls, "snapshot_id")
+    # A poll's readings are stored under the day of its fetch time, so only
+    # those days are read to find polls that were ingested before.
+    days = _touched_days(polls, "fetched_at")
+    done = stored.where(F.col("day").isin(days)).select("snapshot_id") \
+        .where(F.col("snapshot_id").isNotNull()).distinct()
     fresh = polls.join(done, "snapshot_id", "left_anti")
 
     updates, rejected_stations = FD.station_updates(polls)
@@ -88,19 +94,41 @@ def run_ingest_station_feed(spark: SparkSession, base: str, polls: DataFrame, no
     sinks.replace_partitions(merged, _path(base, tables.STATION_REGISTRY), "bucket")
 
     rows, rejected = FD.feed_readings(fresh)
-    max_id = stored.agg(F.max("id")).first()[0]
-    rows = FD.id_plan(rows, max_id)
+    rows = FD.id_plan(rows, _max_reading_id(spark, base, stored)).checkpoint(eager=True)
     rows = rows.select("id", "station_id", "available_bikes", "available_docks",
                        "last_communication_time", "station_status", "created_at",
                        "snapshot_id", "position", sinks.day_of(F.col("created_at")).alias("day"))
-    sinks.append_new(spark, rows, readings_path, ["snapshot_id", "position"], "day")
+    sinks.append_new(spark, rows, readings_path, ["snapshot_id", "position"], "day", scoped=True)
+    _record_max_id(spark, base, rows)
 
     invalid = FD.feed.decoded_polls(polls).where(~F.col("valid")).select(
         "snapshot_id", F.lit(None).cast("int").alias("position"), F.lit("document").alias("reason"))
     _quarantine(spark, base, invalid.unionByName(rejected), "feed", ["snapshot_id", "position"])
     _quarantine(spark, base, rejected_stations.drop("id"), "stations", ["snapshot_id", "position"])
     sinks.append_new(spark, FD.archive_rows(polls), _path(base, ARCHIVE), ["snapshot_id"],
-                     "archive_date")
+                     "archive_date", scoped=True)
+
+
+def _max_reading_id(spark, base, stored):
+    """Largest reading id handed out so far.
+
+    Each ingest records the largest id it assigned in the small
+    ``reading_ids`` table, so the next ingest reads that instead of the id
+    column of every stored reading; only the first ingest after an import
+    scans the readings.
+    """
+    marks = sinks.read_if_present(spark, _path(base, ID_MARKS))
+    stored_max = None
+    if marks is not None:
+        stored_max = marks.agg(F.max("max_id")).first()[0]
+    if stored_max is None:
+        stored_max = stored.agg(F.max("id")).first()[0]
+    return stored_max or 0
+
+
+def _record_max_id(spark, base, rows):
+    mark = rows.agg(F.max("id").alias("max_id")).where(F.col("max_id").isNotNull())
+    mark.withColumn("part", F.lit(0)).write.mode("append").partitionBy("part").parquet(_path(base, ID_MARKS))
 
 
 def run_enrich_station_locations(spark: SparkSession, base: str, replies: DataFrame, now) -> None:

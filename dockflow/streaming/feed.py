@@ -25,7 +25,7 @@ def start_feed_stream(spark: SparkSession, polls: DataFrame, sink: str, checkpoi
     def write_batch(batch: DataFrame, epoch_id: int) -> None:
         rows, _ = FD.feed_readings(batch)
         rows = rows.select(*FD.READING_COLUMNS, sinks.day_of(F.col("created_at")).alias("day"))
-        sinks.append_new(batch.sparkSession, rows, sink, ["snapshot_id", "position"], "day")
+        sinks.append_new(batch.sparkSession, rows, sink, ["snapshot_id", "position"], "day", scoped=True)
         if warehouse is not None:
             from dockflow.plans.warehouse import run_ingest_station_feed
             run_ingest_station_feed(batch.sparkSession, warehouse, batch)

@@ -29,7 +29,7 @@ def fold_batch(spark: SparkSession, batch: DataFrame, readings_path: str, availa
                registry: DataFrame, places: DataFrame, weather: DataFrame) -> None:
     """Apply one micro-batch of readings (see the module text)."""
     batch = batch.select(*READING_COLUMNS).withColumn("day", sinks.day_of(F.col("created_at")))
-    sinks.append_new(spark, batch, readings_path, ["id"], "day")
+    sinks.append_new(spark, batch, readings_path, ["id"], "day", scoped=True)
     reg_ids = registry.select(F.col("id").alias("station_id"))
     touched = batch.join(reg_ids, "station_id", "left_semi").select(
         "station_id", T.floor_to_interval(F.col("created_at")).alias("time_interval")).distinct()
