@@ -119,11 +119,13 @@ def lookup_keys(spark: SparkSession, base: str) -> DataFrame:
 
 
 def new_locations(registry: DataFrame, places: DataFrame, replies: DataFrame) -> DataFrame:
-    """Place parts for every unlocated station from its latest valid reply
-    (by fetched_at, then reply_id).  Stations without one get no row and
+    """Place parts for every unlocated station from its latest decodable
+    reply (by fetched_at, then reply_id).  Stations without one get no row and
     stay unlocated for a later run."""
     todo = unlocated_stations(registry, places).select(F.col("id").alias("station_id"))
-    r = geocodes.decoded_replies(replies).where("valid")
+    # Any decodable reply counts; one without a results list resolves to an
+    # all-NULL place, like an empty list.
+    r = geocodes.decoded_replies(replies).where(F.col("doc").isNotNull())
     r = r.join(todo, "station_id", "left_semi")
     latest = r.groupBy("station_id").agg(
         F.max(F.struct("fetched_at", "reply_id", "components")).alias("w"))

@@ -69,3 +69,20 @@ def test_place_rules(spark):
            for r in df.select("i", *[parts[k].alias(k) for k in ("zip", "hood_1", "hood_2", "borough")]).collect()}
     for i, (_, want) in enumerate(GOLDEN):
         assert got[i] == want, (i, got[i], want)
+
+
+def test_latest_decodable_reply_without_results_gives_empty_place(spark):
+    # Made-up registry, places and replies: station 1 is unlocated and its
+    # latest reply is valid JSON without a results list; station 2 only has
+    # a truncated reply, so it stays unlocated.
+    registry = spark.createDataFrame([(1, 40.7, -73.9), (2, 40.8, -73.8)],
+                                     "id long, latitude double, longitude double")
+    places = spark.createDataFrame([], "id long, station_id long")
+    replies = spark.createDataFrame([
+        (1, 1, "2026-01-01 00:00:00", _reply([_c("10001", "postal_code")])),
+        (2, 1, "2026-01-02 00:00:00", json.dumps({"status": "OVER_QUERY_LIMIT"})),
+        (3, 2, "2026-01-02 00:00:00", '{"results": [{"address_compo'),
+    ], "reply_id long, station_id long, fetched_at string, body string").withColumn(
+        "fetched_at", F.to_timestamp("fetched_at"))
+    rows = locations.new_locations(registry, places, replies).collect()
+    assert [(r.station_id, r.zip, r.hood_1, r.hood_2, r.borough) for r in rows] == [(1, None, None, None, None)]
