@@ -10,23 +10,19 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def last_write_wins(df: DataFrame, keys, order) -> DataFrame:
-    """Keep, per key, the row a sequence of overwrites in ``order`` leaves:
-    the row that is greatest by the ``order`` columns (all ascending)."""
-    keys = [keys] if isinstance(keys, str) else list(keys)
-    order = [order] if isinstance(order, str) else list(order)
-    w = Window.partitionBy(*keys).orderBy(*[F.col(c).desc() for c in order])
-    return df.withColumn("_rank", F.row_number().over(w)).where("_rank = 1").drop("_rank")
-
-
 def latest_per_key(df: DataFrame, keys, order, columns) -> DataFrame:
-    """Same result as :func:`last_write_wins` for rows unique in ``order``,
-    computed as an aggregate (partial before the shuffle, so a hot key never
-    collects its rows in one task)."""
+    """Last write wins: per key, the row that is greatest by the ``order``
+    columns (the state a sequence of overwrites in that order leaves).
+
+    Written as an aggregate over a struct led by the order columns rather
+    than a window: the aggregate runs partially before the shuffle, so a key
+    holding a large share of the rows never lands whole in one task.
+    ``order`` must be unique per key (e.g. a time and an id).
+    """
     keys = [keys] if isinstance(keys, str) else list(keys)
     order = [order] if isinstance(order, str) else list(order)
     rest = [c for c in columns if c not in keys and c not in order]

@@ -53,6 +53,28 @@ def read_landed_feed(spark: SparkSession, path: str) -> DataFrame:
                      F.col("value").alias("data"))
 
 
+def register_polls(landed: DataFrame, archive: DataFrame | None) -> DataFrame:
+    """Give landed poll files snapshot ids above every archived id.
+
+    Files already archived (same file name) keep their archived id, so a
+    landing folder can be scanned again without creating new polls.  New
+    files are numbered in (fetched_at, file_name) order; only the file names
+    and times are ranked, never the documents, and the documents are joined
+    back by name.
+    """
+    from pyspark.sql import Window
+    names = landed.select("file_name", "fetched_at").distinct()
+    base = 0
+    if archive is not None:
+        known = archive.select("file_name", "snapshot_id").distinct()
+        names = names.join(known.select("file_name"), "file_name", "left_anti")
+        base = archive.agg(F.max("snapshot_id")).first()[0] or 0
+    ranked = names.withColumn(
+        "snapshot_id", F.lit(int(base)) + F.row_number().over(Window.orderBy("fetched_at", "file_name")))
+    new = landed.join(ranked.select("file_name", "snapshot_id"), "file_name", "inner")
+    return new.select("snapshot_id", "fetched_at", "file_name", "data")
+
+
 def decoded_polls(snapshots: DataFrame) -> DataFrame:
     """One row per distinct snapshot with the decoded document.
 

@@ -70,3 +70,25 @@ def test_audit_times_move_only_on_change(spark, small):
             assert row.updated_at == old.updated_at
         else:
             assert row.updated_at != old.updated_at
+
+
+def test_landed_files_become_polls_once(spark, tmp_path):
+    from dockflow.sources import feed as source
+    # Two made-up feed files in a landing folder.
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    docs = [{"executionTime": "2026-11-01 01:00:00 AM",
+             "stationBeanList": [{"id": 7, "stationName": "A", "availableBikes": 3, "availableDocks": 4}]},
+            {"executionTime": "2026-11-01 01:05:00 AM",
+             "stationBeanList": [{"id": 7, "stationName": "A", "availableBikes": 2, "availableDocks": 5},
+                                 {"id": 8, "stationName": "B", "availableBikes": 9, "availableDocks": 0}]}]
+    for i, d in enumerate(docs):
+        (landing / f"stations-{i}.json").write_text(json.dumps(d))
+    landed = source.read_landed_feed(spark, str(landing))
+    polls = source.register_polls(landed, None)
+    got = sorted((r.snapshot_id, json.loads(r.data)["executionTime"]) for r in polls.collect())
+    assert [g[0] for g in got] == [1, 2]
+    rows, rejected = feed.feed_readings(polls)
+    assert rows.count() == 3 and rejected.count() == 0
+    again = source.register_polls(landed, polls)
+    assert again.count() == 0
