@@ -2,7 +2,7 @@
 
     python -m dockflow list
     python -m dockflow query NAME --base DIR [--now T] [--hours-back N] [--show N | --out PATH]
-    python -m dockflow run JOB --base DIR [--source DIR] [--input PATH] [--now T] [--hours-back N]
+    python -m dockflow run JOB --base DIR [--source DIR] [--input PATH] [--url URL] [--now T] [--hours-back N]
 """
 
 from __future__ import annotations
@@ -45,6 +45,9 @@ def main(argv=None) -> int:
         else:
             s.add_argument("--source", default=None, help="tables to import (job 'import')")
             s.add_argument("--input", default=None, help="landed polls or replies (Parquet)")
+            s.add_argument("--url", default=None,
+                           help="service URL template with {key}, for the lookup jobs")
+            s.add_argument("--rate", type=float, default=1.0, help="lookup requests per second")
     args = p.parse_args(argv)
     if args.cmd == "list":
         print("queries:", " ".join(sorted(catalog.QUERIES)))
@@ -67,6 +70,12 @@ def main(argv=None) -> int:
     if "polls" in inspect.signature(job).parameters or "replies" in inspect.signature(job).parameters:
         key = "polls" if "polls" in inspect.signature(job).parameters else "replies"
         kwargs[key] = spark.read.parquet(args.input)
+    if "fetch" in inspect.signature(job).parameters:
+        from dockflow.operators.lookup import http_fetch
+        if not args.url:
+            p.error(f"job {args.name} needs --url")
+        kwargs["fetch"] = http_fetch(args.url)
+        kwargs["rate_per_second"] = args.rate
     if "now" in inspect.signature(job).parameters and "now" not in kwargs:
         p.error(f"job {args.name} needs --now")
     job(spark, args.base, **kwargs)

@@ -46,4 +46,6 @@ JOBS = {
     "backfill_availability": warehouse.run_backfill_availability,
     "ingest_weather": warehouse.run_ingest_weather,
     "correct_weather": warehouse.run_correct_weather,
+    "geocode_lookups": warehouse.run_geocode_lookups,
+    "weather_lookups": warehouse.run_weather_lookups,
 }

@@ -228,3 +228,70 @@ def write_replayed_registry(spark: SparkSession, base: str, out_path: str) -> No
     rebuilt = FD.replay_feed_archive(spark, base)
     rebuilt.withColumn("bucket", sinks.bucket_of(F.col("id"))) \
         .write.mode("errorifexists").partitionBy("bucket").parquet(out_path)
+
+
+def _land_replies(spark, base, name, answered: DataFrame, key_cols, now) -> None:
+    """Append service answers to a landed-replies table with new reply ids.
+
+    Ids continue above the stored ones in key order; only the request keys
+    of this run are ranked (one per station or zip), never the bodies."""
+    from pyspark.sql import Window
+    path = _path(base, name)
+    stored = sinks.read_if_present(spark, path)
+    top = (stored.agg(F.max("reply_id")).first()[0] if stored is not None else None) or 0
+    ranked = answered.withColumn("reply_id", F.lit(int(top)) + F.row_number().over(Window.orderBy(*key_cols)))
+    rows = ranked.select("reply_id", *key_cols, T.instant(now).alias("fetched_at"), "body")
+    rows.write.mode("append").parquet(path)
+
+
+def run_geocode_lookups(spark: SparkSession, base: str, fetch, now, rate_per_second: float = 1.0,
+                        timeout: float = 10.0, partitions: int = 4) -> None:
+    """Request reverse geocodes for unlocated stations that have no
+    decodable landed reply yet, land the answers in ``geocode_replies`` and
+    quarantine the failures; then run the location enrichment."""
+    from dockflow.operators.lookup import lookup_enrich
+    from dockflow.sources import geocodes
+    from dockflow.functions.text import coordinate_key
+    registry = _stored(spark, base, tables.STATION_REGISTRY)
+    places = _stored(spark, base, tables.STATION_PLACES)
+    replies_path = _path(base, tables.GEOCODE_REPLIES)
+    replies = sinks.read_if_present(spark, replies_path)
+    todo = LC.unlocated_stations(registry, places).select(
+        F.col("id").alias("station_id"),
+        coordinate_key(F.col("latitude"), F.col("longitude")).alias("request_key"))
+    if replies is not None:
+        answered = geocodes.decoded_replies(replies).where(F.col("doc").isNotNull()).select("station_id")
+        todo = todo.join(answered, "station_id", "left_anti")
+    todo = todo.where(F.col("request_key").isNotNull()).checkpoint(eager=True)
+    got = lookup_enrich(todo, fetch, rate_per_second, timeout, partitions).checkpoint(eager=True)
+    res = todo.join(got, "request_key", "inner")
+    _land_replies(spark, base, tables.GEOCODE_REPLIES, res.where(F.col("body").isNotNull()),
+                  ["station_id"], now)
+    _quarantine(spark, base, res.where(F.col("error").isNotNull()).withColumn("reason", F.col("error")),
+                "geocode_lookup", ["station_id", "request_key"])
+    run_enrich_station_locations(spark, base, spark.read.parquet(replies_path), now)
+
+
+def run_weather_lookups(spark: SparkSession, base: str, fetch, now, days_ago: int = 0,
+                        rate_per_second: float = 1.0, timeout: float = 10.0, partitions: int = 4) -> None:
+    """Request a day of hourly weather for every located zip, land the
+    answers in ``weather_replies`` (failures to the quarantine) and merge
+    them into the stored hourly weather."""
+    from dockflow.operators.lookup import lookup_enrich
+    from dockflow.functions.text import coordinate_key
+    places = _stored(spark, base, tables.STATION_PLACES)
+    registry = _stored(spark, base, tables.STATION_REGISTRY).select(
+        F.col("id").alias("station_id"), "latitude", "longitude")
+    samples = WE.zip_samples(places).join(registry, "station_id", "inner").where(
+        F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
+    epoch = T.days_ago_epoch(T.instant(now), days_ago)
+    todo = samples.select("zip", coordinate_key(F.col("latitude"), F.col("longitude"), epoch)
+                          .alias("request_key")).checkpoint(eager=True)
+    got = lookup_enrich(todo, fetch, rate_per_second, timeout, partitions).checkpoint(eager=True)
+    res = todo.join(got, "request_key", "inner")
+    _land_replies(spark, base, tables.WEATHER_REPLIES, res.where(F.col("body").isNotNull()), ["zip"], now)
+    _quarantine(spark, base, res.where(F.col("error").isNotNull()).withColumn("reason", F.col("error")),
+                "weather_lookup", ["zip", "request_key"])
+    fresh = spark.read.parquet(_path(base, tables.WEATHER_REPLIES)).where(
+        F.col("fetched_at") == T.instant(now))
+    run_ingest_weather(spark, base, fresh, now)

@@ -116,3 +116,43 @@ def test_weather_ingest_and_correction_are_repeatable(spark, small):
     assert len(a1) == n
     WH.run_correct_weather(spark, wh, now)
     assert _rows(spark, wh, tables.AVAILABILITY) == a1
+
+
+def test_geocode_lookups_land_replies_and_locate_stations(spark, small):
+    import json as _json
+    wh = _fresh(spark, small)
+    # A made-up geocoder: every request resolves to one neighbourhood.
+    def fetch(key, timeout):
+        return _json.dumps({"status": "OK", "results": [{"address_components": [
+            {"short_name": "10099", "long_name": "10099", "types": ["postal_code"]},
+            {"short_name": "Test Hood", "long_name": "Test Hood", "types": ["neighborhood"]}]}]})
+    from dockflow.plans import locations
+    before = locations.anti_join_unlocated(spark, wh).count()
+    WH.run_geocode_lookups(spark, wh, fetch, "2030-01-01T00:00:00", rate_per_second=0)
+    after = locations.anti_join_unlocated(spark, wh).count()
+    assert after < before or before == 0
+    ids = [r[0] for r in _rows(spark, wh, tables.STATION_PLACES)]
+    assert len(ids) == len(set(ids))
+    WH.run_geocode_lookups(spark, wh, fetch, "2030-01-02T00:00:00", rate_per_second=0)
+    assert locations.anti_join_unlocated(spark, wh).count() == after
+
+
+def test_weather_lookups_land_and_merge(spark, small):
+    import json as _json
+    wh = _fresh(spark, small)
+    now = dt.datetime(2030, 1, 1, 12, tzinfo=dt.timezone.utc)
+    start = int(now.timestamp()) - 3 * 3600
+    measures = ("precipIntensity", "temperature", "apparentTemperature", "dewPoint", "humidity", "windSpeed",
+                "windGust", "cloudCover", "uvIndex", "visibility", "ozone")
+
+    # A made-up weather service answering three hours for any request.
+    def fetch(key, timeout):
+        return _json.dumps({"hourly": {"data": [dict({"time": start + 3600 * i, "summary": "Clear",
+                                                      "icon": "clear-day"}, **{m: 1.5 for m in measures})
+                                                 for i in range(3)]}})
+    zips = spark.read.parquet(f"{small}/station_places.parquet").where("zip IS NOT NULL").select("zip").distinct()
+    WH.run_weather_lookups(spark, wh, fetch, now, rate_per_second=0)
+    w = spark.read.parquet(os.path.join(wh, "weather_hours.parquet"))
+    new = w.where(F.col("timestamp") >= F.timestamp_seconds(F.lit(start)))
+    assert new.count() <= 3 * zips.count() and new.count() > 0
+    assert {r.status for r in new.collect()} == {"observed", "predicted"}
