@@ -259,6 +259,10 @@ def weather_corrections(availability: DataFrame, weather: DataFrame, now,
     p = p.where(differs(F.col("weather_status"), F.col("temperature"), F.col("w_status"),
                         F.col("w_temperature")))
     vals = [F.col(src).alias(dst) for dst, src in CORRECTED.items()]
+    if match == "date":
+        # Weather is unique per (zip, hour), so a row has at most one partner
+        # and no aggregation (and no shuffle) is needed.
+        return p.select("station_id", "time_interval", *vals)
     best = p.groupBy("station_id", "time_interval").agg(
         F.max(F.struct(F.col("w_timestamp").alias("ts"), *vals)).alias("w"))
     return best.select("station_id", "time_interval", *[F.col(f"w.{c}").alias(c) for c in CORRECTED])
