@@ -91,17 +91,23 @@ def days_ago_epoch(spark: SparkSession, base: str, days_ago: int = 0) -> DataFra
                     T.days_ago_epoch(F.col("fetched_at"), days_ago).alias("request_epoch"))
 
 
+def weather_candidates(replies: DataFrame) -> DataFrame:
+    """Every storable hourly element of all valid replies, with the stored
+    columns and the fetch it came from; status is relative to the fetch."""
+    e = W.hourly_elements(replies).where(W.reject_reason().isNull())
+    t = F.timestamp_seconds(W.element_time())
+    return e.select("zip", t.alias("timestamp"), "fetched_at", "reply_id", "position",
+                    F.try_variant_get(F.col("h"), "$.summary", "string").alias("summary"),
+                    F.try_variant_get(F.col("h"), "$.icon", "string").alias("icon"),
+                    *[W.stored_measure(f).alias(col) for f, col in W.MEASURES],
+                    T.weather_label(t, F.col("fetched_at")).alias("status"))
+
+
 def weather_updates(replies: DataFrame) -> DataFrame:
     """Per (zip, timestamp) the winning hourly element of all valid replies:
     latest fetched_at, then higher reply_id, then later position.  Elements
-    that cannot be stored are left out.  status is relative to the fetch."""
-    e = W.hourly_elements(replies).where(W.reject_reason().isNull())
-    t = F.timestamp_seconds(W.element_time())
-    c = e.select("zip", t.alias("timestamp"), "fetched_at", "reply_id", "position",
-                 F.try_variant_get(F.col("h"), "$.summary", "string").alias("summary"),
-                 F.try_variant_get(F.col("h"), "$.icon", "string").alias("icon"),
-                 *[W.stored_measure(f).alias(col) for f, col in W.MEASURES],
-                 T.weather_label(t, F.col("fetched_at")).alias("status"))
+    that cannot be stored are left out."""
+    c = weather_candidates(replies)
     best = c.groupBy("zip", "timestamp").agg(
         F.max(F.struct("fetched_at", "reply_id", "position",
                        *[F.col(x) for x in WEATHER_VALUES])).alias("w"))
