@@ -79,6 +79,10 @@ def append_new(spark: SparkSession, df: DataFrame, path: str, keys, partition_co
             values = [r[0] for r in df.select(partition_col).distinct().collect()]
             stored = stored.where(F.col(partition_col).isin(values))
         new = df.join(stored.select(*keys), keys, "left_anti")
+        # Appended files must carry the stored column types exactly.
+        types = {f.name: f.dataType for f in stored.schema.fields}
+        new = new.select(*[F.col(c).cast(types[c]).alias(c) if c in types else F.col(c)
+                           for c in df.columns])
     new.sortWithinPartitions(partition_col).write.mode("append").partitionBy(partition_col).parquet(path)
     return new
 

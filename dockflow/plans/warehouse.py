@@ -239,8 +239,13 @@ def _land_replies(spark, base, name, answered: DataFrame, key_cols, now) -> None
     path = _path(base, name)
     stored = sinks.read_if_present(spark, path)
     top = (stored.agg(F.max("reply_id")).first()[0] if stored is not None else None) or 0
-    ranked = answered.withColumn("reply_id", F.lit(int(top)) + F.row_number().over(Window.orderBy(*key_cols)))
-    rows = ranked.select("reply_id", *key_cols, T.instant(now).alias("fetched_at"), "body")
+    rank = F.row_number().over(Window.orderBy(*key_cols)).cast("long")
+    ranked = answered.withColumn("reply_id", F.lit(int(top)).cast("long") + rank)
+    rows = ranked.select("reply_id", *key_cols, T.instant(now).alias("fetched_at"),
+                         F.col("body").cast("string").alias("body"))
+    if stored is not None:
+        # Appended files must carry the stored column types exactly.
+        rows = rows.select(*[F.col(c).cast(stored.schema[c].dataType).alias(c) for c in stored.columns])
     rows.write.mode("append").parquet(path)
 
 

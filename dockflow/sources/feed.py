@@ -69,8 +69,8 @@ def register_polls(landed: DataFrame, archive: DataFrame | None) -> DataFrame:
         known = archive.select("file_name", "snapshot_id").distinct()
         names = names.join(known.select("file_name"), "file_name", "left_anti")
         base = archive.agg(F.max("snapshot_id")).first()[0] or 0
-    ranked = names.withColumn(
-        "snapshot_id", F.lit(int(base)) + F.row_number().over(Window.orderBy("fetched_at", "file_name")))
+    rank = F.row_number().over(Window.orderBy("fetched_at", "file_name")).cast("long")
+    ranked = names.withColumn("snapshot_id", F.lit(int(base)).cast("long") + rank)
     new = landed.join(ranked.select("file_name", "snapshot_id"), "file_name", "inner")
     return new.select("snapshot_id", "fetched_at", "file_name", "data")
 
