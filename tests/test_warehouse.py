@@ -156,3 +156,25 @@ def test_weather_lookups_land_and_merge(spark, small):
     new = w.where(F.col("timestamp") >= F.timestamp_seconds(F.lit(start)))
     assert new.count() <= 3 * zips.count() and new.count() > 0
     assert {r.status for r in new.collect()} == {"observed", "predicted"}
+
+
+def test_deduped_readings_are_stable_on_rerun(spark, odd):
+    from dockflow.plans import readings
+    first = tempfile.mkdtemp(prefix="dockflow-dedupe-")
+    readings.write_deduped_readings(spark, odd, tables.table_path(first, tables.DOCK_READINGS))
+    second = tempfile.mkdtemp(prefix="dockflow-dedupe-")
+    readings.write_deduped_readings(spark, first, tables.table_path(second, tables.DOCK_READINGS))
+    assert _rows(spark, first, tables.DOCK_READINGS) == _rows(spark, second, tables.DOCK_READINGS)
+    ids = [r[0] for r in _rows(spark, first, tables.DOCK_READINGS)]
+    assert len(ids) == len(set(ids))
+    assert len(ids) == readings.dedupe_readings(spark, odd).count()
+
+
+def test_replayed_registry_is_a_new_table(spark, small):
+    wh = _fresh(spark, small)
+    before = _files(os.path.join(wh, "station_registry.parquet"))
+    out = os.path.join(tempfile.mkdtemp(prefix="dockflow-replay-"), "station_registry.parquet")
+    WH.write_replayed_registry(spark, wh, out)
+    from dockflow.plans import feed
+    assert spark.read.parquet(out).count() == feed.replay_feed_archive(spark, small).count()
+    assert _files(os.path.join(wh, "station_registry.parquet")) == before
