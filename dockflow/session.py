@@ -23,10 +23,6 @@ DEFAULT_CONF = {
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
-    # Coalesce shuffle partitions towards a target size rather than keeping
-    # many small ones, and start from enough partitions for large inputs.
-    "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
     # Streaming aggregation state (the 15-minute groups, kept without a
     # watermark so late readings are never dropped) lives in RocksDB on
     # local disk instead of the executor heap.
@@ -35,6 +31,14 @@ DEFAULT_CONF = {
 }
 
 
+# On a shared cluster, also set
+#   spark.sql.adaptive.coalescePartitions.parallelismFirst=false
+#   spark.sql.adaptive.advisoryPartitionSizeInBytes=128m
+#   spark.sql.shuffle.partitions=<a few per core>
+# so that adaptive execution coalesces shuffles to a target size; on one
+# machine the defaults keep every core busy instead.
+
+
 def build_session(master: str | None = None, app_name: str = "dockflow",
                   shuffle_partitions: int | None = None,
                   extra_conf: dict | None = None) -> SparkSession:
