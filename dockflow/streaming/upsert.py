@@ -47,7 +47,7 @@ def fold_batch(spark: SparkSession, batch: DataFrame, readings_path: str, availa
     rows = rows.join(old, KEY, "left").withColumn(
         "station_name", F.when(F.col("_had").isNotNull(), F.col("_old")).otherwise(F.col("station_name")))
     rows = rows.where(F.col("station_name").isNotNull()).select(
-        *[AV._typed(c) for c in AV.AVAILABILITY_COLUMNS])
+        *[AV.typed_column(c) for c in AV.AVAILABILITY_COLUMNS])
     now = batch.agg(F.max("created_at")).first()[0]
     merged = merge.upsert(inside, rows, KEY, AV.UPDATE_COLUMNS, keep_columns=("station_name",),
                           now=F.lit(now).cast("timestamp"), created_col="created_at",

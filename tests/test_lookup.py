@@ -10,6 +10,7 @@ from dockflow.plans import locations
 def test_each_key_once_and_errors_land(spark):
     calls = spark.sparkContext.accumulator(0)
 
+    # A made-up service: keys ending in 9 time out, the rest echo the key.
     def fetch(key, timeout):
         calls.add(1)
         if key.endswith("9"):
