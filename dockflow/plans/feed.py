@@ -141,6 +141,14 @@ def archive_rows(snapshots: DataFrame) -> DataFrame:
                     T.utc_date(F.col("fetched_at")).alias("archive_date"))
 
 
+def archive_rows_with_names(snapshots: DataFrame) -> DataFrame:
+    """Archive rows plus the landing file name, kept so that a landing
+    folder scanned again recognises files it has already archived."""
+    s = tables.once_per_key(snapshots, "snapshot_id")
+    return s.select("snapshot_id", "fetched_at", "file_name", "data",
+                    T.utc_date(F.col("fetched_at")).alias("archive_date"))
+
+
 def archive_raw(spark: SparkSession, base: str) -> DataFrame:
     """Each distinct poll once, text unchanged, with its archive date."""
     return archive_rows(_snapshots(spark, base))

@@ -105,7 +105,7 @@ def run_ingest_station_feed(spark: SparkSession, base: str, polls: DataFrame, no
         "snapshot_id", F.lit(None).cast("int").alias("position"), F.lit("document").alias("reason"))
     _quarantine(spark, base, invalid.unionByName(rejected), "feed", ["snapshot_id", "position"])
     _quarantine(spark, base, rejected_stations.drop("id"), "stations", ["snapshot_id", "position"])
-    sinks.append_new(spark, FD.archive_rows(polls), _path(base, ARCHIVE), ["snapshot_id"],
+    sinks.append_new(spark, FD.archive_rows_with_names(polls), _path(base, ARCHIVE), ["snapshot_id"],
                      "archive_date", scoped=True)
 
 

@@ -45,3 +45,36 @@ def stream_station_feed(spark: SparkSession, base: str, max_files: int | None =
     if out is None:
         return FD.ingest_station_feed(spark, base).limit(0)
     return out.select(*FD.READING_COLUMNS)
+
+
+def start_landing_stream(spark: SparkSession, landing: str, warehouse: str, checkpoint: str,
+                         available_now: bool = True, max_files: int | None = None):
+    """Ingest raw feed files as they land in ``landing`` (one JSON document
+    per file) into the warehouse: each micro-batch numbers its new files
+    above the archived polls and runs the full feed ingest on them.  Files
+    already archived are skipped, so a replayed batch adds nothing."""
+    from dockflow.plans.warehouse import ARCHIVE, run_ingest_station_feed
+    from dockflow.sources import feed as source
+
+    reader = spark.readStream.option("wholetext", "true")
+    if max_files:
+        reader = reader.option("maxFilesPerTrigger", int(max_files))
+    files = reader.text(landing).select(
+        F.col("_metadata.file_path").alias("file_name"),
+        F.col("_metadata.file_modification_time").alias("fetched_at"),
+        F.col("value").alias("data"))
+
+    def write_batch(batch: DataFrame, epoch_id: int) -> None:
+        session = batch.sparkSession
+        archive = sinks.read_if_present(session, sinks.table_dir(warehouse, ARCHIVE))
+        if archive is not None:
+            archive = archive.select("snapshot_id", F.lit(None).cast("string").alias("file_name")) \
+                if "file_name" not in archive.columns else archive
+        polls = source.register_polls(batch, archive).checkpoint(eager=True)
+        if polls.isEmpty():
+            return
+        run_ingest_station_feed(session, warehouse, polls)
+
+    writer = files.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+    return writer.start()

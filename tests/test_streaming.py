@@ -79,3 +79,38 @@ def test_streams_resume_after_a_stop(spark, small):
     out = spark.read.parquet(f"{where}/u/availability").select(
         *[c for c in duck_rows(small, sql_text("stream_upsert_late"))[0]])
     assert_same(out, small, "stream_upsert_late")
+
+
+def test_landing_stream_ingests_each_file_once(spark, small, tmp_path):
+    import json
+    from dockflow.plans import warehouse as WH
+    from dockflow.streaming.feed import start_landing_stream
+    wh = tempfile.mkdtemp(prefix="dockflow-land-wh-")
+    WH.import_tables(spark, small, wh)
+    landing = tmp_path / "landing"
+    landing.mkdir()
+
+    # Made-up feed files landed by a poller.
+    def land(i, bikes):
+        doc = {"executionTime": f"poll {i}", "stationBeanList": [
+            {"id": 900001, "stationName": "Test Dock", "latitude": 40.7, "longitude": -73.9,
+             "availableBikes": bikes, "availableDocks": 10 - bikes, "statusValue": "In Service"}]}
+        (landing / f"stations-{i}.json").write_text(json.dumps(doc))
+
+    def readings_of_test_dock():
+        r = spark.read.parquet(tables.table_path(wh, tables.DOCK_READINGS))
+        return sorted(x.available_bikes for x in r.where("station_id = 900001").collect())
+
+    land(1, 3)
+    land(2, 4)
+    ck = str(tmp_path / "ck")
+    run_to_end(start_landing_stream(spark, str(landing), wh, ck))
+    assert readings_of_test_dock() == [3, 4]
+    land(3, 5)
+    run_to_end(start_landing_stream(spark, str(landing), wh, ck))
+    assert readings_of_test_dock() == [3, 4, 5]
+    # A fresh checkpoint rescans every file; archived files are skipped.
+    run_to_end(start_landing_stream(spark, str(landing), wh, str(tmp_path / "ck2")))
+    assert readings_of_test_dock() == [3, 4, 5]
+    reg = spark.read.parquet(tables.table_path(wh, tables.STATION_REGISTRY)).where("id = 900001").collect()
+    assert len(reg) == 1 and reg[0].name == "Test Dock"
