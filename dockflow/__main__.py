@@ -3,6 +3,7 @@
     python -m dockflow list
     python -m dockflow query NAME --base DIR [--now T] [--hours-back N] [--show N | --out PATH]
     python -m dockflow run JOB --base DIR [--source DIR] [--input PATH] [--url URL] [--now T] [--hours-back N]
+    python -m dockflow stream-feed --landing DIR --base DIR --checkpoint DIR [--continuous]
 """
 
 from __future__ import annotations
@@ -48,7 +49,20 @@ def main(argv=None) -> int:
             s.add_argument("--url", default=None,
                            help="service URL template with {key}, for the lookup jobs")
             s.add_argument("--rate", type=float, default=1.0, help="lookup requests per second")
+    st = sub.add_parser("stream-feed")
+    st.add_argument("--landing", required=True, help="folder the feed files land in")
+    st.add_argument("--base", required=True, help="warehouse folder")
+    st.add_argument("--checkpoint", required=True, help="stream checkpoint folder")
+    st.add_argument("--master", default=None)
+    st.add_argument("--continuous", action="store_true", help="keep running (one batch a minute)")
     args = p.parse_args(argv)
+    if args.cmd == "stream-feed":
+        from dockflow.streaming.feed import start_landing_stream
+        spark = build_session(args.master)
+        q = start_landing_stream(spark, args.landing, args.base, args.checkpoint,
+                                 available_now=not args.continuous)
+        q.awaitTermination()
+        return 0
     if args.cmd == "list":
         print("queries:", " ".join(sorted(catalog.QUERIES)))
         print("jobs:   ", " ".join(sorted(catalog.JOBS)))
