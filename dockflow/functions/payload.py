@@ -14,8 +14,16 @@ from pyspark.sql import functions as F
 
 
 def decode(text: Column) -> Column:
-    """JSON text as a VARIANT; NULL when it is not exactly one JSON value."""
-    return F.try_parse_json(text)
+    """JSON text as a VARIANT; NULL when it is not exactly one JSON value.
+
+    The parser stops after the first complete value, so the text is parsed
+    wrapped in brackets: exactly one value inside means the text held one
+    value and nothing after it ('{...}{...}', '{...} x' and '' fail).  It
+    is still a single parse of the document.
+    """
+    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    one = F.coalesce(F.try_variant_get(wrapped, "$", "array<variant>"), F.array())
+    return F.when(F.size(one) == 1, F.get(one, 0))
 
 
 def array_at(v: Column, path: str) -> Column:

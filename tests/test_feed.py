@@ -92,3 +92,14 @@ def test_landed_files_become_polls_once(spark, tmp_path):
     assert rows.count() == 3 and rejected.count() == 0
     again = source.register_polls(landed, polls)
     assert again.count() == 0
+
+
+def test_documents_must_be_exactly_one_json_value(spark):
+    from dockflow.functions import payload as J
+    # Made-up broken documents next to valid ones.
+    docs = {'{"a": 1}': True, '  {"a": 1}  ': True, "null": True, "[1, 2]": True,
+            '{"a": 1} x': False, '{"a": 1}{"b": 2}': False, '{"a": 1': False, "": False,
+            "   ": False, "1, 2": False}
+    df = spark.createDataFrame([(d,) for d in docs], "d string")
+    got = {r.d: r.ok for r in df.select("d", J.decode(F.col("d")).isNotNull().alias("ok")).collect()}
+    assert got == docs
