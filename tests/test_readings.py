@@ -35,3 +35,36 @@ CASES = {
 def test_matches_sql(spark, request, folder, name):
     base = request.getfixturevalue(folder)
     assert_same(CASES[name](spark, base), base, name)
+
+
+LAST_HOUR_LO = "(SELECT floor(epoch(max(created_at)) / 3600) * 3600 - 3600 FROM dock_readings)"
+LAST_HOUR_HI = "(SELECT floor(epoch(max(created_at)) / 3600) * 3600 FROM dock_readings)"
+
+
+def _stored_hours(spark, base, count=3):
+    from pyspark.sql import functions as F
+    rows = spark.read.parquet(f"{base}/availability_15m.parquet").select(
+        F.unix_seconds("time_interval").alias("s")).distinct().collect()
+    hours = sorted({r.s - r.s % 3600 for r in rows})
+    return hours[len(hours) // 2: len(hours) // 2 + count]
+
+
+@pytest.mark.parametrize("name", ["build_availability", "upsert_availability"])
+@pytest.mark.parametrize("folder", ["small", "odd"])
+def test_hourly_build_inside_the_stored_span(spark, request, folder, name):
+    import datetime as dt
+    from helpers import sql_text
+    base = request.getfixturevalue(folder)
+    fn = {"build_availability": availability.build_availability,
+          "upsert_availability": availability.upsert_availability}[name]
+    for lo in _stored_hours(spark, base):
+        now = dt.datetime.fromtimestamp(lo + 3600 + 1200, dt.timezone.utc)
+        sql = sql_text(name).replace(LAST_HOUR_LO, str(lo)).replace(LAST_HOUR_HI, str(lo + 3600))
+        assert_same(fn(spark, base, now=now), base, name, sql)
+
+
+def test_scan_table_date_range(spark, small):
+    sql = ("SELECT id, station_id, created_at FROM dock_readings "
+           "WHERE CAST(timezone('UTC', created_at) AS DATE) BETWEEN DATE '2026-10-27' AND DATE '2026-10-29'")
+    n = assert_same(readings.scan_table(spark, small, "2026-10-27", "2026-10-29"), small, "scan_table", sql)
+    assert n > 0
