@@ -74,13 +74,10 @@ def project_stations(spark: SparkSession, base: str) -> DataFrame:
     """Every element mapped to the station dimension's columns, unjudged;
     coordinates keep 12 places."""
     e = feed.station_elements(_snapshots(spark, base))
-    cols = feed.element_attributes()
-    by_name = dict(zip([f[1] for f in feed.STATION_FIELDS], cols))
-    order = ("name", "total_docks", "latitude", "longitude", "status", "status_key",
-             "st_address_1", "st_address_2", "city", "postal_code", "location", "altitude",
-             "land_mark", "is_test_station")
+    # element_attributes follows the feed's field order, which is this
+    # projection's column order.
     return e.select("snapshot_id", F.col("position").cast("int").alias("position"),
-                    feed.element_station_id().alias("id"), *[by_name[c] for c in order])
+                    feed.element_station_id().alias("id"), *feed.element_attributes())
 
 
 def project_docks(spark: SparkSession, base: str) -> DataFrame:
