@@ -38,7 +38,8 @@ def changed(old_cols, new_cols) -> Column:
 
 def upsert(target: DataFrame, updates: DataFrame, keys, update_columns,
            keep_columns=(), now: Column | None = None,
-           created_col: str | None = None, updated_col: str | None = None) -> DataFrame:
+           created_col: str | None = None, updated_col: str | None = None,
+           compare_columns=None) -> DataFrame:
     """Merge ``updates`` into ``target`` on ``keys``.
 
     New keys take the update row.  Matched keys take ``update_columns`` from
@@ -47,7 +48,8 @@ def upsert(target: DataFrame, updates: DataFrame, keys, update_columns,
     deleted.  With audit columns, new rows get ``created = updated = now``;
     matched rows keep ``created`` and move ``updated`` to ``now`` only when
     an update column changed (NULL equal to NULL), so merging the same
-    updates twice changes nothing.
+    updates twice changes nothing.  ``compare_columns`` (default: the
+    update columns) are the ones whose change moves ``updated``.
 
     Output columns are the target's, in the target's order.
     """
@@ -62,7 +64,8 @@ def upsert(target: DataFrame, updates: DataFrame, keys, update_columns,
     in_t = F.col("_in_t").isNotNull()
     in_u = F.col("_in_u").isNotNull()
     upd = [c for c in update_columns if c not in keys]
-    diff = changed([F.col(f"o_{c}") for c in upd], [F.col(f"n_{c}") for c in upd])
+    cmp = upd if compare_columns is None else [c for c in compare_columns if c not in keys]
+    diff = changed([F.col(f"o_{c}") for c in cmp], [F.col(f"n_{c}") for c in cmp])
     out = []
     for c in cols:
         o, n = F.col(f"o_{c}"), (F.col(f"n_{c}") if c in u_cols else F.lit(None))

@@ -205,14 +205,32 @@ def station_updates(snapshots: DataFrame):
                        *[F.col(c) for c in ATTRIBUTES])).alias("w"),
         F.min("fetched_at").alias("first_seen"), F.max("fetched_at").alias("last_seen"))
     updates = best.select("id", *[F.col(f"w.{c}").alias(c) for c in ATTRIBUTES],
-                          "first_seen", "last_seen")
+                          "first_seen", "last_seen",
+                          F.col("w.fetched_at").alias("source_fetched_at"),
+                          F.col("w.snapshot_id").alias("source_snapshot_id"),
+                          F.col("w.position").cast("int").alias("source_position"))
     return updates, rejected
 
 
+SOURCE_COLUMNS = ("source_fetched_at", "source_snapshot_id", "source_position")
+
+
 def merged_registry(registry: DataFrame, updates: DataFrame, now) -> DataFrame:
-    """The station registry after the merge, with audit times."""
-    return merge.upsert(registry, updates.select(*STATION_COLUMNS), "id", ATTRIBUTES,
-                        now=T.instant(now), created_col="created_at", updated_col="updated_at")
+    """The station registry after the merge, with audit times.
+
+    A registry that records the poll its values came from (the SOURCE_COLUMNS,
+    as the warehouse keeps them) only takes updates from later polls, so a
+    batch of older polls ingested late cannot roll a station back."""
+    if not all(c in registry.columns for c in SOURCE_COLUMNS):
+        return merge.upsert(registry, updates.select(*STATION_COLUMNS), "id", ATTRIBUTES,
+                            now=T.instant(now), created_col="created_at", updated_col="updated_at")
+    src = F.struct(*[F.col(c) for c in SOURCE_COLUMNS])
+    stored = registry.select(F.col("id").alias("_id"), src.alias("_old"))
+    u = updates.join(stored, updates["id"] == stored["_id"], "left")
+    u = u.where(F.col("_old").isNull() | F.col("_old.source_fetched_at").isNull() | (src > F.col("_old")))
+    u = u.select(*STATION_COLUMNS, *SOURCE_COLUMNS)
+    return merge.upsert(registry, u, "id", (*ATTRIBUTES, *SOURCE_COLUMNS), now=T.instant(now),
+                        created_col="created_at", updated_col="updated_at", compare_columns=ATTRIBUTES)
 
 
 def upsert_stations(spark: SparkSession, base: str) -> DataFrame:

@@ -58,6 +58,12 @@ def import_tables(spark: SparkSession, source: str, warehouse: str, names=None)
             df = df.withColumn("day", sinks.day_of(F.col(FACT_TIME[name])))
             sinks.replace_partitions(df, _path(warehouse, name), "day")
         elif name in DIMENSION_KEY:
+            if name == tables.STATION_REGISTRY:
+                # The poll each station's values came from; unknown for
+                # imported rows, so any poll may update them.
+                df = df.withColumn("source_fetched_at", F.lit(None).cast("timestamp")) \
+                       .withColumn("source_snapshot_id", F.lit(None).cast("long")) \
+                       .withColumn("source_position", F.lit(None).cast("int"))
             df = df.withColumn("bucket", sinks.bucket_of(F.col(DIMENSION_KEY[name])))
             sinks.replace_partitions(df, _path(warehouse, name), "bucket")
         else:

@@ -178,3 +178,20 @@ def test_replayed_registry_is_a_new_table(spark, small):
     from dockflow.plans import feed
     assert spark.read.parquet(out).count() == feed.replay_feed_archive(spark, small).count()
     assert _files(os.path.join(wh, "station_registry.parquet")) == before
+
+
+def test_older_polls_ingested_late_do_not_roll_stations_back(spark, small):
+    import json as _json
+    wh = _fresh(spark, small)
+    schema = "snapshot_id long, fetched_at timestamp, file_name string, data string"
+
+    # Made-up polls of one station: the newer poll is ingested first.
+    def poll(sid, hour, name):
+        doc = {"stationBeanList": [{"id": 900002, "stationName": name, "latitude": 40.7,
+                                    "longitude": -73.9, "availableBikes": 1, "availableDocks": 2}]}
+        return (sid, dt.datetime(2030, 1, 1, hour, tzinfo=dt.timezone.utc), f"f{sid}", _json.dumps(doc))
+
+    WH.run_ingest_station_feed(spark, wh, spark.createDataFrame([poll(900, 12, "Newer")], schema))
+    WH.run_ingest_station_feed(spark, wh, spark.createDataFrame([poll(899, 9, "Older")], schema))
+    reg = spark.read.parquet(os.path.join(wh, "station_registry.parquet")).where("id = 900002").collect()
+    assert [r.name for r in reg] == ["Newer"]
