@@ -35,19 +35,10 @@ def bucket_of(key: Column, buckets: int = DIMENSION_BUCKETS) -> Column:
     return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
 
 
-def exists(spark: SparkSession, path: str) -> bool:
-    """True when ``path`` holds a readable table (local or cluster file system)."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
-
-
 def read_if_present(spark: SparkSession, path: str):
     """The table at ``path``, or None when nothing has been written there
-    yet (a folder holding only an empty commit has no schema to read)."""
-    if not exists(spark, path):
-        return None
+    yet (a missing path, or a folder holding only an empty commit, which has
+    no schema to read)."""
     try:
         return spark.read.parquet(path)
     except AnalysisException:
