@@ -16,3 +16,12 @@ def test_query_writes_parquet(spark, small, tmp_path):
     assert main(["query", "build_availability", "--base", small, "--out", out]) == 0
     assert spark.read.parquet(out).count() >= 0
     assert len(spark.read.parquet(out).columns) == 19
+
+
+def test_run_imports_and_builds_a_warehouse(spark, small, tmp_path):
+    wh = str(tmp_path / "wh")
+    assert main(["run", "import", "--source", small, "--base", wh]) == 0
+    before = spark.read.parquet(os.path.join(wh, "availability_15m.parquet")).count()
+    assert main(["run", "build_availability", "--base", wh, "--now", "2026-11-07T23:20:00Z"]) == 0
+    after = spark.read.parquet(os.path.join(wh, "availability_15m.parquet")).count()
+    assert after >= before
