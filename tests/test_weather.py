@@ -69,3 +69,16 @@ def test_day_of_month_mode_uses_another_month(spark):
     assert weather.weather_corrections(avail, w, now, "date").count() == 0
     fixed = weather.weather_corrections(avail, w, now, "day_of_month").collect()
     assert len(fixed) == 1 and fixed[0].weather_status == "observed"
+
+
+def test_days_ago_shifts_requests_by_whole_days(spark, small):
+    now = dt.datetime(2026, 11, 2, 12, 0, tzinfo=dt.timezone.utc)
+    today = {r.zip: r.request_key for r in weather.weather_request_keys(spark, small, now=now).collect()}
+    before = {r.zip: r.request_key for r in weather.weather_request_keys(spark, small, now=now, days_ago=2).collect()}
+    assert today and set(today) == set(before)
+    for z, key in today.items():
+        assert int(key.rsplit(",", 1)[1]) - int(before[z].rsplit(",", 1)[1]) == 2 * 86400
+        assert key.rsplit(",", 1)[0] == before[z].rsplit(",", 1)[0]
+    a = {r.reply_id: r.request_epoch for r in weather.days_ago_epoch(spark, small).collect()}
+    b = {r.reply_id: r.request_epoch for r in weather.days_ago_epoch(spark, small, days_ago=3).collect()}
+    assert a and all(a[k] - b[k] == 3 * 86400 for k in a)
