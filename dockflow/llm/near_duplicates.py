@@ -15,7 +15,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dockflow.llm.components import connected_components
@@ -87,24 +87,18 @@ def near_duplicates(docs: DataFrame, threshold: float = THRESHOLD,
 def keep_one_of_each(docs: DataFrame, **options) -> DataFrame:
     """``docs`` without near-duplicates: of each class the document with the
     smallest ident stays, once, with all its columns."""
-    grouped = near_duplicates(docs.select("doc_id", "text"), **options)
-    # Most classes have one text with a single copy: only the others name what goes.
-    survivors = (grouped.where("links > 0").groupBy("class_id")
-                 .agg(F.min(F.struct("ident", "text_hash")).alias("first")))
-    gone = (grouped.where("links > 0").join(survivors, "class_id")
-            .where(F.struct("ident", "text_hash") != F.col("first"))
-            .select("ident", "text_hash").distinct())
-    repeated = (grouped.where("links > 0").groupBy("ident", "text_hash").agg(F.count("*").alias("rows"))
-                .where("rows > 1"))
+    similar = near_duplicates(docs, **options).where("links > 0")
+    first = similar.groupBy("class_id").agg(F.min(F.struct("ident", "text_hash")).alias("first"))
+    # Whole repeated rows share their name: one of those that stay is enough.
+    named = (similar.join(first, "class_id").groupBy("ident", "text_hash")
+             .agg(F.max(F.struct("ident", "text_hash") == F.col("first")).alias("stays")))
     ident, text_hash = identity()
-    named = docs.withColumns({"_ident": ident, "_text_hash": text_hash})
-    on = lambda other: (F.col("_ident") == other["ident"]) & (F.col("_text_hash") == other["text_hash"])
-    kept = named.join(gone, on(gone), "left_anti")
-    # Whole repeated rows share their name; one of them stays.
-    marked = (kept.join(repeated, on(repeated), "left")
-              .select(*(kept[c] for c in kept.columns), F.col("rows").isNotNull().alias("_repeated")))
-    once = marked.where("_repeated").dropDuplicates(["_ident", "_text_hash"])
-    return marked.where("not _repeated").unionByName(once).select(*docs.columns)
+    # Rows travel as one column, so their own columns can have any names.
+    rows = docs.select(F.struct("*").alias("row"), ident.alias("own"), text_hash.alias("own_hash"))
+    judged = rows.join(named, (F.col("own") == F.col("ident")) & (F.col("own_hash") == F.col("text_hash")), "left")
+    once = Window.partitionBy("own", "own_hash").orderBy("own", "own_hash")
+    return (judged.where("stays is null or stays").withColumn("n", F.row_number().over(once))
+            .where("n = 1 or stays is null").select("row.*"))
 
 
 def _sketches(docs: DataFrame, bands: int, rows: int) -> DataFrame:

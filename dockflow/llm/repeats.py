@@ -51,11 +51,12 @@ def remove_repeats(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
         _units_of(HashFilter(known, "unit")), "ident long, unit long")
     later = (suspects.join(known, "unit").where("ident > first")
              .groupBy("ident").agg(F.collect_set("unit").alias("_known")))
-    rows = docs.withColumns({"_ident": ident, "text": F.col("text").cast("string")})
-    joined = rows.join(later, rows["_ident"] == later["ident"], "left").select(*(rows[c] for c in rows.columns), "_known")
-    shortened = joined.withColumn("_cut", _cut(min_words)("text", "_known"))
-    return shortened.select(*(F.col("_cut.text").alias(c) if c == "text" else F.col(f"`{c}`")
-                              for c in docs.columns if c != "removed"), "_cut.removed")
+    # Rows travel as one column, so their own columns can have any names.
+    rows = docs.select(F.struct("*").alias("row"), ident.alias("own"), F.col("text").cast("string").alias("old"))
+    cut = (rows.join(later, rows["own"] == later["ident"], "left")
+           .select("row", _cut(min_words)("old", "_known").alias("cut")))
+    return cut.select(*(F.col("cut.text") if c == "text" else F.col("row").getField(c).alias(c)
+                        for c in docs.columns if c != "removed"), "cut.removed")
 
 
 def units(texts: pa.Array) -> tuple[np.ndarray, ...]:

@@ -27,8 +27,9 @@ from dockflow.llm.shared import Scratch, identity
 BUCKETS = 1 << 14
 #: Good documents that the target model is counted from, at most.
 TARGET_SAMPLE = 20_000
-#: Added to every bucket's count.
-SMOOTHING = 1.0
+#: Added to every bucket's count of the target model, and in proportion to the
+#: corpus model's, so that rare n-grams hardly count.
+SMOOTHING = 20.0
 #: Documents at most this much likelier under the corpus model are worth drawing.
 TOLERANCE = float(np.log(100))
 _SPACE = np.zeros(256, bool)
@@ -91,7 +92,8 @@ def _log_ratios(docs: DataFrame, labels: DataFrame) -> np.ndarray:
             .select(F.col("doc_id").cast("long").alias("good")).distinct()
             .orderBy(F.xxhash64("good"), "good").limit(TARGET_SAMPLE))
     # The sample has a fixed largest size, so every task can have it.
-    marked = docs.join(F.broadcast(good), docs["doc_id"] == good["good"], "left")
+    marked = (docs.select("doc_id", F.col("text").cast("string"))
+              .join(F.broadcast(good), F.col("doc_id") == F.col("good"), "left"))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = np.zeros((2, BUCKETS), np.int64)
@@ -104,15 +106,15 @@ def _log_ratios(docs: DataFrame, labels: DataFrame) -> np.ndarray:
         yield pa.RecordBatch.from_arrays([pa.array(np.arange(BUCKETS)), *map(pa.array, totals)],
                                          ["bucket", "everything", "target"])
 
-    rows = (marked.select(F.col("text").cast("string"), F.col("good").isNotNull().alias("target"))
+    rows = (marked.select("text", F.col("good").isNotNull().alias("target"))
             .mapInArrow(count, "bucket long, everything long, target long")
             .groupBy("bucket").agg(F.sum("everything").alias("everything"), F.sum("target").alias("target"))
             .toArrow())
-    counts = np.full((2, BUCKETS), SMOOTHING)
+    counts = np.zeros((2, BUCKETS))
     at = rows["bucket"].to_numpy()
-    counts[0, at] += rows["everything"].to_numpy()
-    counts[1, at] += rows["target"].to_numpy()
-    raw, target = np.log(counts / counts.sum(axis=1, keepdims=True))
+    counts[0, at], counts[1, at] = rows["everything"].to_numpy(), rows["target"].to_numpy()
+    totals = np.maximum(counts.sum(axis=1, keepdims=True), 1)
+    raw, target = np.log(counts / totals + SMOOTHING / totals[1])
     return target - raw
 
 

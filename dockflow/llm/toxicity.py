@@ -70,8 +70,8 @@ def learn(docs: DataFrame, labels: DataFrame) -> Machine:
                     [part.column("toxic"), pa.ListArray.from_arrays(
                         cuts.astype(np.int32), (pairs % SLOTS).astype(np.int32))], ["toxic", "slots"])
 
-    rows = (docs.join(sample, docs["doc_id"] == sample["labelled"])
-            .select(F.col("text").cast("string"), "toxic")
+    rows = (docs.select("doc_id", F.col("text").cast("string")).join(sample, F.col("doc_id") == F.col("labelled"))
+            .select("text", "toxic")
             .mapInArrow(terms, "toxic int, slots array<int>").toArrow().combine_chunks())
     toxic = rows["toxic"].to_numpy().astype(np.float32)
     lists = rows["slots"].to_pandas()
