@@ -37,6 +37,13 @@ def text_at(v: Column, path: str) -> Column:
     return F.try_variant_get(v, path, "string")
 
 
+def number_at(v: Column, path: str) -> Column:
+    """The text of a number, by the rules for numbers in JSON; NULL for anything
+    else, such as 1.5f, NaN or Infinity written as text."""
+    t = text_at(v, path)
+    return F.when(t.rlike(r"^-?(0|[1-9][0-9]*)([.][0-9]+)?([eE][+-]?[0-9]+)?$"), t)
+
+
 def integer_at(v: Column, path: str, type_name: str = "bigint") -> Column:
     """An integer field (also when written as JSON text); NULL when missing,
     null, fractional, out of range for ``type_name`` or not a number."""
@@ -45,7 +52,7 @@ def integer_at(v: Column, path: str, type_name: str = "bigint") -> Column:
 
 def decimal_at(v: Column, path: str, precision: int = 20, scale: int = 12) -> Column:
     """A number rounded half away from zero to ``scale`` places."""
-    return text_at(v, path).try_cast(f"decimal({precision},{scale})")
+    return number_at(v, path).try_cast(f"decimal({precision},{scale})")
 
 
 def boolean_at(v: Column, path: str) -> Column:
@@ -61,7 +68,7 @@ def rounded_magnitude_at_least(v: Column, path: str, scale: int, limit: int) ->
     """True when the number at ``path``, rounded half away from zero to
     ``scale`` places, has magnitude ``limit`` or more (also when it is too
     large for any decimal)."""
-    t = text_at(v, path)
+    t = number_at(v, path)
     rounded = t.try_cast(f"decimal(38,{scale})")
     huge = F.abs(t.try_cast("double")) >= F.lit(float(limit))
     return F.coalesce(F.abs(rounded) >= F.lit(limit), huge, F.lit(False))

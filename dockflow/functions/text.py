@@ -2,18 +2,24 @@
 
 from __future__ import annotations
 
+import unicodedata
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Accented Latin letters (lower case) and the plain letters they fold to,
-# position by position.  Used to compare texts ignoring accents.
-ACCENTED = "àáâãäåāăąçćĉċčďđèéêëēĕėęěĝğġģĥħìíîïĩīĭįıĵķĺļľŀłñńņňŉòóôõöøōŏőŕŗřśŝşšţťŧùúûüũūŭůűųŵýÿŷźżž"
-PLAIN = "aaaaaaaaacccccddeeeeeeeeegggghhiiiiiiiiijklllllnnnnnooooooooorrrssssttttuuuuuuuuuuwyyyzzz"
 
+def _folding() -> tuple[str, str]:
+    """Lower-case Latin letters with marks, and the plain letters they stand for.
 
-def rtrim_blanks(c: Column) -> Column:
-    """Drop trailing blanks (spaces) only; leading and inner blanks count."""
-    return F.rtrim(c)
+    Built from the Unicode decomposition of each letter.  Combining marks come
+    last and have no counterpart, so that TRANSLATE drops them.
+    """
+    plain = {"đ": "d", "ħ": "h", "ı": "i", "ł": "l", "ø": "o", "ŧ": "t"}  # strokes don't decompose
+    for code in (*range(0xDF, 0x250), *range(0x1E00, 0x1F00)):
+        base = unicodedata.normalize("NFD", chr(code))[0]
+        if base != chr(code) and base.islower():
+            plain[chr(code)] = base
+    return "".join(plain) + "".join(map(chr, range(0x300, 0x370))), "".join(plain.values())
 
 
 def status_class(c: Column) -> Column:
@@ -24,7 +30,7 @@ def status_class(c: Column) -> Column:
 
 def collation_key(c: Column) -> Column:
     """Text compared ignoring case, accents and trailing blanks."""
-    return F.rtrim(F.translate(F.lower(c), ACCENTED, PLAIN))
+    return F.rtrim(F.translate(F.lower(c), *_folding()))
 
 
 def decimal_text(c: Column, scale: int = 8) -> Column:

@@ -43,11 +43,6 @@ def instant(value) -> Column:
     return F.timestamp_micros(F.lit(to_epoch_micros(value)))
 
 
-def epoch_seconds(ts: Column) -> Column:
-    """Whole Unix seconds of an instant; sub-second parts are dropped."""
-    return F.unix_seconds(ts)
-
-
 def floor_to_interval(ts: Column, seconds: int = INTERVAL_SECONDS) -> Column:
     """The start of the ``seconds``-long interval holding ``ts``, aligned to
     the Unix epoch (a reading exactly on a mark starts that interval)."""

@@ -41,13 +41,20 @@ def read_if_present(spark: SparkSession, path: str):
     no schema to read)."""
     try:
         return spark.read.parquet(path)
-    except AnalysisException:
-        return None
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
+
+
+def _balanced(df: DataFrame, partition_col: str) -> DataFrame:
+    """Few files per partition value, and several tasks for a large one."""
+    return df.hint("rebalance", F.col(partition_col)).sortWithinPartitions(partition_col)
 
 
 def replace_partitions(df: DataFrame, path: str, partition_col: str) -> None:
     """Replace exactly the partitions present in ``df``."""
-    (df.sortWithinPartitions(partition_col).write.mode("overwrite")
+    (_balanced(df, partition_col).write.mode("overwrite")
        .option("partitionOverwriteMode", "dynamic")
        .partitionBy(partition_col).parquet(path))
 
@@ -74,7 +81,7 @@ def append_new(spark: SparkSession, df: DataFrame, path: str, keys, partition_co
         types = {f.name: f.dataType for f in stored.schema.fields}
         new = new.select(*[F.col(c).cast(types[c]).alias(c) if c in types else F.col(c)
                            for c in df.columns])
-    new.sortWithinPartitions(partition_col).write.mode("append").partitionBy(partition_col).parquet(path)
+    _balanced(new, partition_col).write.mode("append").partitionBy(partition_col).parquet(path)
     return new
 
 

@@ -1,39 +1,12 @@
--- Per registered station and UTC day: intervals empty of bikes and intervals without a free dock.
-WITH r AS (
-  SELECT DISTINCT d.id, d.station_id, d.available_bikes, d.available_docks, d.station_status,
-         d.created_at, s.name, s.latitude, s.longitude,
-         to_timestamp(floor(epoch(d.created_at) / 900) * 900) AS ti,
-         lower(rtrim(d.station_status, ' ')) AS sc
-  FROM dock_readings d
-  JOIN station_registry s ON s.id = d.station_id
-),
-win AS (
-  SELECT station_id, ti, sc AS win_sc, station_status AS win_status
-  FROM (SELECT *, row_number() OVER (PARTITION BY station_id, ti ORDER BY created_at DESC, id DESC) AS rn
-        FROM r)
-  WHERE rn = 1),
-g AS (
-  SELECT r.station_id, r.ti, win.win_status, any_value(r.name) AS name,
-         any_value(r.latitude) AS latitude, any_value(r.longitude) AS longitude,
-         min(r.available_bikes) AS bikes, max(r.available_docks) AS docks
-  FROM r JOIN win ON r.station_id = win.station_id AND r.ti = win.ti
-                 AND r.sc IS NOT DISTINCT FROM win.win_sc
-  GROUP BY r.station_id, r.ti, win.win_status),
-p AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY station_id ORDER BY id) AS rn
-                     FROM station_places) WHERE rn = 1),
-rows AS (
-  SELECT g.station_id, g.ti AS time_interval,
-         CASE WHEN a.station_id IS NOT NULL THEN a.station_name ELSE g.name END AS station_name,
-         g.win_status AS station_status, g.latitude, g.longitude, p.zip, p.borough, p.hood_1 AS hood,
-         CAST(g.bikes AS INTEGER) AS available_bikes, CAST(g.docks AS INTEGER) AS available_docks,
-         w.summary AS weather_summary, w.precip_intensity, w.temperature, w.humidity, w.wind_speed,
-         w.wind_gust, w.cloud_cover, w.status AS weather_status
-  FROM g
-  LEFT JOIN p ON p.station_id = g.station_id
-  LEFT JOIN weather_hours w ON w.zip = p.zip AND w.timestamp = to_timestamp(floor(epoch(g.ti) / 3600) * 3600)
-  LEFT JOIN availability_15m a ON a.station_id = g.station_id AND a.time_interval = g.ti)
+-- Per registered station and UTC day: intervals with a moment without bikes and with a moment without free docks.
+WITH lows AS (
+  SELECT station_id, to_timestamp(floor(epoch(created_at) / 900) * 900) AS time_interval,
+         min(available_bikes) AS bikes, min(available_docks) FILTER (WHERE available_docks >= 0) AS docks
+  FROM dock_readings
+  WHERE station_id IN (SELECT id FROM station_registry)
+  GROUP BY 1, 2)
 SELECT station_id, CAST(timezone('UTC', time_interval) AS DATE) AS day, count(*) AS reported_intervals,
-       count(*) FILTER (WHERE available_bikes = 0) AS empty_intervals,
-       count(*) FILTER (WHERE available_docks = 0) AS full_intervals
-FROM rows
+       count(*) FILTER (WHERE bikes = 0) AS empty_intervals,
+       count(*) FILTER (WHERE docks = 0) AS full_intervals
+FROM lows
 GROUP BY 1, 2

@@ -26,7 +26,7 @@ def hours_back_filter(df: DataFrame, now, hours_back: int = 1) -> DataFrame:
     reading exactly on an hour mark belongs to no run)."""
     lo, hi = T.hour_bounds(now, hours_back)
     ts = F.col("created_at")
-    return df.where((ts > F.timestamp_seconds(F.lit(lo))) & (ts < F.timestamp_seconds(F.lit(hi))))
+    return tables.within_days(df, lo, hi).where((ts > F.timestamp_seconds(F.lit(lo))) & (ts < F.timestamp_seconds(F.lit(hi))))
 
 
 def filter_hours_back(spark: SparkSession, base: str, now=None, hours_back: int = 1) -> DataFrame:
@@ -35,7 +35,7 @@ def filter_hours_back(spark: SparkSession, base: str, now=None, hours_back: int
     now = resolve_now(spark, base, now, tables.DOCK_READINGS, "created_at")
     raw = tables.read_table(spark, base, tables.DOCK_READINGS)
     # Filter before de-duplicating so that the bounds reach the Parquet scan.
-    hour = hours_back_filter(raw.select("id", "station_id", "created_at"), now, hours_back)
+    hour = hours_back_filter(raw, now, hours_back).select("id", "station_id", "created_at")
     return tables.once_per_key(hour, "id")
 
 
@@ -89,7 +89,7 @@ def write_deduped_readings(spark: SparkSession, base: str, out_path: str) -> Non
     date.  Rerunning on the output keeps the same rows."""
     d = dedupe_readings(spark, base).drop("copies")
     d = d.withColumn("day", T.utc_date(F.col("created_at")))
-    d.repartition("day").write.mode("overwrite").partitionBy("day").parquet(out_path)
+    d.hint("rebalance", F.col("day")).write.mode("overwrite").partitionBy("day").parquet(out_path)
 
 
 def orphan_readings(spark: SparkSession, base: str) -> DataFrame:

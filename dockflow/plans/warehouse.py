@@ -74,7 +74,7 @@ def _quarantine(spark, base, rows: DataFrame, source: str, keys) -> None:
     q = rows.select(F.lit(source).alias("source"),
                     F.to_json(F.struct(*[F.col(k) for k in keys])).alias("item"),
                     F.col("reason"))
-    sinks.append_new(spark, q, _path(base, QUARANTINE), ["source", "item", "reason"], "source")
+    sinks.append_new(spark, q, _path(base, QUARANTINE), ["source", "item", "reason"], "source", scoped=True)
 
 
 def run_ingest_station_feed(spark: SparkSession, base: str, polls: DataFrame, now=None) -> None:
@@ -104,8 +104,10 @@ def run_ingest_station_feed(spark: SparkSession, base: str, polls: DataFrame, no
     rows = rows.select("id", "station_id", "available_bikes", "available_docks",
                        "last_communication_time", "station_status", "created_at",
                        "snapshot_id", "position", sinks.day_of(F.col("created_at")).alias("day"))
-    sinks.append_new(spark, rows, readings_path, ["snapshot_id", "position"], "day", scoped=True)
+    # Reserve the ids before using them: a run that stops in between leaves a
+    # gap, never an id that the next run hands out again.
     _record_max_id(spark, base, rows)
+    sinks.append_new(spark, rows, readings_path, ["snapshot_id", "position"], "day", scoped=True)
 
     invalid = FD.feed.decoded_polls(polls).where(~F.col("valid")).select(
         "snapshot_id", F.lit(None).cast("int").alias("position"), F.lit("document").alias("reason"))

@@ -60,8 +60,9 @@ def build_session(master: str | None = None, app_name: str = "dockflow",
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
-    The cluster names it in ``spark.checkpoint.dir``; when that is unset (a
-    local test session) a fresh scratch folder is created and registered.
+    The cluster names it in ``spark.checkpoint.dir``; when that is unset, a
+    local session gets a fresh scratch folder, and a cluster, whose machines
+    could not share one, an error.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
@@ -70,7 +71,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current
+    if not spark.sparkContext.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all machines of the cluster share")
     local = tempfile.mkdtemp(prefix="dockflow-ckpt-")
-    spark.conf.set("spark.checkpoint.dir", local)
     spark.sparkContext.setCheckpointDir(local)
     return local

@@ -8,6 +8,7 @@ into the scan.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -64,19 +65,32 @@ def scan_readings(spark: SparkSession, base: str, first_date=None, last_date=Non
     df = read_table(spark, base, DOCK_READINGS)
     ts = F.col("created_at")
     if first_date is not None:
-        df = df.where(ts >= _utc_midnight(first_date))
+        df = within_days(df, _utc_midnight(first_date), None)
+        df = df.where(ts >= F.timestamp_seconds(F.lit(_utc_midnight(first_date))))
     if last_date is not None:
-        df = df.where(ts < _utc_midnight(last_date, days_after=1))
+        df = within_days(df, None, _utc_midnight(last_date))
+        df = df.where(ts < F.timestamp_seconds(F.lit(_utc_midnight(last_date, days_after=1))))
     return df.select(*columns)
 
 
-def _utc_midnight(day, days_after: int = 0) -> Column:
-    import datetime as dt
+def _utc_midnight(day, days_after: int = 0) -> int:
     if isinstance(day, str):
         day = dt.date.fromisoformat(day)
     start = dt.datetime(day.year, day.month, day.day, tzinfo=dt.timezone.utc)
     start += dt.timedelta(days=days_after)
-    return F.timestamp_seconds(F.lit(int(start.timestamp())))
+    return int(start.timestamp())
+
+
+def within_days(df: DataFrame, first: int | None, last: int | None) -> DataFrame:
+    """Open only the days of a table from epoch second ``first`` to ``last``.
+
+    For tables partitioned by UTC ``day``; others are returned as they are.
+    """
+    if "day" in df.columns:
+        for second, fits in ((first, F.col("day").__ge__), (last, F.col("day").__le__)):
+            if second is not None:
+                df = df.where(fits(F.lit(dt.datetime.fromtimestamp(second, dt.timezone.utc).date())))
+    return df
 
 
 def latest_instant(df: DataFrame, column: str):
@@ -85,5 +99,5 @@ def latest_instant(df: DataFrame, column: str):
     Used to pick a default "now" from the data itself; epoch microseconds
     round-trip exactly whatever the session or machine time zone.
     """
-    row = df.agg(F.max(F.unix_micros(F.col(column))).alias("m")).first()
+    row = df.agg(F.unix_micros(F.max(column)).alias("m")).first()
     return None if row is None else row["m"]

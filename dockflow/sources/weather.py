@@ -58,7 +58,7 @@ def measure_rounded(field: str, h: str = "h") -> Column:
 
 
 def is_number(field: str, h: str = "h") -> Column:
-    return measure_text(field, h).try_cast("double").isNotNull()
+    return J.number_at(F.col(h), f"$.{field}").isNotNull()
 
 
 def out_of_range(field: str, h: str = "h") -> Column:

@@ -18,13 +18,15 @@ def table_stream(spark: SparkSession, base: str, name: str, max_files: int | Non
     single file is streamed from its folder, filtered to that file name.
     """
     path = tables.table_path(base, name)
-    schema = tables.read_table(spark, base, name).schema
-    reader = spark.readStream.schema(schema)
+    table = tables.read_table(spark, base, name)
+    # Spark lists the files, so any storage it can read will do.
+    single_file = [os.path.basename(f) for f in table.inputFiles()] == [os.path.basename(path)]
+    reader = spark.readStream.schema(table.schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", int(max_files))
-    if os.path.isdir(path):
-        return reader.parquet(path)
-    return reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path))
+    if single_file:
+        return reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path))
+    return reader.parquet(path)
 
 
 def scratch(spark: SparkSession, label: str) -> str:

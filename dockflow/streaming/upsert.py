@@ -28,7 +28,7 @@ READING_COLUMNS = ("id", "station_id", "available_bikes", "available_docks",
 def fold_batch(spark: SparkSession, batch: DataFrame, readings_path: str, availability_path: str,
                registry: DataFrame, places: DataFrame, weather: DataFrame) -> None:
     """Apply one micro-batch of readings (see the module text)."""
-    batch = batch.select(*READING_COLUMNS).withColumn("day", sinks.day_of(F.col("created_at")))
+    batch = tables.once_per_key(batch.select(*READING_COLUMNS), "id").withColumn("day", sinks.day_of(F.col("created_at")))
     sinks.append_new(spark, batch, readings_path, ["id"], "day", scoped=True)
     reg_ids = registry.select(F.col("id").alias("station_id"))
     touched = batch.join(reg_ids, "station_id", "left_semi").select(
@@ -48,9 +48,9 @@ def fold_batch(spark: SparkSession, batch: DataFrame, readings_path: str, availa
         "station_name", F.when(F.col("_had").isNotNull(), F.col("_old")).otherwise(F.col("station_name")))
     rows = rows.where(F.col("station_name").isNotNull()).select(
         *[AV.typed_column(c) for c in AV.AVAILABILITY_COLUMNS])
-    now = batch.agg(F.max("created_at")).first()[0]
+    now = tables.latest_instant(batch, "created_at")
     merged = merge.upsert(inside, rows, KEY, AV.UPDATE_COLUMNS, keep_columns=("station_name",),
-                          now=F.lit(now).cast("timestamp"), created_col="created_at",
+                          now=F.timestamp_micros(F.lit(now)), created_col="created_at",
                           updated_col="updated_at")
     merged = merged.withColumn("day", sinks.day_of(F.col("time_interval"))).checkpoint(eager=True)
     sinks.replace_partitions(merged, availability_path, "day")
