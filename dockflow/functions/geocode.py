@@ -1,7 +1,7 @@
 """Reverse-geocoder replies: address components and the place parts a
 station location stores.
 
-All expressions work on the decoded reply (VARIANT) with Spark's array
+All expressions work on the decoded reply with Spark's array
 higher-order functions, so a reply is resolved inside the scan task.
 """
 
@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 
 from dockflow.functions import payload as J
 
+COMPONENT = "struct<short_name:string,long_name:string,types:array<string>>"
+RESULT = f"address_components array<{COMPONENT}>"
+
 # Place types the enrichment looks for, as the geocoder tags them.
 POSTAL_CODE = "postal_code"
 NEIGHBORHOOD = "neighborhood"
@@ -23,29 +26,21 @@ STATE = "administrative_area_level_1"
 UNUSABLE_NAMES = ("", "0")
 
 
-def results(doc: Column) -> Column:
-    """The reply's results as ARRAY<VARIANT>; NULL when absent."""
-    return J.array_at(doc, "$.results")
-
-
-def component_lists(doc: Column) -> Column:
-    """Per result its address components (ARRAY<VARIANT>), NULL lists kept."""
-    return F.transform(results(doc),
-                       lambda r: F.try_variant_get(r, "$.address_components", "array<variant>"))
+def document(body: Column) -> Column:
+    """A reply's status and the texts of its results; NULL when it is not a JSON object."""
+    return J.document(body, "status:string,results:array<string>")
 
 
-def as_component(c: Column) -> Column:
-    return F.struct(F.try_variant_get(c, "$.short_name", "string").alias("short_name"),
-                    F.try_variant_get(c, "$.long_name", "string").alias("long_name"),
-                    F.try_variant_get(c, "$.types", "array<string>").alias("types"))
+def component_lists(results: Column) -> Column:
+    """Per result its address components, NULL lists kept."""
+    return F.transform(results, lambda r: F.from_json(r, RESULT, J.STRICT)["address_components"])
 
 
-def components(doc: Column) -> Column:
+def components(lists: Column) -> Column:
     """All address components of all results in document order (result by
     result).  A result with a NULL or missing list adds none and does not
     empty the whole list."""
-    lists = F.filter(component_lists(doc), lambda a: a.isNotNull())
-    return F.transform(F.flatten(lists), as_component)
+    return F.flatten(F.filter(lists, lambda a: a.isNotNull()))
 
 
 def usable(name: Column) -> Column:

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from dockflow.functions import payload as J
 from dockflow.functions import time as T
 from dockflow.operators import merge
+from dockflow.operators.sequence import with_neighbour
 from dockflow.plans.clock import resolve_now
 from dockflow.sources import feed, tables
 
@@ -34,40 +35,42 @@ def _snapshots(spark, base):
 def read_station_feed(spark: SparkSession, base: str) -> DataFrame:
     """Each distinct poll: valid or broken, its executionTime and station count."""
     p = feed.decoded_polls(_snapshots(spark, base))
-    valid = F.col("valid")
-    return p.select(
-        "snapshot_id", "fetched_at", "file_name", "valid",
-        F.when(valid, J.text_at(F.col("doc"), "$.executionTime")).alias("execution_time"),
-        F.when(valid, F.size("stations")).cast("int").alias("station_count"))
+    return p.select("snapshot_id", "fetched_at", "file_name", "valid",
+                    F.when(F.col("valid"), F.col("execution_time")).alias("execution_time"), "station_count")
 
 
 def json_documents(spark: SparkSession, base: str) -> DataFrame:
     """Each distinct poll: is it JSON, does it hold a station list, the first
     station's name and the executionTime text."""
-    p = feed.decoded_polls(_snapshots(spark, base))
-    doc = F.col("doc")
-    return p.select(
-        "snapshot_id",
-        doc.isNotNull().alias("is_json"),
-        F.col("valid").alias("has_station_list"),
-        J.text_at(doc, "$.stationBeanList[0].stationName").alias("first_station_name"),
-        J.text_at(doc, "$.executionTime").alias("execution_time"))
+    polls = _snapshots(spark, base)
+    p = feed.decoded_polls(polls)
+    # Apart from the decoding, as a document may be JSON without being an object.
+    json = tables.once_per_key(polls.select("snapshot_id", J.is_json(F.col("data")).alias("is_json")), "snapshot_id")
+    return p.join(json, "snapshot_id").select(
+        "snapshot_id", "is_json", F.col("valid").alias("has_station_list"),
+        J.text_at(J.record(F.col("first_station"), ["stationName"]), "stationName").alias("first_station_name"),
+        "execution_time")
 
 
 def reencoded_documents(spark: SparkSession, base: str) -> DataFrame:
-    """Each decodable poll re-encoded as JSON text (nulls and exact numbers
-    kept), next to the landed text; used to check the round trip."""
-    p = feed.decoded_polls(_snapshots(spark, base)).where(F.col("doc").isNotNull())
-    return p.select("snapshot_id", "data", F.to_json("doc").alias("reencoded"))
+    """Each decodable poll re-encoded as JSON text (nulls kept), next to the
+    landed text; used to check the round trip."""
+    p = tables.once_per_key(_snapshots(spark, base), "snapshot_id")
+    p = p.select("snapshot_id", "data", J.reencode(F.col("data")).alias("reencoded"))
+    return p.where(F.col("reencoded").isNotNull())
+
+
+def _once(elements: DataFrame) -> DataFrame:
+    return tables.once_per_key(elements, "snapshot_id", "position")
 
 
 def explode_station_list(spark: SparkSession, base: str) -> DataFrame:
     """Every element of every valid poll, test stations included."""
     e = feed.station_elements(_snapshots(spark, base))
-    return e.select("snapshot_id", F.col("position").cast("int").alias("position"), "fetched_at",
-                    feed.element_station_id().alias("station_id"),
-                    J.text_at(F.col("e"), "$.stationName").alias("station_name"),
-                    J.boolean_at(F.col("e"), "$.testStation").alias("is_test_station"))
+    return _once(e.select("snapshot_id", F.col("position").cast("int").alias("position"), "fetched_at",
+                          feed.element_station_id().alias("station_id"),
+                          J.text_at(F.col("e"), "stationName").alias("station_name"),
+                          J.boolean_at(F.col("e"), "testStation").alias("is_test_station")))
 
 
 def project_stations(spark: SparkSession, base: str) -> DataFrame:
@@ -76,8 +79,8 @@ def project_stations(spark: SparkSession, base: str) -> DataFrame:
     e = feed.station_elements(_snapshots(spark, base))
     # element_attributes follows the feed's field order, which is this
     # projection's column order.
-    return e.select("snapshot_id", F.col("position").cast("int").alias("position"),
-                    feed.element_station_id().alias("id"), *feed.element_attributes())
+    return _once(e.select("snapshot_id", F.col("position").cast("int").alias("position"),
+                          feed.element_station_id().alias("id"), *feed.element_attributes()))
 
 
 def project_docks(spark: SparkSession, base: str) -> DataFrame:
@@ -85,20 +88,20 @@ def project_docks(spark: SparkSession, base: str) -> DataFrame:
     out-of-range values remain visible."""
     e = feed.station_elements(_snapshots(spark, base))
     v = F.col("e")
-    return e.select("snapshot_id", F.col("position").cast("int").alias("position"),
-                    feed.element_station_id().alias("station_id"),
-                    J.integer_at(v, "$.availableBikes", "bigint").alias("available_bikes"),
-                    J.integer_at(v, "$.availableDocks", "bigint").alias("available_docks"),
-                    J.text_at(v, "$.lastCommunicationTime").alias("last_communication_time"),
-                    J.text_at(v, "$.statusValue").alias("station_status"))
+    return _once(e.select("snapshot_id", F.col("position").cast("int").alias("position"),
+                          feed.element_station_id().alias("station_id"),
+                          J.integer_at(v, "availableBikes", "bigint").alias("available_bikes"),
+                          J.integer_at(v, "availableDocks", "bigint").alias("available_docks"),
+                          J.text_at(v, "lastCommunicationTime").alias("last_communication_time"),
+                          J.text_at(v, "statusValue").alias("station_status")))
 
 
 def enforce_schema(spark: SparkSession, base: str) -> DataFrame:
     """Every element with the first schema test it fails (id, coordinates,
     counts, length), else NULL."""
     e = feed.station_elements(_snapshots(spark, base))
-    return e.select("snapshot_id", F.col("position").cast("int").alias("position"),
-                    feed.reject_reason().alias("reason"))
+    return _once(e.select("snapshot_id", F.col("position").cast("int").alias("position"),
+                          feed.reject_reason().alias("reason")))
 
 
 def feed_readings(snapshots: DataFrame):
@@ -114,12 +117,13 @@ def feed_readings(snapshots: DataFrame):
     bad = feed.bad_counts()
     rows = e.select(
         "snapshot_id", F.col("position").cast("int").alias("position"), sid.alias("station_id"),
-        J.integer_at(v, "$.availableBikes", "int").alias("available_bikes"),
-        J.integer_at(v, "$.availableDocks", "int").alias("available_docks"),
-        J.text_at(v, "$.lastCommunicationTime").alias("last_communication_time"),
-        J.text_at(v, "$.statusValue").alias("station_status"),
+        J.integer_at(v, "availableBikes", "int").alias("available_bikes"),
+        J.integer_at(v, "availableDocks", "int").alias("available_docks"),
+        J.text_at(v, "lastCommunicationTime").alias("last_communication_time"),
+        J.text_at(v, "statusValue").alias("station_status"),
         F.col("fetched_at").alias("created_at"),
         F.when(sid.isNull(), F.lit("id")).when(bad, F.lit("counts")).alias("_reason"))
+    rows = _once(rows)
     good = rows.where(F.col("_reason").isNull()).drop("_reason")
     rejected = rows.where(F.col("_reason").isNotNull()).select(
         "snapshot_id", "position", F.col("_reason").alias("reason"))
@@ -176,19 +180,19 @@ def append_with_ids(spark: SparkSession, base: str) -> DataFrame:
     rows = e.where(feed.element_station_id().isNotNull()).select(
         "snapshot_id", F.col("position").cast("int").alias("position"),
         F.col("fetched_at").alias("ingested_at"))
+    rows = _once(rows)
     stored = tables.read_table(spark, base, tables.DOCK_READINGS).agg(F.max("id")).first()[0]
     out = id_plan(rows, stored)
     return out.select("snapshot_id", "position", "id", "ingested_at")
 
 
-def station_updates(snapshots: DataFrame):
-    """Per station id the winning element's 14 attributes, and the rejected
-    elements.
+def judged_stations(snapshots: DataFrame):
+    """The elements whose attributes can be stored, and the rejected ones.
 
     Elements with coordinates of rounded magnitude 100 or more, or names
-    over 255 characters, are rejected and ignored.  Returns (updates,
-    rejected); updates carry first_seen and last_seen of the accepted
-    elements.
+    over 255 characters, are rejected.  Returns (accepted, rejected); accepted
+    elements hold id, fetched_at, snapshot_id, position and the 14 attributes,
+    once per copy of their poll.
     """
     e = feed.station_elements(snapshots)
     e = e.withColumn("id", feed.element_station_id()).where(F.col("id").isNotNull())
@@ -197,9 +201,17 @@ def station_updates(snapshots: DataFrame):
     rejected = e.where(F.col("_reason").isNotNull()).select(
         "snapshot_id", F.col("position").cast("int").alias("position"), "id",
         F.col("_reason").alias("reason"))
+    rejected = _once(rejected)
     ok = e.where(F.col("_reason").isNull())
     attrs = feed.element_attributes(coordinate_precision=10, coordinate_scale=8)
-    ok = ok.select("id", "fetched_at", "snapshot_id", "position", *attrs)
+    return ok.select("id", "fetched_at", "snapshot_id", "position", *attrs), rejected
+
+
+def station_updates(snapshots: DataFrame):
+    """Per station id the winning element's 14 attributes, and the rejected
+    elements.  Updates carry first_seen and last_seen of the accepted elements."""
+    # Copies of an element cannot change a maximum, so they need no collapsing.
+    ok, rejected = judged_stations(snapshots)
     best = ok.groupBy("id").agg(
         F.max(F.struct("fetched_at", "snapshot_id", "position",
                        *[F.col(c) for c in ATTRIBUTES])).alias("w"),
@@ -257,3 +269,21 @@ def replay_feed_archive(spark: SparkSession, base: str) -> DataFrame:
     updates, _ = station_updates(_snapshots(spark, base))
     return updates.select("id", "name", "latitude", "longitude", "status", "total_docks",
                           "is_test_station", "first_seen", "last_seen")
+
+
+def station_history(spark: SparkSession, base: str) -> DataFrame:
+    """Every state each station has had, with the time it held.
+
+    A new state begins with each poll whose attributes differ from the
+    station's poll before; a poll that lacks the station ends nothing.  The
+    current state has no valid_to.
+    """
+    accepted, _ = judged_stations(_snapshots(spark, base))
+    state = F.struct(*ATTRIBUTES)
+    seen = accepted.groupBy("id", "fetched_at").agg(
+        F.max(F.struct("snapshot_id", "position", state.alias("state"))).alias("w"))
+    seen = with_neighbour(seen.select("id", F.col("fetched_at").alias("valid_from"), "w.state"),
+                          "id", "valid_from", ["state"], "before")
+    versions = seen.where(~F.col("before.state").eqNullSafe(F.col("state"))).select("id", "valid_from", "state")
+    versions = with_neighbour(versions, "id", "valid_from", ["valid_from"], "next", after=True)
+    return versions.select("id", "valid_from", F.col("next.valid_from").alias("valid_to"), "state.*")

@@ -21,10 +21,9 @@ def read_geocodes(spark: SparkSession, base: str) -> DataFrame:
     """Each distinct reply: valid or not, status, result and component counts."""
     r = _replies(spark, base)
     valid = F.col("valid")
-    doc = F.col("doc")
     return r.select("reply_id", "station_id", "fetched_at", "valid",
-                    F.when(valid, F.try_variant_get(doc, "$.status", "string")).alias("status"),
-                    F.when(valid, F.size(G.results(doc))).cast("int").alias("result_count"),
+                    F.when(valid, F.col("status")).alias("status"),
+                    F.when(valid, F.size("lists")).cast("int").alias("result_count"),
                     F.when(valid, F.size("components")).cast("int").alias("component_count"))
 
 
@@ -39,10 +38,10 @@ def flatten_components(spark: SparkSession, base: str) -> DataFrame:
 def component_has_type(spark: SparkSession, base: str) -> DataFrame:
     """Every component of every valid reply with the five place-type tags."""
     r = _replies(spark, base).where("valid")
-    res = r.select("reply_id", F.posexplode(G.component_lists(F.col("doc"))).alias("result_index", "comps"))
+    res = r.select("reply_id", F.posexplode("lists").alias("result_index", "comps"))
     comp = res.select("reply_id", "result_index",
                       F.posexplode("comps").alias("component_index", "c"))
-    c = G.as_component(F.col("c"))
+    c = F.col("c")
     return comp.select(
         "reply_id", F.col("result_index").cast("int").alias("result_index"),
         F.col("component_index").cast("int").alias("component_index"),
@@ -125,7 +124,7 @@ def new_locations(registry: DataFrame, places: DataFrame, replies: DataFrame) ->
     todo = unlocated_stations(registry, places).select(F.col("id").alias("station_id"))
     # Any decodable reply counts; one without a results list resolves to an
     # all-NULL place, like an empty list.
-    r = geocodes.decoded_replies(replies).where(F.col("doc").isNotNull())
+    r = geocodes.decoded_replies(replies).where(F.col("is_json"))
     r = r.join(todo, "station_id", "left_semi")
     latest = r.groupBy("station_id").agg(
         F.max(F.struct("fetched_at", "reply_id", "components")).alias("w"))

@@ -202,7 +202,7 @@ def run_ingest_weather(spark: SparkSession, base: str, replies: DataFrame, now)
                                                 F.lit("document").alias("reason"))
     e = WE.W.hourly_elements(replies)
     bad_hours = e.select("reply_id", F.col("position").cast("int").alias("position"),
-                         WE.W.reject_reason().alias("reason")).where(F.col("reason").isNotNull())
+                         WE.W.reject_reason().alias("reason")).where(F.col("reason").isNotNull()).distinct()
     _quarantine(spark, base, bad_docs.unionByName(bad_hours), "weather", ["reply_id", "position"])
     days = _touched_days(updates, "timestamp")
     if not days:
@@ -273,7 +273,7 @@ def run_geocode_lookups(spark: SparkSession, base: str, fetch, now, rate_per_sec
         F.col("id").alias("station_id"),
         coordinate_key(F.col("latitude"), F.col("longitude")).alias("request_key"))
     if replies is not None:
-        answered = geocodes.decoded_replies(replies).where(F.col("doc").isNotNull()).select("station_id")
+        answered = geocodes.decoded_replies(replies).where("is_json").select("station_id")
         todo = todo.join(answered, "station_id", "left_anti")
     todo = todo.where(F.col("request_key").isNotNull()).checkpoint(eager=True)
     got = lookup_enrich(todo, fetch, rate_per_second, timeout, partitions).checkpoint(eager=True)

@@ -27,37 +27,38 @@ def _replies(spark, base):
     return tables.read_table(spark, base, tables.WEATHER_REPLIES)
 
 
+def _once(elements: DataFrame) -> DataFrame:
+    return tables.once_per_key(elements, "reply_id", "position")
+
+
 def read_weather(spark: SparkSession, base: str) -> DataFrame:
     """Each distinct reply: valid or not, hour count, first and last time."""
     r = W.decoded_replies(_replies(spark, base))
-    times = F.transform("hours", lambda h: F.try_variant_get(h, "$.time", "string").try_cast("bigint"))
-    times = F.filter(times, lambda t: t.isNotNull())
-    valid = F.col("valid")
+    times = F.filter("times", lambda t: t.isNotNull())
     return r.select("reply_id", "zip", "fetched_at", "valid",
-                    F.when(valid, F.size("hours")).cast("int").alias("hour_count"),
-                    F.when(valid, F.array_min(times)).alias("first_time"),
-                    F.when(valid, F.array_max(times)).alias("last_time"))
+                    F.when(F.col("valid"), F.size("times")).cast("int").alias("hour_count"),
+                    F.array_min(times).alias("first_time"),
+                    F.array_max(times).alias("last_time"))
 
 
 def explode_hourly_weather(spark: SparkSession, base: str) -> DataFrame:
     """Every hourly element with its reply's zip, time, labels and the
     eleven measures to 12 places."""
     e = W.hourly_elements(_replies(spark, base))
-    h = F.col("h")
-    return e.select("reply_id", F.col("position").cast("int").alias("position"), "zip", "fetched_at",
-                    W.element_time().alias("time"),
-                    F.try_variant_get(h, "$.summary", "string").alias("summary"),
-                    F.try_variant_get(h, "$.icon", "string").alias("icon"),
-                    *[W.measure_exact(f).alias(c) for f, c in W.MEASURES])
+    return _once(e.select("reply_id", F.col("position").cast("int").alias("position"), "zip", "fetched_at",
+                          W.element_time().alias("time"),
+                          F.col("h.summary").alias("summary"),
+                          F.col("h.icon").alias("icon"),
+                          *[W.measure_exact(f).alias(c) for f, c in W.MEASURES]))
 
 
 def epoch_to_local(spark: SparkSession, base: str, tz: str = T.CITY_ZONE) -> DataFrame:
     """Every hourly element's time as an instant and as local text in ``tz``."""
     e = W.hourly_elements(_replies(spark, base))
     t = W.element_time()
-    return e.select("reply_id", F.col("position").cast("int").alias("position"), t.alias("time"),
-                    F.timestamp_seconds(t).alias("instant"),
-                    T.epoch_to_local_text(t, tz).alias("local_text"))
+    return _once(e.select("reply_id", F.col("position").cast("int").alias("position"), t.alias("time"),
+                          F.timestamp_seconds(t).alias("instant"),
+                          T.epoch_to_local_text(t, tz).alias("local_text")))
 
 
 def fixed_scale(spark: SparkSession, base: str) -> DataFrame:
@@ -68,8 +69,8 @@ def fixed_scale(spark: SparkSession, base: str) -> DataFrame:
     fits = F.lit(True)
     for _, c in W.MEASURES:
         fits = fits & F.col(c).isNotNull()
-    return e.select("reply_id", F.col("position").cast("int").alias("position"), *cols) \
-        .withColumn("fits", fits)
+    measures = _once(e.select("reply_id", F.col("position").cast("int").alias("position"), *cols))
+    return measures.withColumn("fits", fits)
 
 
 def weather_rejects(spark: SparkSession, base: str) -> DataFrame:
@@ -81,7 +82,7 @@ def weather_rejects(spark: SparkSession, base: str) -> DataFrame:
     e = W.hourly_elements(_replies(spark, base))
     elems = e.select("reply_id", "zip", F.col("position").cast("int").alias("position"),
                      W.reject_reason().alias("reason")).where(F.col("reason").isNotNull())
-    return docs.unionByName(elems)
+    return docs.unionByName(_once(elems))
 
 
 def days_ago_epoch(spark: SparkSession, base: str, days_ago: int = 0) -> DataFrame:
@@ -97,8 +98,8 @@ def weather_candidates(replies: DataFrame) -> DataFrame:
     e = W.hourly_elements(replies).where(W.reject_reason().isNull())
     t = F.timestamp_seconds(W.element_time())
     return e.select("zip", t.alias("timestamp"), "fetched_at", "reply_id", "position",
-                    F.try_variant_get(F.col("h"), "$.summary", "string").alias("summary"),
-                    F.try_variant_get(F.col("h"), "$.icon", "string").alias("icon"),
+                    F.col("h.summary").alias("summary"),
+                    F.col("h.icon").alias("icon"),
                     *[W.stored_measure(f).alias(col) for f, col in W.MEASURES],
                     T.weather_label(t, F.col("fetched_at")).alias("status"))
 
@@ -114,6 +115,21 @@ def weather_updates(replies: DataFrame) -> DataFrame:
     return best.select("zip", "timestamp", *[F.col(f"w.{x}").alias(x) for x in WEATHER_VALUES])
 
 
+def weather_forecast_error(spark: SparkSession, base: str) -> DataFrame:
+    """How far the last forecast of each zip and hour was from the weather
+    observed later (forecast minus observed), from the replies of days that
+    were asked for more than once."""
+    c = weather_candidates(tables.read_table(spark, base, tables.WEATHER_REFETCHES))
+    reading = F.struct("fetched_at", "reply_id", "position", *W.MEASURE_COLUMNS)
+    both = c.groupBy("zip", "timestamp").agg(
+        F.max(F.when(F.col("status") == "predicted", reading)).alias("f"),
+        F.max(F.when(F.col("status") == "observed", reading)).alias("o"))
+    errors = [(F.col(f"f.{m}") - F.col(f"o.{m}")).alias(f"{m}_error") for m in W.MEASURE_COLUMNS]
+    return both.where("f IS NOT NULL AND o IS NOT NULL").select(
+        "zip", "timestamp", F.col("f.fetched_at").alias("forecast_at"), F.col("o.fetched_at").alias("observed_at"),
+        *errors)
+
+
 def ingest_weather(spark: SparkSession, base: str) -> DataFrame:
     """Hourly weather rows the ingest upserts, one per (zip, timestamp)."""
     return weather_updates(_replies(spark, base)).select(*WEATHER_COLUMNS)

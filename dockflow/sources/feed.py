@@ -5,8 +5,8 @@ A poll is one JSON document ``{"executionTime": ..., "stationBeanList":
 document is valid when it is one JSON value holding a ``stationBeanList``
 array; anything else is quarantined whole.
 
-Documents are decoded in the task that reads them; one document is one city
-feed, whose size is bounded by the number of stations of one system.
+Documents are decoded in the task that reads them and never shuffled: copies
+of a poll are collapsed on the fields taken from it.
 """
 
 from __future__ import annotations
@@ -35,6 +35,9 @@ STATION_FIELDS = (
     ("testStation", "is_test_station", "boolean"),
 )
 
+ELEMENT_FIELDS = ("id", *[field for field, _, _ in STATION_FIELDS], "availableBikes", "availableDocks",
+                  "lastCommunicationTime")
+
 # Text fields whose stored column holds at most 255 characters.
 TEXT_FIELDS = ("stationName", "statusValue", "stAddress1", "stAddress2", "city", "postalCode",
                "location", "altitude", "landMark", "lastCommunicationTime")
@@ -76,60 +79,70 @@ def register_polls(landed: DataFrame, archive: DataFrame | None) -> DataFrame:
 
 
 def decoded_polls(snapshots: DataFrame) -> DataFrame:
-    """One row per distinct snapshot with the decoded document.
+    """One row per distinct poll: snapshot_id, fetched_at, file_name, valid,
+    execution_time, station_count and first_station (its JSON text)."""
+    doc = _document(F.col("data"))
+    s = snapshots.select("snapshot_id", "fetched_at", "file_name", doc.alias("doc"))
+    stations = F.col("doc.stationBeanList")
+    s = s.select("snapshot_id", "fetched_at", "file_name", stations.isNotNull().alias("valid"),
+                 F.col("doc.executionTime").alias("execution_time"),
+                 F.when(stations.isNotNull(), F.size(stations)).cast("int").alias("station_count"),
+                 F.get(stations, 0).alias("first_station"))
+    return tables.once_per_key(s, "snapshot_id")
 
-    Adds ``doc`` (VARIANT or NULL), ``stations`` (ARRAY<VARIANT> or NULL)
-    and ``valid``.
-    """
-    s = tables.once_per_key(snapshots, "snapshot_id")
-    s = s.withColumn("doc", J.decode(F.col("data")))
-    s = s.withColumn("stations", J.array_at(F.col("doc"), "$.stationBeanList"))
-    return s.withColumn("valid", F.col("stations").isNotNull())
+
+def _document(data):
+    return J.document(data, "executionTime:string,stationBeanList:array<string>")
 
 
 def station_elements(snapshots: DataFrame) -> DataFrame:
-    """One row per element of each valid poll: snapshot_id, fetched_at,
-    position (0-based) and the element ``e`` (VARIANT)."""
-    p = decoded_polls(snapshots).where("valid")
-    return p.select("snapshot_id", "fetched_at",
-                    F.posexplode("stations").alias("position", "e"))
+    """The elements of each valid poll: snapshot_id, fetched_at, position
+    (0-based) and the element ``e`` (its fields as texts).
+
+    Copies of a poll give copies of its elements; collapse them on
+    (snapshot_id, position) once the needed fields are chosen.
+    """
+    stations = F.transform(_document(F.col("data"))["stationBeanList"], lambda s: J.record(s, ELEMENT_FIELDS))
+    # The outer form keeps Spark from testing the list, and so parsing it, beforehand.
+    e = snapshots.select("snapshot_id", "fetched_at", F.posexplode_outer(stations).alias("position", "e"))
+    return e.where(F.col("position").isNotNull())
 
 
 def element_station_id(e="e"):
-    return J.integer_at(F.col(e), "$.id", "bigint")
+    return J.integer_at(F.col(e), "id", "bigint")
 
 
 def element_attributes(e="e", coordinate_scale: int = 12, coordinate_precision: int = 20):
     """The 14 dimension attributes of an element as Columns, in order."""
     out = []
     for field, column, kind in STATION_FIELDS:
-        path = f"$.{field}"
+        path = f"{field}"
         if kind == "string":
-            c = J.text_at(F.col(e), path)
+            c = J.text_at(F.col(e), field)
         elif kind == "int":
-            c = J.integer_at(F.col(e), path, "int")
+            c = J.integer_at(F.col(e), field, "int")
         elif kind == "boolean":
-            c = J.boolean_at(F.col(e), path)
+            c = J.boolean_at(F.col(e), field)
         else:
-            c = J.decimal_at(F.col(e), path, coordinate_precision, coordinate_scale)
+            c = J.decimal_at(F.col(e), field, coordinate_precision, coordinate_scale)
         out.append(c.alias(column))
     return out
 
 
 def bad_coordinates(e="e"):
     v = F.col(e)
-    return (J.rounded_magnitude_at_least(v, "$.latitude", 8, 100)
-            | J.rounded_magnitude_at_least(v, "$.longitude", 8, 100))
+    return (J.rounded_magnitude_at_least(v, "latitude", 8, 100)
+            | J.rounded_magnitude_at_least(v, "longitude", 8, 100))
 
 
 def bad_counts(e="e"):
     v = F.col(e)
-    return J.present_but_not_int(v, "$.availableBikes") | J.present_but_not_int(v, "$.availableDocks")
+    return J.present_but_not_int(v, "availableBikes") | J.present_but_not_int(v, "availableDocks")
 
 
 def long_text(e="e"):
     v = F.col(e)
-    tests = [F.coalesce(F.length(J.text_at(v, f"$.{f}")) > MAX_TEXT, F.lit(False))
+    tests = [F.coalesce(F.length(J.text_at(v, f"{f}")) > MAX_TEXT, F.lit(False))
              for f in TEXT_FIELDS]
     out = tests[0]
     for t in tests[1:]:
@@ -138,7 +151,7 @@ def long_text(e="e"):
 
 
 def long_name(e="e"):
-    return F.coalesce(F.length(J.text_at(F.col(e), "$.stationName")) > MAX_TEXT, F.lit(False))
+    return F.coalesce(F.length(J.text_at(F.col(e), "stationName")) > MAX_TEXT, F.lit(False))
 
 
 def reject_reason(e="e"):

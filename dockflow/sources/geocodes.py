@@ -11,9 +11,10 @@ from dockflow.sources import tables
 
 
 def decoded_replies(replies: DataFrame) -> DataFrame:
-    """Each distinct reply with ``doc`` and ``valid`` (JSON with a results
-    array) and its flattened ``components``."""
-    r = tables.once_per_key(replies, "reply_id")
-    r = r.withColumn("doc", J.decode(F.col("body")))
-    r = r.withColumn("valid", G.results(F.col("doc")).isNotNull())
-    return r.withColumn("components", F.when(F.col("valid"), G.components(F.col("doc"))))
+    """One row per distinct reply: its columns, ``is_json``, ``valid`` (JSON with
+    a results list), ``status``, ``lists`` (the address components per result)
+    and ``components`` (those of all results)."""
+    r = replies.select("*", J.is_json(F.col("body")).alias("is_json"), G.document(F.col("body")).alias("doc"))
+    r = r.select(*replies.columns, "is_json", F.col("doc.results").isNotNull().alias("valid"),
+                 F.col("doc.status").alias("status"), G.component_lists(F.col("doc.results")).alias("lists"))
+    return tables.once_per_key(r, "reply_id").withColumn("components", G.components(F.col("lists")))

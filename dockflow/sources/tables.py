@@ -22,6 +22,8 @@ GEOCODE_REPLIES = "geocode_replies"
 WEATHER_REPLIES = "weather_replies"
 WEATHER_HOURS = "weather_hours"
 AVAILABILITY = "availability_15m"
+WEATHER_REFETCHES = "weather_refetches"  # replies for days asked for again
+KIOSK_READINGS = "kiosk_readings"  # readings from polling every kiosk
 
 TABLE_NAMES = (FEED_SNAPSHOTS, STATION_REGISTRY, DOCK_READINGS, STATION_PLACES,
                GEOCODE_REPLIES, WEATHER_REPLIES, WEATHER_HOURS, AVAILABILITY)

@@ -27,29 +27,42 @@ MEASURE_COLUMNS = tuple(c for _, c in MEASURES)
 STORED_LIMIT = 1000  # DECIMAL(5,2) holds magnitudes below 1000
 
 
+HOUR_FIELDS = ("time", "summary", "icon", *[field for field, _ in MEASURES])
+
+
+def _hours(body: Column) -> Column:
+    """The texts of a reply's hourly elements; NULL when it has no such list."""
+    return J.document(body, "hourly:struct<data:array<string>>")["hourly"]["data"]
+
+
 def decoded_replies(replies: DataFrame) -> DataFrame:
-    """Each distinct reply with ``doc``, ``hours`` (ARRAY<VARIANT>) and ``valid``."""
-    r = tables.once_per_key(replies, "reply_id")
-    r = r.withColumn("doc", J.decode(F.col("body")))
-    r = r.withColumn("hours", J.array_at(F.col("doc"), "$.hourly.data"))
-    return r.withColumn("valid", F.col("hours").isNotNull())
+    """One row per distinct reply: reply_id, zip, fetched_at, ``valid`` and
+    ``times`` (the integer times of its hours, NULL for others)."""
+    times = F.transform(_hours(F.col("body")), lambda h: J.integer_at(J.record(h, ["time"]), "time"))
+    r = replies.select("reply_id", "zip", "fetched_at", times.alias("times"))
+    return tables.once_per_key(r.withColumn("valid", F.col("times").isNotNull()), "reply_id")
 
 
 def hourly_elements(replies: DataFrame) -> DataFrame:
-    """One row per hourly element of each valid reply: reply_id, zip,
-    fetched_at, position and the element ``h`` (VARIANT)."""
-    r = decoded_replies(replies).where("valid")
-    return r.select("reply_id", "zip", "fetched_at",
-                    F.posexplode("hours").alias("position", "h"))
+    """The hourly elements of each valid reply: reply_id, zip, fetched_at,
+    position and the element ``h`` (its fields as texts).
+
+    Copies of a reply give copies of its elements; collapse them on
+    (reply_id, position) once the needed fields are chosen.
+    """
+    hours = F.transform(_hours(F.col("body")), lambda h: J.record(h, HOUR_FIELDS))
+    # The outer form keeps Spark from testing the list, and so parsing it, beforehand.
+    e = replies.select("reply_id", "zip", "fetched_at", F.posexplode_outer(hours).alias("position", "h"))
+    return e.where(F.col("position").isNotNull())
 
 
 def measure_text(field: str, h: str = "h") -> Column:
-    return J.text_at(F.col(h), f"$.{field}")
+    return J.text_at(F.col(h), field)
 
 
 def measure_exact(field: str, h: str = "h") -> Column:
     """The measure to 12 places (rounded half away from zero beyond)."""
-    return J.decimal_at(F.col(h), f"$.{field}", 20, 12)
+    return J.decimal_at(F.col(h), field, 20, 12)
 
 
 def measure_rounded(field: str, h: str = "h") -> Column:
@@ -58,12 +71,12 @@ def measure_rounded(field: str, h: str = "h") -> Column:
 
 
 def is_number(field: str, h: str = "h") -> Column:
-    return J.number_at(F.col(h), f"$.{field}").isNotNull()
+    return J.number_at(F.col(h), field).isNotNull()
 
 
 def out_of_range(field: str, h: str = "h") -> Column:
     """Rounded magnitude 1000 or more (also numbers too large for a decimal)."""
-    return J.rounded_magnitude_at_least(F.col(h), f"$.{field}", 2, STORED_LIMIT)
+    return J.rounded_magnitude_at_least(F.col(h), field, 2, STORED_LIMIT)
 
 
 def stored_measure(field: str, h: str = "h") -> Column:
@@ -74,7 +87,7 @@ def stored_measure(field: str, h: str = "h") -> Column:
 
 
 def element_time(h: str = "h") -> Column:
-    return J.integer_at(F.col(h), "$.time", "bigint")
+    return J.integer_at(F.col(h), "time", "bigint")
 
 
 def reject_reason(h: str = "h") -> Column:

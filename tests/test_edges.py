@@ -22,7 +22,7 @@ def test_accents_fold_to_their_letters(spark):
 def test_numbers_follow_json(spark):
     texts = {"1.5": True, "-0.2e-3": True, "7": True, "1.5f": False, "NaN": False, "Infinity": False, " 1": False, "01": False, "": False}
     df = spark.createDataFrame([(f'{{"v":"{t}"}}', ok) for t, ok in texts.items()], "j string, ok boolean")
-    number = payload.number_at(F.parse_json("j"), "$.v")
+    number = payload.number_at(payload.record(F.col("j"), ["v"]), "v")
     assert df.where(number.isNotNull() != F.col("ok")).collect() == []
 
 

@@ -99,7 +99,26 @@ def test_documents_must_be_exactly_one_json_value(spark):
     # Made-up broken documents next to valid ones.
     docs = {'{"a": 1}': True, '  {"a": 1}  ': True, "null": True, "[1, 2]": True,
             '{"a": 1} x': False, '{"a": 1}{"b": 2}': False, '{"a": 1': False, "": False,
-            "   ": False, "1, 2": False}
+            "   ": False, "1, 2": False, '{"a": 1}] x': False, '{"a": 1}]': False,
+            '{"a": 1, "a": 2}': True, "{'a': 1}": False, '{"a": NaN}': False}
     df = spark.createDataFrame([(d,) for d in docs], "d string")
-    got = {r.d: r.ok for r in df.select("d", J.decode(F.col("d")).isNotNull().alias("ok")).collect()}
+    got = {r.d: r.ok for r in df.select("d", J.is_json(F.col("d")).alias("ok")).collect()}
     assert got == docs
+
+
+def test_a_very_large_poll_keeps_all_its_stations(spark):
+    # A made-up poll of 140 MB, written by Spark itself.
+    n = 140_000
+    station = F.concat(F.lit('{"id":7,"stationName":"' + "x" * 970), F.col("id"), F.lit('","id":8}'))
+    text = F.concat(F.lit('{"stationBeanList":['), F.repeat(F.concat(station, F.lit(",")), F.lit(n - 1)), station,
+                    F.lit("]}"))
+    polls = spark.range(1).select(F.lit(1).cast("long").alias("snapshot_id"), F.lit("f").alias("file_name"),
+                                  F.timestamp_seconds(F.lit(0)).alias("fetched_at"), text.alias("data"))
+    rows, _ = feed.feed_readings(polls)
+    assert rows.where("station_id = 8").count() == n
+
+
+def test_documents_are_parsed_once_and_not_shuffled(spark, small):
+    plan = feed.ingest_station_feed(spark, small)._jdf.queryExecution().executedPlan().toString()
+    assert len([line for line in plan.splitlines() if "from_json(ArrayType" in line]) == 1
+    assert not [line for line in plan.splitlines() if "Aggregate" in line and "data#" in line]

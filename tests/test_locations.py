@@ -7,7 +7,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from dockflow.functions import geocode as G
-from dockflow.functions import payload as J
 from dockflow.plans import locations
 from helpers import assert_same
 
@@ -64,7 +63,7 @@ GOLDEN = [
 
 def test_place_rules(spark):
     df = spark.createDataFrame([(i, body) for i, (body, _) in enumerate(GOLDEN)], "i int, body string")
-    parts = G.place_parts(G.components(J.decode(F.col("body"))))
+    parts = G.place_parts(G.components(G.component_lists(G.document(F.col("body"))["results"])))
     got = {r.i: (r.zip, r.hood_1, r.hood_2, r.borough)
            for r in df.select("i", *[parts[k].alias(k) for k in ("zip", "hood_1", "hood_2", "borough")]).collect()}
     for i, (_, want) in enumerate(GOLDEN):
