@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dockflow.plans import availability, feed, locations, readings, warehouse, weather
+from dockflow.plans import availability, demand, feed, locations, readings, warehouse, weather
 from dockflow.streaming import feed as stream_feed
 from dockflow.streaming import rollup as stream_rollup
 from dockflow.streaming import upsert as stream_upsert
@@ -19,11 +19,12 @@ QUERIES = {
                          "join_hourly_weather"]),
     **_public(availability, ["build_availability", "backfill_availability", "upsert_availability",
                              "rollup_coverage_report", "station_daily_extremes", "empty_full_time",
-                             "interval_gaps"]),
+                             "interval_gaps", "availability_drift"]),
+    **_public(demand, ["hourly_demand", "station_status_changes", "rebalancing_candidates", "forecast_bikes"]),
     **_public(feed, ["read_station_feed", "json_documents", "explode_station_list", "project_stations",
                      "project_docks", "enforce_schema", "ingest_station_feed", "archive_raw",
                      "latest_snapshot_id", "append_with_ids", "upsert_stations", "audit_timestamps",
-                     "replay_feed_archive"]),
+                     "replay_feed_archive", "station_history"]),
     **_public(locations, ["read_geocodes", "flatten_components", "component_has_type", "first_component",
                           "second_neighborhood", "location_fallbacks", "enrich_station_locations",
                           "anti_join_unlocated", "count_locations", "geocode_request_keys", "lookup_keys",
@@ -32,7 +33,8 @@ QUERIES = {
                         "weather_rejects", "days_ago_epoch", "ingest_weather", "upsert_weather",
                         "weather_status", "distinct_zips", "sample_station_per_zip", "join_zip_coordinates",
                         "weather_request_keys", "filter_stale_forecasts", "join_weather_revisions",
-                        "filter_changed_weather", "correct_weather", "update_from_join"]),
+                        "filter_changed_weather", "correct_weather", "update_from_join",
+                        "weather_forecast_error"]),
     "stream_station_feed": stream_feed.stream_station_feed,
     "stream_rollup_15min": stream_rollup.stream_rollup_15min,
     "stream_upsert_late": stream_upsert.stream_upsert_late,

@@ -238,6 +238,13 @@ def write_replayed_registry(spark: SparkSession, base: str, out_path: str) -> No
         .write.mode("errorifexists").partitionBy("bucket").parquet(out_path)
 
 
+def write_station_history(spark: SparkSession, base: str, out_path: str) -> None:
+    """Write every past state of each station as a new table at ``out_path``."""
+    history = FD.station_history(spark, base)
+    history.withColumn("bucket", sinks.bucket_of(F.col("id"))) \
+        .write.mode("errorifexists").partitionBy("bucket").parquet(out_path)
+
+
 def _land_replies(spark, base, name, answered: DataFrame, key_cols, now) -> None:
     """Append service answers to a landed-replies table with new reply ids.
 

@@ -10,7 +10,7 @@ from collections import Counter
 
 import duckdb
 
-from dockflow.sources.tables import TABLE_NAMES, table_path
+from dockflow.sources.tables import KIOSK_READINGS, TABLE_NAMES, WEATHER_REFETCHES, table_path
 
 PLAN_DIR = os.path.join(os.path.dirname(os.path.dirname(os.path.abspath(__file__))),
                         "dockflow", "plans")
@@ -31,7 +31,7 @@ def sql_text(name: str) -> str:
 def duck_rows(base: str, sql: str):
     con = duckdb.connect()
     con.execute("SET TimeZone='UTC'")
-    for t in TABLE_NAMES:
+    for t in (*TABLE_NAMES, KIOSK_READINGS, WEATHER_REFETCHES):
         path = table_path(base, t)
         if os.path.exists(path):
             con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
