@@ -13,6 +13,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dockflow.session import checkpoint_dir
+
 
 def latest_per_key(df: DataFrame, keys, order, columns) -> DataFrame:
     """Last write wins: per key, the row that is greatest by the ``order``
@@ -120,3 +122,18 @@ def assign_ids(rows: DataFrame, base_id: int, group_col: str, position_col: str,
     """
     offset = (F.col(group_col) - F.lit(int(first_group))) * F.lit(int(stride))
     return rows.withColumn("id", F.lit(int(base_id)) + offset + F.col(position_col).cast("long") + 1)
+
+
+def number_rows(rows: DataFrame, column: str, above: int, order=()) -> DataFrame:
+    """Add ``column``: ids above ``above``, growing in ``order`` where given.
+
+    No task sees all rows: each partition counts its own, and owns a block of
+    ids.  Ids may leave gaps.  The rows are checkpointed, so that a lost
+    executor cannot number them anew.
+    """
+    checkpoint_dir(rows.sparkSession)
+    place = F.monotonically_increasing_id()  # partition number above the lower 33 bits, row number in them
+    rows = (rows.orderBy(*order) if order else rows).select(
+        "*", F.shiftright(place, 33).alias("_part"), place.bitwiseAND((1 << 33) - 1).alias("_row")).checkpoint()
+    stride = (rows.agg(F.max("_row")).first()[0] or 0) + 1
+    return assign_ids(rows, above, "_part", "_row", 0, stride).withColumnRenamed("id", column).drop("_part", "_row")

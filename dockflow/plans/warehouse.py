@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockflow.functions import time as T
-from dockflow.operators import sinks
+from dockflow.operators import merge, sinks
 from dockflow.plans import availability as AV
 from dockflow.plans import feed as FD
 from dockflow.plans import locations as LC
@@ -248,15 +248,11 @@ def write_station_history(spark: SparkSession, base: str, out_path: str) -> None
 def _land_replies(spark, base, name, answered: DataFrame, key_cols, now) -> None:
     """Append service answers to a landed-replies table with new reply ids.
 
-    Ids continue above the stored ones in key order; only the request keys
-    of this run are ranked (one per station or zip), never the bodies."""
-    from pyspark.sql import Window
+    Ids continue above the stored ones."""
     path = _path(base, name)
     stored = sinks.read_if_present(spark, path)
     top = (stored.agg(F.max("reply_id")).first()[0] if stored is not None else None) or 0
-    rank = F.row_number().over(Window.orderBy(*key_cols)).cast("long")
-    ranked = answered.withColumn("reply_id", F.lit(int(top)).cast("long") + rank)
-    rows = ranked.select("reply_id", *key_cols, T.instant(now).alias("fetched_at"),
+    rows = merge.number_rows(answered, "reply_id", top).select("reply_id", *key_cols, T.instant(now).alias("fetched_at"),
                          F.col("body").cast("string").alias("body"))
     if stored is not None:
         # Appended files must carry the stored column types exactly.

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockflow.functions import payload as J
+from dockflow.operators import merge
 from dockflow.sources import tables
 
 # Feed element field -> (dimension column, Spark type).
@@ -62,19 +63,17 @@ def register_polls(landed: DataFrame, archive: DataFrame | None) -> DataFrame:
     Files already archived (same file name) keep their archived id, so a
     landing folder can be scanned again without creating new polls.  New
     files are numbered in (fetched_at, file_name) order; only the file names
-    and times are ranked, never the documents, and the documents are joined
+    and times are sorted, never the documents, and the documents are joined
     back by name.
     """
-    from pyspark.sql import Window
     names = landed.select("file_name", "fetched_at").distinct()
     base = 0
     if archive is not None:
         known = archive.select("file_name", "snapshot_id").distinct()
         names = names.join(known.select("file_name"), "file_name", "left_anti")
         base = archive.agg(F.max("snapshot_id")).first()[0] or 0
-    rank = F.row_number().over(Window.orderBy("fetched_at", "file_name")).cast("long")
-    ranked = names.withColumn("snapshot_id", F.lit(int(base)).cast("long") + rank)
-    new = landed.join(ranked.select("file_name", "snapshot_id"), "file_name", "inner")
+    numbered = merge.number_rows(names, "snapshot_id", base, ["fetched_at", "file_name"])
+    new = landed.join(numbered.select("file_name", "snapshot_id"), "file_name", "inner")
     return new.select("snapshot_id", "fetched_at", "file_name", "data")
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from dockflow.functions import payload
 from dockflow.functions.text import collation_key
-from dockflow.operators import sinks
+from dockflow.operators import merge, sinks
 from dockflow.plans import availability, warehouse
 from dockflow.plans.availability import HourSet
 from dockflow.session import checkpoint_dir
@@ -34,6 +34,21 @@ def test_any_number_of_separate_hours(spark):
     assert found == [s for s in range(0, 21_600, 600) if s // 3600 % 2 == 0 and s % 3600]
 
 
+def test_readings_on_the_hour_mark_count_when_asked(spark):
+    times = spark.range(0, 7_201, 1_800).select(F.timestamp_seconds("id").alias("t"))
+    for closed, want in {"neither": [5_400], "left": [3_600, 5_400]}.items():
+        chosen = HourSet.hours_back("1970-01-01T02:00:00Z", 1, closed)
+        found = times.where(chosen.reading_filter(F.col("t"))).select(F.unix_seconds("t")).collect()
+        assert [r[0] for r in found] == want
+
+
+def test_rows_are_numbered_in_order_above_the_last_id(spark):
+    rows = merge.number_rows(spark.range(1_000).repartition(7), "n", 50, ["id"]).orderBy("id").collect()
+    ids = [r.n for r in rows]
+    assert ids == sorted(set(ids)) and ids[0] > 50
+    assert merge.number_rows(spark.range(0), "n", 50).count() == 0
+
+
 @pytest.fixture(scope="module")
 def stored(spark, small, tmp_path_factory):
     base = str(tmp_path_factory.mktemp("warehouse"))

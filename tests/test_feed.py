@@ -2,6 +2,9 @@
 assignment, the JSON round trip and the audit times."""
 
 import json
+import os
+import subprocess
+import sys
 
 import pytest
 from pyspark.sql import functions as F
@@ -106,16 +109,29 @@ def test_documents_must_be_exactly_one_json_value(spark):
     assert got == docs
 
 
-def test_a_very_large_poll_keeps_all_its_stations(spark):
-    # A made-up poll of 140 MB, written by Spark itself.
-    n = 140_000
-    station = F.concat(F.lit('{"id":7,"stationName":"' + "x" * 970), F.col("id"), F.lit('","id":8}'))
-    text = F.concat(F.lit('{"stationBeanList":['), F.repeat(F.concat(station, F.lit(",")), F.lit(n - 1)), station,
-                    F.lit("]}"))
-    polls = spark.range(1).select(F.lit(1).cast("long").alias("snapshot_id"), F.lit("f").alias("file_name"),
-                                  F.timestamp_seconds(F.lit(0)).alias("fetched_at"), text.alias("data"))
-    rows, _ = feed.feed_readings(polls)
-    assert rows.where("station_id = 8").count() == n
+LARGE_POLL = """
+from pyspark.sql import functions as F
+from dockflow.plans import feed
+from dockflow.session import build_session
+
+spark = build_session("local[1]", extra_conf={"spark.ui.enabled": "false"})
+station = F.concat(F.lit('{"id":7,"stationName":"' + "x" * 970), F.col("id"), F.lit('","id":8}'))
+text = F.concat(F.lit('{"stationBeanList":['), F.repeat(F.concat(station, F.lit(",")), F.lit(139_999)), station,
+                F.lit("]}"))
+polls = spark.range(1).select(F.lit(1).cast("long").alias("snapshot_id"), F.lit("f").alias("file_name"),
+                              F.timestamp_seconds(F.lit(0)).alias("fetched_at"), text.alias("data"))
+print("stations:", feed.feed_readings(polls)[0].where("station_id = 8").count())
+"""
+
+
+def test_a_very_large_poll_keeps_all_its_stations():
+    # A made-up poll of 140 MB, in a session of its own with the memory that it needs.
+    root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    env = {**os.environ, "PYTHONPATH": root, "PYSPARK_SUBMIT_ARGS": "--driver-memory 4g pyspark-shell"}
+    for name in ("PYSPARK_GATEWAY_PORT", "PYSPARK_GATEWAY_SECRET"):
+        env.pop(name, None)
+    done = subprocess.run([sys.executable, "-c", LARGE_POLL], env=env, capture_output=True, text=True, timeout=300)
+    assert "stations: 140000" in done.stdout, done.stderr[-2000:]
 
 
 def test_documents_are_parsed_once_and_not_shuffled(spark, small):
