@@ -195,3 +195,11 @@ def test_older_polls_ingested_late_do_not_roll_stations_back(spark, small):
     WH.run_ingest_station_feed(spark, wh, spark.createDataFrame([poll(899, 9, "Older")], schema))
     reg = spark.read.parquet(os.path.join(wh, "station_registry.parquet")).where("id = 900002").collect()
     assert [r.name for r in reg] == ["Newer"]
+
+
+def test_station_history_is_a_new_table(spark, small, tmp_path):
+    from dockflow.plans import feed
+    out = str(tmp_path / "station_history.parquet")
+    WH.write_station_history(spark, small, out)
+    assert spark.read.parquet(out).drop("bucket").exceptAll(feed.station_history(spark, small)).count() == 0
+    assert spark.read.parquet(out).count() == feed.station_history(spark, small).count()
