@@ -116,6 +116,21 @@ def powers(n: int) -> list[np.ndarray]:
     return _known
 
 
+def run_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
+    """Hash of the run of ``size`` words from each word on, as far as they fit."""
+    count = max(len(hashes) - size + 1, 0)
+    value, power, done, part, factor = np.zeros(count, np.uint64), hashes, 0, 1, int(_FOLD)
+    while count:  # runs of 1, 2, 4 ... words, joined by the bits of size
+        if size & part:
+            value = value * np.uint64(factor) + power[done:done + count]
+            done += part
+        if done == size:
+            break
+        power = power[:len(power) - part] * np.uint64(factor) + power[part:]
+        factor, part = factor * factor % 2**64, part * 2
+    return mix(value)
+
+
 def shingles(found: Words, size: int = 5) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of every run of ``size`` words, and each text's range in them.
 

@@ -1,10 +1,11 @@
 """Remove passages that occurred before, in the same or another document.
 
-Lines are cut further into units of a few words, at places that depend only on
-the words around them, so a passage pasted into the middle of a line has the
-same units as its first occurrence.  Unit digests are grouped over the whole
-corpus; the earliest document keeps each unit, and later runs of known units
-are removed with their original offsets on record.
+A passage is a run of a fixed number of words.  Passages begin at places that
+depend only on the words around them, so one pasted into the middle of a line or
+wrapped differently is compared with its first occurrence; they also begin and
+end with lines, so that repeated lines go whole.  Passage digests are grouped over
+the whole corpus; the earliest document keeps each passage, and later ones are
+removed with their original offsets on record.
 """
 
 from __future__ import annotations
@@ -17,20 +18,22 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dockflow.llm.hashing import mix, raw_bytes, slices, words
+from dockflow.llm.hashing import Words, mix, raw_bytes, run_hashes, slices, words
 from dockflow.llm.shared import HashFilter, Scratch, identity
 
-#: A run of known units is removed if it has this many words.
+#: Words that must have stood together before.
 MIN_WORDS = 25
-#: One place in so many, between words, ends a unit; no unit has over MAX_UNIT words.
-UNIT_WORDS, MAX_UNIT = 4, 32
+#: A passage begins at one place in so many, between words, and MAX_GAP words after the last one at the latest.
+PLACE_WORDS, MAX_GAP = 4, 32
 _FACTOR = np.uint64(0xC2B2AE3D27D4EB4F)
 
 
 def remove_repeats(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """Remove every run of at least ``min_words`` words that an earlier document,
-    or the same document further up, already has.
+    or the same document further up, already has in one piece.
 
+    Up to a few words at either end of a run that begins or ends inside a line may
+    stay, and a run hardly longer than ``min_words`` there may stay whole.
     Documents rank by doc_id (see ``shared.identity`` for rows without one; rows
     with equal doc_ids count as one document and keep each other's passages).
     Case, punctuation and spacing are ignored in the comparison.
@@ -44,13 +47,13 @@ def remove_repeats(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     ident, text_hash = identity()
     named = docs.select(ident, text_hash, F.col("text").cast("string"))
     known = scratch.save(
-        named.select("ident", "text").mapInArrow(_units_of(None), "ident long, unit long")
-        .groupBy("unit").agg(F.min("ident").alias("first"), F.max("ident").alias("last"))
-        .where("first < last").select("unit", "first"))
+        named.select("ident", "text").mapInArrow(_passages_of(min_words), "ident long, passage long")
+        .groupBy("passage").agg(F.min("ident").alias("first"), F.max("ident").alias("last"))
+        .where("first < last").select("passage", "first"))
     suspects = named.select("ident", "text").mapInArrow(
-        _units_of(HashFilter(known, "unit")), "ident long, unit long")
-    later = (suspects.join(known, "unit").where("ident > first")
-             .groupBy("ident").agg(F.collect_set("unit").alias("_known")))
+        _passages_of(min_words, HashFilter(known, "passage")), "ident long, passage long")
+    later = (suspects.join(known, "passage").where("ident > first")
+             .groupBy("ident").agg(F.collect_set("passage").alias("_known")))
     # Rows travel as one column, so their own columns can have any names.
     rows = docs.select(F.struct("*").alias("row"), ident.alias("own"), F.col("text").cast("string").alias("old"))
     cut = (rows.join(later, rows["own"] == later["ident"], "left")
@@ -59,42 +62,39 @@ def remove_repeats(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
                         for c in docs.columns if c != "removed"), "cut.removed")
 
 
-def units(texts: pa.Array) -> tuple[np.ndarray, ...]:
-    """Cut a column of texts into units: their hashes, number of words, first and
-    last byte, and per text its range of units."""
+def passages(texts: pa.Array, size: int) -> tuple[Words, np.ndarray, np.ndarray, np.ndarray]:
+    """Words of a column of texts, hashes and first words of its passages of
+    ``size`` words, and per text its range of passages."""
     found = words(texts)
     h, n = found.hashes, len(found.hashes)
     data, _ = raw_bytes(pc.utf8_lower(pc.fill_null(texts, "")))
     lines = np.searchsorted(np.flatnonzero(data == 10), found.starts)
-    following = np.append(h[1:], np.zeros(min(n, 1), np.uint64))
-    ends = mix(h * _FACTOR ^ following) % np.uint64(UNIT_WORDS) == 0
-    ends[:-1] |= lines[1:] != lines[:-1]
-    last = found.bounds[1:][np.diff(found.bounds) > 0] - 1
-    ends[last] = True
-    stops = np.flatnonzero(ends) + 1
-    starts = np.concatenate((np.zeros(min(n, 1), np.int64), stops[:-1]))
-    for i in np.flatnonzero(stops - starts > MAX_UNIT)[::-1]:
-        more = np.arange(starts[i] + MAX_UNIT, stops[i], MAX_UNIT)
-        starts, stops = np.insert(starts, i + 1, more), np.insert(stops, i, more)
-    size = stops - starts
-    place = (np.arange(n) - np.repeat(starts, size)).astype(np.uint64)
-    sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(mix(h ^ mix(place)))))
-    return (mix(sums[stops] - sums[starts]), size, found.starts[starts], found.ends[stops - 1],
-            np.searchsorted(starts, found.bounds))
-
-
-def _units_of(wanted: HashFilter | None):
-    """Distinct (ident, unit) pairs, of all units or of those that may be wanted."""
+    begins = np.zeros(n + 1, bool)
+    begins[1:n] = (mix(h[:-1] * _FACTOR ^ h[1:]) % np.uint64(PLACE_WORDS) == 0) | (lines[1:] != lines[:-1])
+    begins[found.bounds] = True
+    gaps = np.flatnonzero(begins)
+    for i in np.flatnonzero(np.diff(gaps) > MAX_GAP):
+        begins[gaps[i]:gaps[i + 1]:MAX_GAP] = True
+    # The last passage of each line ends with it.
+    stops = np.concatenate((np.flatnonzero(lines[1:] != lines[:-1]) + 1, found.bounds[1:])) - size
+    begins[stops[stops >= 0]] = True
+    at = np.flatnonzero(begins[:max(n - size + 1, 0)])
+    at = at[at + size <= found.bounds[np.searchsorted(found.bounds, at, side="right")]]
+    return found, run_hashes(h, size)[at], at, np.searchsorted(at, found.bounds)
+
+
+def _passages_of(size: int, wanted: HashFilter | None = None):
+    """Pairs (ident, passage), of all passages or of those that may be wanted."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch):
-                hashes, *_, bounds = units(part.column("text"))
+                _, hashes, _, bounds = passages(part.column("text"), size)
                 ident = np.repeat(part.column("ident").to_numpy(), np.diff(bounds))
                 if wanted:
                     use = wanted.may_hold(hashes)
                     ident, hashes = ident[use], hashes[use]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(ident), pa.array(hashes.view(np.int64))], ["ident", "unit"])
+                    [pa.array(ident), pa.array(hashes.view(np.int64))], ["ident", "passage"])
 
     return run
 
@@ -113,34 +113,30 @@ def _cut(min_words: int):
 
 
 def _shorten(texts: pa.Array, known: pa.Array, min_words: int, new: list, spans: list) -> None:
-    hashes, size, first, last, bounds = units(texts)
+    found, hashes, at, bounds = passages(texts, min_words)
     _, offsets = raw_bytes(pc.utf8_lower(pc.fill_null(texts, "")))
     for i, text in enumerate(texts.to_pylist()):
         own = slice(bounds[i], bounds[i + 1])
-        runs = _runs(_repeated(hashes[own], known[i]), size[own], min_words)
+        begins = at[own][_repeated(hashes[own], at[own], known[i], min_words)]
         gone = []
-        if runs:
-            text, gone = _without(text, [(int(first[own][x] - offsets[i]), int(last[own][y - 1] - offsets[i]))
-                                         for x, y in runs])
+        if len(begins):
+            apart = np.flatnonzero(np.diff(begins) > min_words)
+            first, last = begins[np.append(0, apart + 1)], begins[np.append(apart, -1)] + min_words - 1
+            text, gone = _without(text, list(zip((found.starts[first] - offsets[i]).tolist(),
+                                                 (found.ends[last] - offsets[i]).tolist())))
         new.append(text)
         spans.append(gone)
 
 
-def _repeated(hashes: np.ndarray, known: pa.Scalar) -> np.ndarray:
-    """Units that an earlier document has, or that come again in this one."""
-    repeated = np.ones(len(hashes), bool)
-    repeated[np.unique(hashes, return_index=True)[1]] = False
+def _repeated(hashes: np.ndarray, at: np.ndarray, known: pa.Scalar, size: int) -> np.ndarray:
+    """Passages that an earlier document has, or that this one has before they begin."""
+    _, first, same = np.unique(hashes, return_index=True, return_inverse=True)
+    repeated = at - at[first[same]] >= size
     if known.is_valid:
         repeated |= np.isin(hashes, known.values.to_numpy().view(np.uint64))
     return repeated
 
 
-def _runs(repeated: np.ndarray, size: np.ndarray, min_words: int) -> list[tuple[int, int]]:
-    edges = np.flatnonzero(np.diff(np.concatenate(([0], repeated.view(np.int8), [0]))))
-    total = np.concatenate(([0], np.cumsum(size)))
-    return [(x, y) for x, y in edges.reshape(-1, 2) if total[y] - total[x] >= min_words]
-
-
 def _without(text: str, byte_spans: list[tuple[int, int]]) -> tuple[str, list[dict]]:
     """Cut byte ranges out of a text; also returns them in characters.
 

@@ -86,6 +86,14 @@ def test_passages_inside_lines_are_cut_once_known(spark, prose):
     assert sum(covered) / len(covered) > 0.75 and sorted(covered)[2] > 0.4
 
 
+def test_words_known_from_many_places_stay(spark):
+    # Few different words: every short phrase of a new text is known, but no long passage.
+    rng = random.Random(5)
+    rows = [(i, " ".join(rng.choice("the of and to in is it was".split()) for _ in range(3000))) for i in range(40)]
+    found = remove_repeats(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert all(r.removed == [] for r in found.collect())
+
+
 def test_repeats_in_odd_rows(odd_docs, no_docs):
     out = remove_repeats(odd_docs)
     assert out.columns == [c for c in odd_docs.columns if c != "removed"] + ["removed"]
