@@ -1,13 +1,16 @@
 """Vectorised word hashing over Arrow text columns.
 
-A word is a run of letters and digits; every character outside ASCII counts as
-a letter.  Words are compared in lower case.  All functions work on whole
-columns of text without creating a Python object per word.
+A word is a run of letters and digits; characters outside ASCII count as letters
+unless they are punctuation or spaces.  In scripts written without spaces between
+words, each character is a word.  Words are compared in lower case.  All functions
+work on whole columns of text without creating a Python object per word.
 """
 
 from __future__ import annotations
 
+import unicodedata
 from collections.abc import Iterator
+from functools import cache
 from typing import NamedTuple
 
 import numpy as np
@@ -19,6 +22,11 @@ _BASE = 0x9E3779B97F4A7C15
 _FOLD = np.uint64(0xD6E8FEB86659FD93)
 IS_WORD = np.zeros(256, bool)
 IS_WORD[[*range(48, 58), *range(65, 91), *range(97, 123), *range(128, 256)]] = True
+#: Scripts written without spaces: South-East Asian ones, kana, bopomofo and Chinese characters.
+_UNSPACED = [(0x0E00, 0x0EFF), (0x1000, 0x109F), (0x1780, 0x17FF), (0x1950, 0x19DF), (0x1A20, 0x1AAF),
+             (0x2E80, 0x2FDF), (0x3005, 0x3007), (0x3021, 0x312F), (0x31A0, 0x31BF), (0x31F0, 0x31FF), (0x3400, 0x4DBF),
+             (0x4E00, 0x9FFF), (0xA980, 0xA9FF), (0xAA60, 0xAA7F), (0xF900, 0xFAFF), (0xFF66, 0xFF9F), (0x20000, 0x3FFFF)]
+_GAP, _LETTER, _ALONE, _MARK = range(4)
 _known = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
 
 
@@ -85,13 +93,54 @@ def words(texts: pa.Array, heads: tuple[int, ...] = ()) -> Words:
     return Words(hashes, starts, ends, np.searchsorted(starts, offsets), more)
 
 
+@cache
+def _kinds() -> np.ndarray:
+    """Kind of every character: a gap, part of a word, a word of its own, or a mark
+    that belongs to such a word."""
+    kinds = np.full(0x110000, _LETTER, np.uint8)
+    for begin, end in _UNSPACED:
+        kinds[begin:end + 1] = _ALONE
+    for code in range(0x80, 0x20000):
+        category = unicodedata.category(chr(code))
+        if category[0] in "PZ" or category == "Cc" or code in (0x200B, 0x2060, 0xFEFF):
+            kinds[code] = _GAP
+        elif kinds[code] == _ALONE and category[0] == "M":
+            kinds[code] = _MARK
+        elif kinds[code] == _ALONE and category == "Nd":
+            kinds[code] = _LETTER
+    return kinds
+
+
+def _beyond_ascii(data: np.ndarray, inside: np.ndarray, breaks: np.ndarray) -> None:
+    """Take gaps outside ASCII from ``inside``, and mark in ``breaks`` where a word
+    begins without a gap."""
+    lead = np.flatnonzero(data >= 0xC0)
+    if not len(lead):
+        return
+    first = data[lead].astype(np.int32)
+    size = 2 + (first >= 0xE0) + (first >= 0xF0)
+    code = first & (0x7F >> size)
+    for k in range(1, 4):
+        more = size > k
+        code[more] = code[more] << 6 | data[lead[more] + k] & 0x3F
+    kind = _kinds()[code]
+    gap = kind == _GAP
+    for k in range(4):
+        inside[lead[gap & (size > k)] + k] = False
+    after = (lead + size)[kind >= _ALONE]
+    breaks[after[after < len(data)]] = True
+    breaks[lead[kind == _ALONE]] = True
+    breaks[lead[kind == _MARK]] = False
+
+
 def _block(data: np.ndarray, text_starts: np.ndarray, begin: int,
            heads: tuple[int, ...]) -> tuple[np.ndarray, ...]:
-    inside = IS_WORD[data]
+    inside, breaks = IS_WORD[data], np.zeros(len(data), bool)
+    _beyond_ascii(data, inside, breaks)
+    breaks[text_starts] = True
     before = np.empty_like(inside)
     before[0], before[1:] = False, inside[:-1]
-    opens, closes = inside & ~before, before & ~inside
-    opens[text_starts], closes[text_starts] = inside[text_starts], before[text_starts]
+    opens, closes = inside & (~before | breaks), before & (~inside | breaks)
     starts, ends = np.flatnonzero(opens), np.flatnonzero(closes)
     if inside[-1]:
         ends = np.append(ends, len(data))

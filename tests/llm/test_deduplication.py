@@ -4,7 +4,10 @@ import itertools
 import random
 import re
 
+import pyarrow as pa
+
 from dockflow.llm.components import connected_components
+from dockflow.llm.hashing import words
 from dockflow.llm.near_duplicates import choose_bands, keep_one_of_each, near_duplicates
 from dockflow.llm import near_duplicates as module
 from dockflow.llm.repeats import remove_repeats
@@ -16,6 +19,26 @@ def runs_of_five(text):
     return {tuple(words[i:i + 5]) for i in range(max(1, len(words) - 4))}
 
 
+def test_words_of_all_scripts():
+    texts = ["Größe «été»\u00a0— naïve…", "今天，天气 good很好。", "", "กี่ab ไป", "한국어 문장", "a"]
+    wanted = [["größe", "été", "naïve"], [*"今天天气", "good", *"很好"], [], ["กี่", "ab", "ไ", "ป"], ["한국어", "문장"], ["a"]]
+    found, data = words(pa.array(texts)), "".join(texts).lower().encode()
+    parts = [data[a:b].decode() for a, b in zip(found.starts, found.ends)]
+    assert [parts[a:b] for a, b in zip(found.bounds, found.bounds[1:])] == wanted
+
+
+def test_near_copies_and_passages_without_spaces(spark):
+    # Made-up strings of Chinese characters, for the test only.
+    rng = random.Random(8)
+    write = lambda n: "".join(chr(rng.randrange(0x4E00, 0x9000)) + rng.choice(["", "", "", "", "，", "。"]) for _ in range(n))
+    text, passage = write(300), write(80)
+    rows = [(1, text), (2, text[:150] + "新" + text[151:]), (3, write(60) + passage + write(60)), (4, write(70) + passage + write(50))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert sorted(r.doc_id for r in keep_one_of_each(docs).collect()) == [1, 3, 4]
+    gone = {r.doc_id: sum(s.end - s.start for s in r.removed) for r in remove_repeats(docs).collect()}
+    assert gone[1] == gone[3] == 0 and gone[2] > 250 and 60 < gone[4] <= len(passage) + 1
+
+
 def edited(text, edits, seed):
     words, rng = text.split(" "), random.Random(seed)
     for _ in range(edits):
