@@ -39,6 +39,14 @@ def test_near_copies_and_passages_without_spaces(spark):
     assert gone[1] == gone[3] == 0 and gone[2] > 250 and 60 < gone[4] <= len(passage) + 1
 
 
+def test_a_passage_wrapped_differently_is_cut(spark, prose):
+    passage = prose(300, 77).replace("\n", "").split(" ")
+    wrapped = "\n".join(" ".join(passage[i:i + 9]) for i in range(0, 300, 9))
+    docs = spark.createDataFrame([(1, " ".join(passage)), (2, f"{prose(40, 5)}\n{wrapped}\n{prose(40, 6)}")], "doc_id long, text string")
+    found = {r.doc_id: r.removed for r in remove_repeats(docs).collect()}
+    assert found[1] == [] and sum(s.end - s.start for s in found[2]) > 0.95 * len(wrapped)
+
+
 def edited(text, edits, seed):
     words, rng = text.split(" "), random.Random(seed)
     for _ in range(edits):
