@@ -114,6 +114,19 @@ def test_rearranged_items_are_leaks(spark, prose, odd_docs, no_docs):
     assert without_leaks(docs, benchmark.limit(0)).count() == 4
 
 
+def test_common_phrases_are_no_leak(spark, prose):
+    words = prose(40, 600).split(" ")
+    phrases = [" ".join(words[i:i + 4]) for i in range(0, 40, 4)]
+    spread = " ".join(f"{prose(200, 700 + i)} {p}" for i, p in enumerate(phrases))
+    mixed = f"{spread} {prose(500, 1)} {' '.join(phrases[::-1])} {prose(500, 2)}"
+    docs = spark.createDataFrame([(1, spread), (2, mixed), (3, f"so at the end of the day {prose(30, 3)}"), (4, "Thank you!"),
+                                  (5, f"thank you {prose(30, 4)}"), (6, f"{prose(9, 5)} who wrote the first novel {prose(9, 6)}")],
+                                 "doc_id long, text string")
+    benchmark = spark.createDataFrame([(1, " ".join(words)), (2, "what came at the end of it"), (3, "thank you"),
+                                       (4, "Who wrote the first novel?")], "item_id long, text string")
+    assert sorted(r.doc_id for r in without_leaks(docs, benchmark).collect()) == [1, 3, 5]
+
+
 def test_noise_is_rejected_on_unlabelled_rows(spark, prose, odd_docs, no_docs):
     good = [(i, prose(60, i)) for i in range(200)]
     noise = [(1000 + i, " ".join(w + "%%%" for w in prose(60, 5000 + i).split(" "))) for i in range(40)]
