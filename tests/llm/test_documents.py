@@ -140,6 +140,19 @@ def test_noise_is_rejected_on_unlabelled_rows(spark, prose, odd_docs, no_docs):
     assert importance(no_docs, labels).collect() == []
 
 
+def test_long_texts_of_a_rarer_topic_are_kept(spark, prose):
+    def write(words, seed, every):
+        text = prose(words, seed).split(" ")
+        text[::every] = [f"harbour{i % 7}" for i in range(len(text[::every]))]
+        return " ".join(text)
+
+    rows = [(i, prose(60, i)) for i in range(200)] + [(500 + i, write(3000, 800 + i, 12)) for i in range(5)]
+    rows += [(1000 + i, " ".join(w + "%%%" for w in prose(60, 5000 + i).split(" "))) for i in range(40)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    labels = spark.createDataFrame([(i, 1) for i in range(100)], "doc_id long, quality int")
+    assert {r.doc_id for r in keep_good(docs, labels).collect()} == {*range(200), *range(500, 505)}
+
+
 def test_kth_largest(spark):
     values = [5.0, 3.0, 3.0, 3.0, 1.0, 0.0, -2.0]
     df = spark.createDataFrame([(v,) for v in values], "v double")
