@@ -28,11 +28,23 @@ PHRASES = {
     "gpl-terms": "under the terms of the gnu general public license",
     "gpl-named": "licensed under the gnu general public license",
     "lgpl-terms": "under the terms of the gnu lesser general public license",
+    "agpl-terms": "under the terms of the gnu affero general public license",
+    "agpl-named": "licensed under the gnu affero general public license",
     "version-2": "version 2",
     "version-2.1": "version 2 1",
     "version-3": "version 3",
     "later": "any later version",
     "mpl2-terms": "subject to the terms of the mozilla public license v 2 0",
+    "mpl2-named": "mozilla public license version 2 0",
+    "epl1": "eclipse public license v1 0",
+    "epl1-spaced": "eclipse public license v 1 0",
+    "epl1-version": "eclipse public license version 1 0",
+    "epl2": "eclipse public license v2 0",
+    "epl2-spaced": "eclipse public license v 2 0",
+    "epl2-version": "eclipse public license version 2 0",
+    "epl2-plain": "eclipse public license 2 0",
+    "cc0-waiver": "waived all copyright and related or neighboring rights to",
+    "cc0-named": "cc0 1 0",
     "cc-by": "licensed under cc by 4 0",
     "cc-by-sa": "licensed under cc by sa 4 0",
     "cc-by-nc": "licensed under cc by nc 4 0",
@@ -42,10 +54,24 @@ PHRASES = {
     "public-domain": "this is free and unencumbered software released into the public domain",
 }
 
+#: Creative Commons licences: their elements in short and in full.
+_CC = {"by": "attribution", "by-sa": "attribution sharealike", "by-nc": "attribution noncommercial",
+       "by-nd": "attribution noderivatives", "by-nc-sa": "attribution noncommercial sharealike",
+       "by-nc-nd": "attribution noncommercial noderivatives"}
+_CC_NAMES = {}
+for _short, _full in _CC.items():
+    for _version in ("1.0", "2.0", "2.5", "3.0", "4.0"):
+        _id, _number = f"cc-{_short}-{_version}", _version.replace(".", " ")
+        if f"cc-{_short}" not in PHRASES or _version != "4.0":
+            PHRASES[_id] = f"licensed under cc {_short.replace('-', ' ')} {_number}"
+            PHRASES[f"{_id}-long"] = f"creative commons {_full} {_number}"
+            _CC_NAMES[_id] = _CC_NAMES[f"{_id}-long"] = _id.upper()
+
 #: Identifier sequences and the licence they stand for; the first match counts.
 RULES = [
     ("apache2-licensed version-2 apache2-comply apache2-copy", "Apache-2.0"),
     ("apache2-licensed version-2", "Apache-2.0"),
+    ("apache2-licensed", "Apache-2.0"),
     ("mit-grant mit-notice as-is", "MIT"),
     ("mit-grant", "MIT"),
     ("mit-named", "MIT"),
@@ -54,6 +80,11 @@ RULES = [
     ("bsd-grant bsd-source bsd-binary", "BSD-2-Clause"),
     ("lgpl-terms version-2 version-2.1 later", "LGPL-2.1-or-later"),
     ("lgpl-terms version-3 later", "LGPL-3.0-or-later"),
+    ("lgpl-terms version-2 version-2.1", "LGPL-2.1-only"),
+    ("lgpl-terms version-3", "LGPL-3.0-only"),
+    ("agpl-terms version-3 later", "AGPL-3.0-or-later"),
+    ("agpl-terms version-3", "AGPL-3.0-only"),
+    ("agpl-named version-3", "AGPL-3.0-only"),
     ("gpl-terms version-2 later", "GPL-2.0-or-later"),
     ("gpl-terms version-3 later", "GPL-3.0-or-later"),
     ("gpl-terms version-2", "GPL-2.0-only"),
@@ -61,26 +92,35 @@ RULES = [
     ("gpl-named version-2", "GPL-2.0-only"),
     ("gpl-named version-3", "GPL-3.0-only"),
     ("mpl2-terms", "MPL-2.0"),
+    ("mpl2-named", "MPL-2.0"),
+    *((phrase, "EPL-1.0") for phrase in ("epl1", "epl1-spaced", "epl1-version")),
+    *((phrase, "EPL-2.0") for phrase in ("epl2", "epl2-spaced", "epl2-version", "epl2-plain")),
+    ("cc0-waiver", "CC0-1.0"),
+    ("cc0-named", "CC0-1.0"),
     ("cc-by", "CC-BY-4.0"),
     ("cc-by-sa", "CC-BY-SA-4.0"),
     ("cc-by-nc", "CC-BY-NC-4.0"),
     ("cc-by-long", "CC-BY-4.0"),
     ("cc-by-sa-long", "CC-BY-SA-4.0"),
     ("cc-by-nc-long", "CC-BY-NC-4.0"),
+    *_CC_NAMES.items(),
     ("public-domain", "Unlicense"),
 ]
 
 #: Every phrase that can name a licence has one of these words.
-_HINT = "(?i)licen[sc]e|permission|redistribution|unencumbered"
+_HINT = "(?i)licen[sc]e|permission|redistribution|unencumbered|waived|cc0"
+#: An expression after an SPDX tag, and the licences and exceptions in it.
+_SPDX = r"(?i)SPDX-License-Identifier:[ \t]*(\(*[\w.+-]+\)*(?:[ \t]+(?:OR|AND|WITH)[ \t]+\(*[\w.+-]+\)*)*)"
+_SPDX_NAME = r"(?i)(?:WITH[ \t]+)?[a-z0-9][\w.+-]*[\w+]"
 
 
 def licence_phrases(text: Column) -> Column:
     """Identifiers of the licence phrases in a text, in order.
 
     Sentences end at a full stop, question or exclamation mark before white
-    space, or at a blank line; other line breaks and comment signs are spacing.
+    space (but not between "v." and a number), or at a blank line; other line breaks and comment signs are spacing.
     """
-    sentences = F.split(text, r"[.!?]+(?=\s|$)|\n\s*\n")
+    sentences = F.split(text, r"(?<!\b[vV])[.!?]+(?=\s|$)|(?<=\b[vV])\.(?=\s|$)(?![^\p{L}\p{N}]*\p{N})|\n\s*\n")
     plain = F.transform(sentences, lambda s: F.concat(F.lit(" "), F.regexp_replace(
         F.regexp_replace(F.lower(s), "licence", "license"), r"[^\p{L}\p{N}]+", " "), F.lit(" ")))
     known = F.array(*(F.struct(F.lit(i).alias("id"), F.lit(f" {p} ").alias("phrase")) for i, p in PHRASES.items()))
@@ -103,16 +143,25 @@ def matched_rules(phrases: Column) -> Column:
         lambda state: state["names"])
 
 
+def tagged_licences(text: Column) -> Column:
+    """Names of the licences in the SPDX tags of a text, without exceptions to them."""
+    names = F.flatten(F.transform(F.regexp_extract_all(text, F.lit(_SPDX), F.lit(1)),
+                                  lambda tag: F.regexp_extract_all(tag, F.lit(_SPDX_NAME), F.lit(0))))
+    return F.array_distinct(F.filter(names, lambda n: ~n.rlike(r"(?i)^(or|and|with[ \t].*|none|noassertion)$")))
+
+
 def scan_licences(docs: DataFrame) -> DataFrame:
-    """doc_id, licences (names in the order of the rules) and phrases of every row of ``docs``.
+    """doc_id, licences (names in the order of the rules, then those of SPDX tags) and phrases of every row of ``docs``.
 
     Texts without a licence, NULL and empty ones included, have empty arrays.
     Other columns are ignored and repeated rows are judged alike.
     """
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    return (docs.select(F.col("doc_id").cast("long").alias("doc_id"), licence_phrases(text).alias("phrases"))
-            .select("doc_id", F.when(F.size("phrases") > 0, matched_rules(F.col("phrases")))
-                    .otherwise(F.array().cast("array<string>")).alias("licences"), "phrases"))
+    return (docs.select(F.col("doc_id").cast("long").alias("doc_id"), licence_phrases(text).alias("phrases"),
+                        F.when(F.contains(F.lower(text), F.lit("spdx-")), tagged_licences(text))
+                        .otherwise(F.array().cast("array<string>")).alias("tagged"))
+            .select("doc_id", F.array_union(F.when(F.size("phrases") > 0, matched_rules(F.col("phrases")))
+                                            .otherwise(F.array().cast("array<string>")), "tagged").alias("licences"), "phrases"))
 
 
 def document_licences(spark: SparkSession, base: str) -> DataFrame:

@@ -183,3 +183,38 @@ def test_licences(spark, odd_docs):
     found = scan_licences(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
     assert [r.licences for r in sorted(found)] == [["MIT"], ["Apache-2.0", "MIT"], ["GPL-2.0-or-later"], []]
     assert all(r.licences == [] for r in scan_licences(odd_docs).collect())
+
+
+def test_official_notices(spark):
+    gnu = ("you can redistribute it and/or modify it under the terms of the GNU {} as published by the Free Software "
+           "Foundation, either version {} of the License, or (at your option) any later version.")
+    work = "This work is licensed under a Creative Commons {} License."
+    bsd = ("Redistribution and use in source and binary forms, with or without modification, are permitted provided that:\n\n"
+           "1. Redistributions of source code must retain the above copyright notice.\n"
+           "2. Redistributions in binary form must reproduce the above copyright notice.\n")
+    notices = [
+        ('Licensed under the Apache License, Version 2.0 (the "License");\nyou may not use this file except in compliance with '
+         "the License.\nYou may obtain a copy of the License at\n\n    http://www.apache.org/licenses/LICENSE-2.0", ["Apache-2.0"]),
+        ("This Source Code Form is subject to the terms of the Mozilla Public\n# License, v. 2.0. If a copy of the MPL was not "
+         "distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/.", ["MPL-2.0"]),
+        (gnu.format("General Public License", "2"), ["GPL-2.0-or-later"]),
+        (gnu.format("General Public License", "3"), ["GPL-3.0-or-later"]),
+        (gnu.format("Lesser General Public License", "2.1"), ["LGPL-2.1-or-later"]),
+        (gnu.format("Lesser General Public License", "3"), ["LGPL-3.0-or-later"]),
+        (gnu.format("Affero General Public License", "3"), ["AGPL-3.0-or-later"]),
+        ("made available under the terms of the Eclipse Public License v1.0 which accompanies this distribution", ["EPL-1.0"]),
+        ("made available under the terms of the Eclipse Public License 2.0 which is available at", ["EPL-2.0"]),
+        ("To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work.", ["CC0-1.0"]),
+        (work.format("Attribution 4.0 International"), ["CC-BY-4.0"]),
+        (work.format("Attribution-ShareAlike 3.0 Unported"), ["CC-BY-SA-3.0"]),
+        (work.format("Attribution-NonCommercial-NoDerivatives 4.0 International"), ["CC-BY-NC-ND-4.0"]),
+        ("Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, "
+         "provided that the above copyright notice appears.", ["ISC"]),
+        (bsd, ["BSD-2-Clause"]), (bsd + "3. Neither the name of the copyright holder may be used.", ["BSD-3-Clause"]),
+        ("This is free and unencumbered software released into the public domain.", ["Unlicense"]),
+        ("/* SPDX-License-Identifier: MIT */", ["MIT"]),
+        ("// SPDX-License-Identifier: (GPL-2.0-only WITH Linux-syscall-note) OR BSD-3-Clause\nint x;", ["GPL-2.0-only", "BSD-3-Clause"]),
+        ("It was plan v. The licence came later.", []),
+    ]
+    docs = spark.createDataFrame([(i, text) for i, (text, _) in enumerate(notices)], "doc_id long, text string")
+    assert [r.licences for r in sorted(scan_licences(docs).collect())] == [names for _, names in notices]
