@@ -23,7 +23,9 @@ from dockflow.llm.hashing import slices, words
 SAMPLE = 4_000
 SLOTS = 1 << 20
 HEADS = (4, 5, 6, 7, 8)
-TERMS, FACTORS = 256, 8
+FACTORS = 8
+#: Terms in fewer labelled documents are not learnt.
+MIN_DOCS = 3
 BALANCE = 4
 THRESHOLD = 0.7
 
@@ -36,13 +38,25 @@ class Machine(NamedTuple):
     weight: np.ndarray
     factors: np.ndarray
 
-    def score(self, x: np.ndarray) -> np.ndarray:
-        """Probability of label 1 for rows of term values."""
-        return 1 / (1 + np.exp(-np.clip(self.margin(x), -50, 50)))
+    def score(self, terms: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """Probability of label 1 for rows of terms; row i has ``terms[bounds[i]:bounds[i + 1]]``."""
+        return _chance(self.bias, self.weight, self.factors, terms, bounds)[0]
 
-    def margin(self, x: np.ndarray) -> np.ndarray:
-        pairs = (x @ self.factors) ** 2 - (x * x) @ (self.factors ** 2)
-        return self.bias + x @ self.weight + pairs.sum(axis=1) / 2
+
+def _chance(bias, weight, factors, terms, bounds) -> tuple[np.ndarray, np.ndarray]:
+    own = factors[terms]
+    sums = _row_sums(own, bounds)
+    pairs = (sums ** 2 - _row_sums(own ** 2, bounds)).sum(axis=1) / 2
+    margin = bias + _row_sums(weight[terms], bounds) + pairs
+    return 1 / (1 + np.exp(-np.clip(margin, -50, 50))), sums
+
+
+def _row_sums(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    out = np.zeros((len(bounds) - 1, *values.shape[1:]), np.float32)
+    filled = np.flatnonzero(np.diff(bounds))
+    if len(filled):
+        out[filled] = np.add.reduceat(values, bounds[filled], axis=0)
+    return out
 
 
 def learn(docs: DataFrame, labels: DataFrame) -> Machine:
@@ -63,12 +77,10 @@ def learn(docs: DataFrame, labels: DataFrame) -> Machine:
     def terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch):
-                slots, owner = _slots(part.column("text"))
-                pairs = np.unique(owner * SLOTS + slots)
-                cuts = np.searchsorted(pairs, np.arange(part.num_rows + 1) * SLOTS)
+                slots, bounds = _slots(part.column("text"))
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("toxic"), pa.ListArray.from_arrays(
-                        cuts.astype(np.int32), (pairs % SLOTS).astype(np.int32))], ["toxic", "slots"])
+                    [part.column("toxic"), pa.ListArray.from_arrays(bounds.astype(np.int32), slots.astype(np.int32))],
+                    ["toxic", "slots"])
 
     rows = (docs.select("doc_id", F.col("text").cast("string")).join(sample, F.col("doc_id") == F.col("labelled"))
             .select("text", "toxic")
@@ -90,47 +102,61 @@ def _fit(lists, toxic: np.ndarray) -> Machine:
     found = [np.bincount(slots[toxic[owner] == label], minlength=SLOTS) for label in (0, 1)]
     rates = [found[0] / (len(toxic) - positive), found[1] / positive]
     lift = np.abs(rates[1] - rates[0]) / np.sqrt(rates[0] + rates[1] + 10 / len(toxic))
-    best = np.sort(np.argpartition(-lift, TERMS)[:TERMS])
-    column[best] = np.arange(TERMS)
-    x = np.zeros((len(lists), TERMS), np.float32)
+    known = np.flatnonzero(found[0] + found[1] >= MIN_DOCS)
+    column[known] = np.arange(len(known))
     use = column[slots] >= 0
-    x[owner[use], column[slots[use]]] = 1
-    return _descend(x, toxic, column)
+    bounds = np.searchsorted(owner[use], np.arange(len(lists) + 1))
+    return _descend(column[slots[use]], bounds, toxic, column, lift[known].astype(np.float32))
 
 
-def _descend(x: np.ndarray, y: np.ndarray, column: np.ndarray, rounds: int = 300,
-             rate: float = 0.03, decay: float = 2e-5) -> Machine:
-    """Minimise the log loss by Adam steps over the whole sample.
+def _descend(terms: np.ndarray, bounds: np.ndarray, y: np.ndarray, column: np.ndarray, scale: np.ndarray,
+             steps: int = 400, batch: int = 200, rate: float = 0.03, decay: float = 2e-5) -> Machine:
+    """Minimise the log loss by Adam steps over parts of the sample.
 
-    Each toxic document counts BALANCE times, as toxic ones are few.
+    Each toxic document counts BALANCE times, as toxic ones are few.  A term moves
+    in proportion to ``scale``, how much it tells the classes apart by itself.
     """
     share = np.where(y > 0, BALANCE, 1).astype(np.float32)
-    share /= share.sum()
-    random = np.random.default_rng(0)
-    values = [np.zeros(1, np.float32), np.zeros(TERMS, np.float32),
-              random.normal(0, 0.01, (TERMS, FACTORS)).astype(np.float32)]
+    share /= share.mean()
+    random, count, step = np.random.default_rng(0), len(scale), 0
+    values = [np.zeros(1, np.float32), np.zeros(count, np.float32),
+              random.normal(0, 0.01, (count, FACTORS)).astype(np.float32)]
     mean, square = [np.zeros_like(v) for v in values], [np.zeros_like(v) for v in values]
-    for step in range(1, rounds + 1):
-        bias, weight, factors = values
-        error = (Machine(column, bias[0], weight, factors).score(x) - y) * share
-        sums = x @ factors
-        slopes = [error.sum(keepdims=True), error @ x + decay * weight,
-                  x.T @ (error[:, None] * sums) - (error @ (x * x))[:, None] * factors + decay * factors]
-        for i, slope in enumerate(slopes):
-            mean[i] += 0.1 * (slope - mean[i])
-            square[i] += 0.001 * (slope ** 2 - square[i])
-            values[i] = values[i] - rate * (mean[i] / (1 - 0.9 ** step)) / (
-                np.sqrt(square[i] / (1 - 0.999 ** step)) + 1e-8)
-    return Machine(column, float(values[0][0]), values[1], values[2])
+    parts = -(-len(y) // batch)
+    for _ in range(-(-steps // parts)):
+        for rows in np.array_split(random.permutation(len(y)), parts):
+            step += 1
+            bias, weight, factors = values[0], values[1] * scale, values[2] * scale[:, None]
+            size = np.diff(bounds)[rows]
+            cuts = np.concatenate(([0], np.cumsum(size)))
+            own = terms[np.arange(cuts[-1]) + np.repeat(bounds[rows] - cuts[:-1], size)]
+            chance, sums = _chance(bias, weight, factors, own, cuts)
+            error = (chance - y[rows]) * share[rows] / len(rows)
+            each = np.repeat(error, size)
+            total = np.bincount(own, each, count).astype(np.float32)
+            cross = np.stack([np.bincount(own, np.repeat(error * s, size), count) for s in sums.T], axis=1)
+            slopes = [error.sum(keepdims=True), total * scale + decay * values[1],
+                      (cross.astype(np.float32) - total[:, None] * factors) * scale[:, None] + decay * values[2]]
+            for i, slope in enumerate(slopes):
+                mean[i] += 0.1 * (slope - mean[i])
+                square[i] += 0.001 * (slope ** 2 - square[i])
+                values[i] = values[i] - rate * (mean[i] / (1 - 0.9 ** step)) / (
+                    np.sqrt(square[i] / (1 - 0.999 ** step)) + 1e-4)
+    return Machine(column, float(values[0][0]), values[1] * scale, values[2] * scale[:, None])
 
 
 def _slots(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Slots of all terms of a column of texts, and the row each belongs to."""
+    """Different slots of each text's terms, and each text's range in them.
+
+    A beginning that is the whole word has the word's slot.
+    """
     found = words(texts, HEADS)
-    owner = np.repeat(np.arange(len(texts)), np.diff(found.bounds))
-    kinds = [found.hashes, *found.heads]
-    return (np.concatenate([(h >> np.uint64(44)).astype(np.int64) for h in kinds]),
-            np.tile(owner, len(kinds)))
+    owner = np.repeat(np.arange(len(texts)), np.diff(found.bounds)) * SLOTS
+    length = found.ends - found.starts
+    kinds = [found.hashes, *(h[length > size] for h, size in zip(found.heads, HEADS))]
+    owners = [owner, *(owner[length > size] for size in HEADS)]
+    pairs = np.unique(np.concatenate([o + (h >> np.uint64(44)).astype(np.int64) for o, h in zip(owners, kinds)]))
+    return pairs % SLOTS, np.searchsorted(pairs, np.arange(len(texts) + 1) * SLOTS)
 
 
 def toxicity(docs: DataFrame, machine: Machine, threshold: float = THRESHOLD) -> DataFrame:
@@ -142,12 +168,11 @@ def toxicity(docs: DataFrame, machine: Machine, threshold: float = THRESHOLD) ->
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch):
-                slots, owner = _slots(part.column("text"))
+                slots, bounds = _slots(part.column("text"))
                 place = machine.column[slots]
                 use = place >= 0
-                x = np.zeros((part.num_rows, len(machine.weight)), np.float32)
-                x[owner[use], place[use]] = 1
-                scores = machine.score(x).astype(np.float64)
+                kept = np.concatenate(([0], np.cumsum(use)))
+                scores = machine.score(place[use], kept[bounds]).astype(np.float64)
                 yield pa.RecordBatch.from_arrays(
                     [part.column("doc_id"), pa.array(scores), pa.array((scores >= threshold).astype(np.int32))],
                     ["doc_id", "score", "predicted"])

@@ -173,6 +173,17 @@ def test_toxicity_on_held_out_rows(spark, prose, odd_docs, no_docs):
     assert toxicity(no_docs, learn(no_docs, docs.select("doc_id", "toxic").limit(0))).collect() == []
 
 
+def test_many_different_insults_are_learnt(spark, prose):
+    # Made-up insults, for the test only.
+    rng = np.random.default_rng(3)
+    insults = ["".join(rng.choice(list("bcdfghjkqrwxyz"), 7)) for _ in range(150)]
+    rows = [(i, prose(30, i) + " " + " ".join(rng.choice(insults, 3) if i % 2 else []), i % 2) for i in range(1200)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    machine = learn(docs, docs.select("doc_id", "toxic").where(~held_out("doc_id")))
+    found = {r.doc_id: r.predicted for r in toxicity(docs.where(held_out("doc_id")), machine).collect()}
+    assert sum(found[i] == i % 2 for i in found) / len(found) > 0.9
+
+
 def test_licences(spark, odd_docs):
     texts = ["Permission is hereby granted, free of charge, to any person obtaining a copy\n# of this software.\n"
              "The above copyright notice and this permission notice shall be included in all copies.\n"
