@@ -70,9 +70,13 @@ def raw_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[offsets[0]:offsets[-1]], offsets - offsets[0]
 
 
-def words(texts: pa.Array, heads: tuple[int, ...] = ()) -> Words:
-    """Hash every word of a text column (NULL counts as empty)."""
-    data, offsets = raw_bytes(pc.utf8_lower(pc.fill_null(texts, "")))
+def words(texts: pa.Array, heads: tuple[int, ...] = (), ascii_only: bool = False) -> Words:
+    """Hash every word of a text column (NULL counts as empty).
+
+    With ``ascii_only``, only A to Z are lower-cased and every character outside ASCII
+    is a letter."""
+    texts = pc.fill_null(texts, "")
+    data, offsets = raw_bytes((pc.ascii_lower if ascii_only else pc.utf8_lower)(texts))
     parts, begin = [], 0
     while begin < len(data):
         end = begin + BLOCK
@@ -83,7 +87,7 @@ def words(texts: pa.Array, heads: tuple[int, ...] = ()) -> Words:
                 break
         end = min(end, len(data))
         first, last = np.searchsorted(offsets, [begin, end])
-        parts.append(_block(data[begin:end], offsets[first:last] - begin, begin, heads))
+        parts.append(_block(data[begin:end], offsets[first:last] - begin, begin, heads, ascii_only))
         begin = end
     if not parts:
         none = np.empty(0, np.uint64)
@@ -134,9 +138,10 @@ def _beyond_ascii(data: np.ndarray, inside: np.ndarray, breaks: np.ndarray) -> N
 
 
 def _block(data: np.ndarray, text_starts: np.ndarray, begin: int,
-           heads: tuple[int, ...]) -> tuple[np.ndarray, ...]:
+           heads: tuple[int, ...], ascii_only: bool) -> tuple[np.ndarray, ...]:
     inside, breaks = IS_WORD[data], np.zeros(len(data), bool)
-    _beyond_ascii(data, inside, breaks)
+    if not ascii_only:
+        _beyond_ascii(data, inside, breaks)
     breaks[text_starts] = True
     before = np.empty_like(inside)
     before[0], before[1:] = False, inside[:-1]
