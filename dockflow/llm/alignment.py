@@ -32,8 +32,10 @@ from dockflow.llm.resampling import kth_largest
 from dockflow.llm.shared import Scratch, identity
 
 PIECE_FILE = "piece_bpe_32k.model"
-#: Words that a process remembers before it starts anew, and id pairs whose counts every task gets; the others are joined.
-MEMO_WORDS, COMMON_PAIRS = 400_000, 1_000_000
+#: Words that a process remembers before it drops the least used, and bytes of text aligned at a time.
+MEMO_WORDS, SLICE = 300_000, 1 << 21
+#: Id pairs whose counts every task gets; those of the others are joined.
+COMMON_PAIRS = 1_000_000
 #: A word ends before a space, unless that follows other white space.
 _UNITS = re.compile(r" *[^ ]+(?:(?<=\s) +[^ ]*)*| +")
 
@@ -99,7 +101,7 @@ class Aligner:
     """Two tokenizers, and what their alignment gave for the words seen so far."""
 
     def __init__(self, byte_path: str, piece_path: str):
-        self.bytes = BytePairs(byte_path, marks=False)
+        self.bytes = BytePairs(byte_path, marks=False, memo=100_000)
         self.pieces = sentencepiece.SentencePieceProcessor(model_file=piece_path)
         names = [self.pieces.id_to_piece(i) for i in range(self.pieces.get_piece_size())]
         if any("▁" in name.lstrip("▁") for name in names):
@@ -113,15 +115,22 @@ class Aligner:
         # Every id with what may follow it where groups are written out.
         self.written = [f"{i}{after}".encode() for ids, end in ((self.height, "|"), (self.width, ";"))
                         for i in range(ids) for after in (",", end)]
-        self.forget()
-
-    def forget(self) -> None:
         self.known: dict[str, int] = {}
         self.texts: list[bytes | None] = []
-        self.sizes = np.zeros((0, 4), np.int64)
+        self.used, self.sizes = np.zeros(0, np.int64), np.zeros((0, 4), np.int64)
         none = np.zeros(0, np.int64)
         self.links = Sparse(np.zeros(1, np.int64), none, none, self.height * self.width)
 
+    def forget(self) -> None:
+        """Keep the most used third of the words."""
+        keep = np.sort(np.argsort(-self.used, kind="stable")[:MEMO_WORDS // 3])
+        names = list(self.known)
+        self.known = {names[i]: n for n, i in enumerate(keep.tolist())}
+        self.texts = [self.texts[i] for i in keep.tolist()]
+        self.used, self.sizes = self.used[keep] // 2, self.sizes[keep]
+        one = np.ones(len(keep), np.int64)
+        self.links = product(Sparse(np.arange(len(keep) + 1), keep, one, len(names)), self.links)
+
     def learn(self, units: list[str]) -> None:
         """Align words that are not known yet, all in one product."""
         a = [self.bytes.encode_words(unit) for unit in units]
@@ -159,6 +168,7 @@ class Aligner:
             texts[i] = text
         self.texts += texts
         self.sizes = np.concatenate((self.sizes, sizes))
+        self.used = np.concatenate((self.used, np.zeros(len(units), np.int64)))
         self.links = Sparse(np.concatenate((self.links.starts, self.links.starts[-1] + links.starts[1:])),
                             np.concatenate((self.links.columns, links.columns)),
                             np.concatenate((self.links.values, links.values)), links.width)
@@ -187,6 +197,7 @@ class Aligner:
             self.learn(list(dict.fromkeys(unit for unit, i in zip(every, known) if i is None)))
             known = list(map(self.known.__getitem__, every))
         at = np.array(known, np.int64)
+        self.used += np.bincount(at, minlength=len(self.used))
         starts = np.cumsum([0, *map(len, split)])
         written = list(map(self.texts.__getitem__, known))
         whole, sums = np.zeros(len(texts), bool), []
@@ -256,7 +267,7 @@ def aligned(docs: DataFrame, byte_path: str, piece_path: str) -> DataFrame:
 def _align(batches: Iterator[pa.RecordBatch], byte_path: str, piece_path: str) -> Iterator[pa.RecordBatch]:
     tool = aligner(byte_path, piece_path)
     for batch in batches:
-        for part in slices(batch):
+        for part in slices(batch, limit=SLICE):
             sizes, sums, links = tool.align([text or "" for text in part.column("text").to_pylist()])
             lists = [pa.ListArray.from_arrays(links.starts.astype(np.int32), x) for x in (links.columns, links.values)]
             yield pa.RecordBatch.from_arrays(

@@ -74,16 +74,16 @@ class Memo(dict):
     """What ``make`` gives for a word, remembered.  When full, it keeps the words that
     were used since it was last full."""
 
-    def __init__(self, make: Callable[[str], Any]):
+    def __init__(self, make: Callable[[str], Any], size: int):
         super().__init__()
-        self.make, self.older = make, {}
+        self.make, self.size, self.older = make, size, {}
 
     def __missing__(self, word: str) -> Any:
         made = self.older.pop(word, None)
         if made is None:
             made = self.make(word)
         if len(word) <= 64:
-            if len(self) >= MEMO_WORDS:
+            if len(self) >= self.size:
                 self.older = dict(self)
                 self.clear()
             self[word] = made
@@ -97,7 +97,7 @@ class BytePairs:
     they are ordinary text.  Ids travel as little-endian unsigned 32-bit numbers.
     """
 
-    def __init__(self, path: str, marks: bool = True):
+    def __init__(self, path: str, marks: bool = True, memo: int = MEMO_WORDS):
         with open(path, encoding="utf-8") as f:
             spec = json.load(f)
         ids, added = spec["model"]["vocab"], spec["added_tokens"]
@@ -114,8 +114,8 @@ class BytePairs:
         self.marks = {t["content"]: t["id"].to_bytes(4, "little") for t in added} if marks else {}
         self.mark = re.compile("|".join(map(re.escape, self.marks)) or "(?!)")
         self.reach = max(_REACH, *map(len, self.marks), 0)
-        self.words = Memo(self._word)
-        self.parts = Memo(self.encode_words)
+        self.words = Memo(self._word, memo)
+        self.parts = Memo(self.encode_words, memo)
 
     def encode(self, pieces: Iterable[str]) -> Iterator[bytes]:
         """Ids of a text that arrives in pieces, as soon as they are final."""

@@ -144,6 +144,18 @@ def test_alignment_equals_plain_comparison(docs, folder, monkeypatch, common):
     assert Counter(map(tuple, rows.collect())) == Counter(wanted)
 
 
+def test_forgotten_words_are_aligned_anew(folder, texts, monkeypatch):
+    tools = [alignment.Aligner(os.path.join(folder, byte_pairs.VOCABULARY_FILE), os.path.join(folder, alignment.PIECE_FILE))
+             for _ in range(2)]
+    wanted = [tools[0].align(texts[i:i + 100]) for i in range(0, 1500, 100)]
+    monkeypatch.setattr(alignment, "MEMO_WORDS", 60)
+    for i, (sizes, sums, links) in enumerate(wanted):
+        found = tools[1].align(texts[100 * i:100 * i + 100])
+        assert (found[0] == sizes).all() and found[1] == sums
+        assert all((a == b).all() for a, b in zip(found[2][:3], links[:3]))
+    assert len(tools[1].known) < len(tools[0].known)
+
+
 def test_alignment_of_nothing(no_docs, folder):
     assert alignment.aligned(no_docs, os.path.join(folder, byte_pairs.VOCABULARY_FILE),
                              os.path.join(folder, alignment.PIECE_FILE)).collect() == []
