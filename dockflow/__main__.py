@@ -20,7 +20,8 @@ def _params(fn, args) -> dict:
     wanted = inspect.signature(fn).parameters
     out = {}
     for name, value in (("now", args.now), ("hours_back", args.hours_back), ("tz", args.tz),
-                        ("match", args.match), ("days_ago", args.days_ago)):
+                        ("match", args.match), ("days_ago", args.days_ago), ("closed", args.closed),
+                        ("coordinate_precision", args.coordinate_precision), ("precision", args.coordinate_precision)):
         if value is not None and name in wanted:
             out[name] = value
     return out
@@ -40,6 +41,10 @@ def main(argv=None) -> int:
         s.add_argument("--days-ago", type=int, default=None)
         s.add_argument("--tz", default=None)
         s.add_argument("--match", default=None, choices=["date", "day_of_month"])
+        s.add_argument("--closed", default=None, choices=["neither", "left"],
+                       help="left: count readings stamped exactly on the hour mark")
+        s.add_argument("--coordinate-precision", type=int, default=None,
+                       help="digits of coordinates, 8 of them decimal places (11 for longitudes of 100 degrees or more)")
         if cmd == "query":
             s.add_argument("--show", type=int, default=20)
             s.add_argument("--out", default=None, help="write the result as Parquet here")
@@ -78,7 +83,7 @@ def main(argv=None) -> int:
         return 0
     job = catalog.JOBS[args.name]
     if args.name == "import":
-        job(spark, args.source, args.base)
+        job(spark, args.source, args.base, **_params(job, args))
         return 0
     kwargs = _params(job, args)
     if "polls" in inspect.signature(job).parameters or "replies" in inspect.signature(job).parameters:

@@ -86,7 +86,7 @@ def number_at(v: Column, field: str) -> Column:
 def integer_at(v: Column, field: str, type_name: str = "bigint") -> Column:
     """An integer field (also when written as JSON text); NULL when missing,
     null, fractional, out of range for ``type_name`` or not a number."""
-    return text_at(v, field).try_cast(type_name)
+    return number_at(v, field).try_cast(type_name)
 
 
 def decimal_at(v: Column, field: str, precision: int = 20, scale: int = 12) -> Column:

@@ -9,13 +9,13 @@ from pyspark.sql import functions as F
 
 
 def _folding() -> tuple[str, str]:
-    """Lower-case Latin letters with marks, and the plain letters they stand for.
+    """Lower-case Latin and Greek letters with marks, and the plain letters they stand for.
 
     Built from the Unicode decomposition of each letter.  Combining marks come
     last and have no counterpart, so that TRANSLATE drops them.
     """
     plain = {"đ": "d", "ħ": "h", "ı": "i", "ł": "l", "ø": "o", "ŧ": "t"}  # strokes don't decompose
-    for code in (*range(0xDF, 0x250), *range(0x1E00, 0x1F00)):
+    for code in (*range(0xDF, 0x250), *range(0x370, 0x400), *range(0x1E00, 0x2000)):
         base = unicodedata.normalize("NFD", chr(code))[0]
         if base != chr(code) and base.islower():
             plain[chr(code)] = base

@@ -20,6 +20,8 @@ from dockflow.operators.sequence import with_neighbour
 from dockflow.plans.clock import resolve_now
 from dockflow.sources import feed, tables
 
+#: Digits of stored coordinates, 8 of them decimal places.  Cities at 100 degrees of longitude or more need 11.
+COORDINATE_PRECISION = 10
 STATION_COLUMNS = ("id", "name", "latitude", "longitude", "status_key", "postal_code",
                    "st_address_1", "st_address_2", "total_docks", "status", "altitude",
                    "location", "land_mark", "city", "is_test_station")
@@ -186,32 +188,33 @@ def append_with_ids(spark: SparkSession, base: str) -> DataFrame:
     return out.select("snapshot_id", "position", "id", "ingested_at")
 
 
-def judged_stations(snapshots: DataFrame):
+def judged_stations(snapshots: DataFrame, precision: int = COORDINATE_PRECISION):
     """The elements whose attributes can be stored, and the rejected ones.
 
-    Elements with coordinates of rounded magnitude 100 or more, or names
+    Elements with coordinates that don't fit ``precision`` digits with 8 places
+    (by default those of magnitude 100 or more), or names
     over 255 characters, are rejected.  Returns (accepted, rejected); accepted
     elements hold id, fetched_at, snapshot_id, position and the 14 attributes,
     once per copy of their poll.
     """
     e = feed.station_elements(snapshots)
     e = e.withColumn("id", feed.element_station_id()).where(F.col("id").isNotNull())
-    reason = F.when(feed.bad_coordinates(), F.lit("coordinates")).when(feed.long_name(), F.lit("length"))
+    reason = F.when(feed.bad_coordinates("e", precision), F.lit("coordinates")).when(feed.long_name(), F.lit("length"))
     e = e.withColumn("_reason", reason)
     rejected = e.where(F.col("_reason").isNotNull()).select(
         "snapshot_id", F.col("position").cast("int").alias("position"), "id",
         F.col("_reason").alias("reason"))
     rejected = _once(rejected)
     ok = e.where(F.col("_reason").isNull())
-    attrs = feed.element_attributes(coordinate_precision=10, coordinate_scale=8)
+    attrs = feed.element_attributes(coordinate_precision=precision, coordinate_scale=8)
     return ok.select("id", "fetched_at", "snapshot_id", "position", *attrs), rejected
 
 
-def station_updates(snapshots: DataFrame):
+def station_updates(snapshots: DataFrame, precision: int = COORDINATE_PRECISION):
     """Per station id the winning element's 14 attributes, and the rejected
     elements.  Updates carry first_seen and last_seen of the accepted elements."""
     # Copies of an element cannot change a maximum, so they need no collapsing.
-    ok, rejected = judged_stations(snapshots)
+    ok, rejected = judged_stations(snapshots, precision)
     best = ok.groupBy("id").agg(
         F.max(F.struct("fetched_at", "snapshot_id", "position",
                        *[F.col(c) for c in ATTRIBUTES])).alias("w"),
@@ -245,11 +248,17 @@ def merged_registry(registry: DataFrame, updates: DataFrame, now) -> DataFrame:
                         created_col="created_at", updated_col="updated_at", compare_columns=ATTRIBUTES)
 
 
-def upsert_stations(spark: SparkSession, base: str) -> DataFrame:
+def with_coordinate_precision(df: DataFrame, precision: int) -> DataFrame:
+    """``df`` with latitude and longitude of ``precision`` digits, 8 of them decimal places."""
+    return df.withColumns({c: F.col(c).cast(f"decimal({precision},8)") for c in ("latitude", "longitude")})
+
+
+def upsert_stations(spark: SparkSession, base: str, precision: int = COORDINATE_PRECISION) -> DataFrame:
     """Registry after merging all polls: new ids inserted, known ids
-    overwritten (NULLs included), nothing deleted."""
-    registry = tables.read_table(spark, base, tables.STATION_REGISTRY)
-    updates, _ = station_updates(_snapshots(spark, base))
+    overwritten (NULLs included), nothing deleted.  Stations whose coordinates
+    don't fit ``precision`` digits with 8 places are left out."""
+    registry = with_coordinate_precision(tables.read_table(spark, base, tables.STATION_REGISTRY), precision)
+    updates, _ = station_updates(_snapshots(spark, base), precision)
     merged = merge.upsert(registry.select(*STATION_COLUMNS), updates.select(*STATION_COLUMNS),
                           "id", ATTRIBUTES)
     return merged.select(*STATION_COLUMNS)

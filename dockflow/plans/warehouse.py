@@ -7,6 +7,8 @@ Layout under the warehouse folder (``<name>.parquet`` each):
   by the UTC ``day`` of their time column; merges rewrite touched days only.
 * ``feed_archive`` - landed polls, partitioned by ``archive_date``.
 * ``station_registry``, ``station_places`` - partitioned by ``bucket``.
+* ``reading_ids``, ``forecast_days`` - notes that spare later runs a scan:
+  the largest reading id, and the first day that can hold forecasts.
 * ``quarantine`` - rejected documents, elements and rows with a reason,
   partitioned by ``source``.
 
@@ -17,10 +19,13 @@ polls appends nothing.
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockflow.functions import time as T
+from dockflow.functions.text import status_class
 from dockflow.operators import merge, sinks
 from dockflow.plans import availability as AV
 from dockflow.plans import feed as FD
@@ -31,6 +36,7 @@ from dockflow.sources import tables
 
 ARCHIVE = "feed_archive"
 ID_MARKS = "reading_ids"
+FORECAST_DAYS = "forecast_days"
 QUARANTINE = "quarantine"
 FACT_TIME = {tables.DOCK_READINGS: "created_at", tables.AVAILABILITY: "time_interval",
              tables.WEATHER_HOURS: "timestamp"}
@@ -46,16 +52,24 @@ def _stored(spark, base, name, drop=("day", "bucket")):
     return df.drop(*[c for c in drop if c in df.columns])
 
 
-def import_tables(spark: SparkSession, source: str, warehouse: str, names=None) -> None:
-    """Copy tables from ``source`` into the partitioned warehouse layout."""
+def import_tables(spark: SparkSession, source: str, warehouse: str, names=None,
+                  coordinate_precision: int = FD.COORDINATE_PRECISION) -> None:
+    """Copy tables from ``source`` into the partitioned warehouse layout.
+
+    Coordinates are stored with 8 places and ``coordinate_precision`` digits; the
+    default holds less than 100 degrees, 11 digits hold every longitude."""
     for name in names or (*FACT_TIME, *DIMENSION_KEY, tables.FEED_SNAPSHOTS,
                           tables.GEOCODE_REPLIES, tables.WEATHER_REPLIES):
         df = tables.read_table(spark, source, name)
+        if name in (tables.STATION_REGISTRY, tables.AVAILABILITY):
+            df = FD.with_coordinate_precision(df, coordinate_precision)
         if name in FACT_TIME:
             if name == tables.DOCK_READINGS:
                 df = df.withColumn("snapshot_id", F.lit(None).cast("long")) \
                        .withColumn("position", F.lit(None).cast("int"))
             df = df.withColumn("day", sinks.day_of(F.col(FACT_TIME[name])))
+            if name == tables.AVAILABILITY:
+                _note_forecast_days(spark, warehouse, [r["day"] for r in df.select("day").distinct().collect()])
             sinks.replace_partitions(df, _path(warehouse, name), "day")
         elif name in DIMENSION_KEY:
             if name == tables.STATION_REGISTRY:
@@ -79,22 +93,27 @@ def _quarantine(spark, base, rows: DataFrame, source: str, keys) -> None:
 
 def run_ingest_station_feed(spark: SparkSession, base: str, polls: DataFrame, now=None) -> None:
     """Ingest landed polls: upsert the registry, append readings with new
-    ids, quarantine what cannot be stored, and archive each poll once."""
+    ids, quarantine what cannot be stored, and archive each poll once.
+
+    Each poll is decoded once, to a stored table of its elements that
+    everything else is derived from; only the archive handles its text.
+    Coordinates must fit the stored registry's type.
+    """
     checkpoint_dir(spark)
     now = T.to_epoch_micros(now) if now is not None else \
         polls.agg(F.max(F.unix_micros("fetched_at"))).first()[0]
     readings_path = _path(base, tables.DOCK_READINGS)
     stored = spark.read.parquet(readings_path)
-    polls = tables.once_per_key(polls, "snapshot_id")
+    elements = FD.feed.poll_elements(polls).checkpoint(eager=True)
     # A poll's readings are stored under the day of its fetch time, so only
     # those days are read to find polls that were ingested before.
-    days = _touched_days(polls, "fetched_at")
+    days = _touched_days(elements, "fetched_at")
     done = stored.where(F.col("day").isin(days)).select("snapshot_id") \
         .where(F.col("snapshot_id").isNotNull()).distinct()
-    fresh = polls.join(done, "snapshot_id", "left_anti")
+    fresh = elements.join(done, "snapshot_id", "left_anti")
 
-    updates, rejected_stations = FD.station_updates(polls)
     registry = _stored(spark, base, tables.STATION_REGISTRY)
+    updates, rejected_stations = FD.station_updates(elements, registry.schema["longitude"].dataType.precision)
     merged = FD.merged_registry(registry, updates, now)
     merged = merged.withColumn("bucket", sinks.bucket_of(F.col("id")))
     sinks.replace_partitions(merged, _path(base, tables.STATION_REGISTRY), "bucket")
@@ -109,8 +128,8 @@ def run_ingest_station_feed(spark: SparkSession, base: str, polls: DataFrame, no
     _record_max_id(spark, base, rows)
     sinks.append_new(spark, rows, readings_path, ["snapshot_id", "position"], "day", scoped=True)
 
-    invalid = FD.feed.decoded_polls(polls).where(~F.col("valid")).select(
-        "snapshot_id", F.lit(None).cast("int").alias("position"), F.lit("document").alias("reason"))
+    invalid = elements.where(~F.col("valid")).select(
+        "snapshot_id", F.lit(None).cast("int").alias("position"), F.lit("document").alias("reason")).distinct()
     _quarantine(spark, base, invalid.unionByName(rejected), "feed", ["snapshot_id", "position"])
     _quarantine(spark, base, rejected_stations.drop("id"), "stations", ["snapshot_id", "position"])
     sinks.append_new(spark, FD.archive_rows_with_names(polls), _path(base, ARCHIVE), ["snapshot_id"],
@@ -178,18 +197,21 @@ def run_availability(spark: SparkSession, base: str, hours: "AV.HourSet", now) -
     inside = stored.where(F.col("day").isin(days)).drop("day")
     merged = AV.merged_availability(inside, updates, hours, T.instant(now))
     merged = merged.withColumn("day", sinks.day_of(F.col("time_interval")))
+    # Before the write: if that fails, the next correction only reads more than it needs.
+    _note_forecast_days(spark, base, days)
     sinks.replace_partitions(merged, _path(base, tables.AVAILABILITY), "day")
 
 
-def run_build_availability(spark: SparkSession, base: str, now, hours_back: int = 1) -> None:
-    run_availability(spark, base, AV.HourSet.hours_back(now, hours_back), now)
+def run_build_availability(spark: SparkSession, base: str, now, hours_back: int = 1,
+                           closed: str = "neither") -> None:
+    """Build one clock hour; ``closed="left"`` adds the readings stamped exactly on its start."""
+    run_availability(spark, base, AV.HourSet.hours_back(now, hours_back, closed), now)
 
 
 def run_backfill_availability(spark: SparkSession, base: str, now, hours=None, first=None,
-                              last=None) -> None:
-    hs = AV.HourSet() if hours is None and first is None and last is None else \
-        AV.HourSet(starts=hours, first=first, last=last)
-    run_availability(spark, base, hs, now)
+                              last=None, closed: str = "neither") -> None:
+    """Rebuild a list or an inclusive range of clock hours, by default all."""
+    run_availability(spark, base, AV.HourSet(starts=hours, first=first, last=last, closed=closed), now)
 
 
 def run_ingest_weather(spark: SparkSession, base: str, replies: DataFrame, now) -> None:
@@ -216,18 +238,50 @@ def run_ingest_weather(spark: SparkSession, base: str, replies: DataFrame, now)
 
 def run_correct_weather(spark: SparkSession, base: str, now, match: str = "date") -> None:
     """Overwrite the weather columns of corrected availability rows in place
-    (never inserting), moving updated_at on those rows only."""
+    (never inserting), moving updated_at on those rows only.
+
+    Only days that can hold forecasts are read: each run notes the days on which
+    some are left, and jobs that write availability add theirs.
+    """
     checkpoint_dir(spark)
-    stored = _stored(spark, base, tables.AVAILABILITY)
-    weather = _stored(spark, base, tables.WEATHER_HOURS)
-    fixes = WE.weather_corrections(stored, weather, now, match).checkpoint(eager=True)
-    days = _touched_days(fixes, "time_interval")
-    if not days:
-        return
-    inside = tables.read_table(spark, base, tables.AVAILABILITY).where(F.col("day").isin(days)).drop("day")
-    fixed = WE.corrected_availability(inside, fixes, T.instant(now))
-    fixed = fixed.withColumn("day", sinks.day_of(F.col("time_interval")))
-    sinks.replace_partitions(fixed, _path(base, tables.AVAILABILITY), "day")
+    days = _forecast_days(spark, base)
+    availability, weather = (tables.read_table(spark, base, name) for name in (tables.AVAILABILITY, tables.WEATHER_HOURS))
+    if days is not None:
+        availability = availability.where(F.col("day").isin(days))
+        if match == "date":  # weather of other days can't match
+            weather = weather.where(F.col("day").isin(days))
+    fixes = WE.weather_corrections(availability.drop("day"), weather.drop("day"), now, match).checkpoint(eager=True)
+    touched = _touched_days(fixes, "time_interval")
+    if touched:
+        inside = availability.where(F.col("day").isin(touched)).drop("day")
+        fixed = WE.corrected_availability(inside, fixes, T.instant(now))
+        fixed = fixed.withColumn("day", sinks.day_of(F.col("time_interval")))
+        sinks.replace_partitions(fixed, _path(base, tables.AVAILABILITY), "day")
+        availability = tables.read_table(spark, base, tables.AVAILABILITY)
+        if days is not None:
+            availability = availability.where(F.col("day").isin(days))
+    left = availability.where(status_class(F.col("weather_status")) == "predicted").select("day").distinct()
+    _note_forecast_days(spark, base, [r["day"] for r in left.collect()], whole=True)
+
+
+def _forecast_days(spark: SparkSession, base: str):
+    """Days whose availability can hold forecasts; None if all can."""
+    notes = sinks.read_if_present(spark, _path(base, FORECAST_DAYS))
+    days = None
+    for note in [] if notes is None else notes.orderBy("noted").collect():
+        if note["whole"]:
+            days = set()
+        if days is not None:
+            days.update(note["days"])
+    return None if days is None else sorted(days)
+
+
+def _note_forecast_days(spark: SparkSession, base: str, days, whole: bool = False) -> None:
+    """Note days that can hold forecasts: the ``whole`` list, which replaces earlier notes, or more days."""
+    path = _path(base, FORECAST_DAYS)
+    if whole or sinks.read_if_present(spark, path) is not None:
+        note = spark.createDataFrame([(time.time_ns(), whole, list(days))], "noted long, whole boolean, days array<date>")
+        note.coalesce(1).write.mode("append").parquet(path)
 
 
 def write_replayed_registry(spark: SparkSession, base: str, out_path: str) -> None:

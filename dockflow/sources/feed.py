@@ -94,13 +94,27 @@ def _document(data):
     return J.document(data, "executionTime:string,stationBeanList:array<string>")
 
 
+def poll_elements(snapshots: DataFrame) -> DataFrame:
+    """All that the ingest takes from polls, to be stored and used instead of them:
+    the columns of :func:`station_elements` and ``valid``.  A poll that is not
+    valid has one row without an element."""
+    stations = F.transform(_document(F.col("data"))["stationBeanList"], lambda s: F.struct(
+        F.lit(True).alias("valid"), J.record(s, ELEMENT_FIELDS).alias("e")))
+    broken = F.array(F.struct(F.lit(False).alias("valid"), J.record(F.lit(None).cast("string"), ELEMENT_FIELDS).alias("e")))
+    e = snapshots.select("snapshot_id", "fetched_at", F.posexplode_outer(F.coalesce(stations, broken)).alias("position", "one"))
+    return e.where(F.col("position").isNotNull()).select("snapshot_id", "fetched_at", "position", "one.valid", "one.e")
+
+
 def station_elements(snapshots: DataFrame) -> DataFrame:
     """The elements of each valid poll: snapshot_id, fetched_at, position
     (0-based) and the element ``e`` (its fields as texts).
 
     Copies of a poll give copies of its elements; collapse them on
-    (snapshot_id, position) once the needed fields are chosen.
+    (snapshot_id, position) once the needed fields are chosen.  ``snapshots``
+    may also be the result of :func:`poll_elements`.
     """
+    if "e" in snapshots.columns:
+        return snapshots.where("valid").drop("valid")
     stations = F.transform(_document(F.col("data"))["stationBeanList"], lambda s: J.record(s, ELEMENT_FIELDS))
     # The outer form keeps Spark from testing the list, and so parsing it, beforehand.
     e = snapshots.select("snapshot_id", "fetched_at", F.posexplode_outer(stations).alias("position", "e"))
@@ -128,10 +142,11 @@ def element_attributes(e="e", coordinate_scale: int = 12, coordinate_precision:
     return out
 
 
-def bad_coordinates(e="e"):
-    v = F.col(e)
-    return (J.rounded_magnitude_at_least(v, "latitude", 8, 100)
-            | J.rounded_magnitude_at_least(v, "longitude", 8, 100))
+def bad_coordinates(e="e", precision: int = 10):
+    """Whether a coordinate doesn't fit ``precision`` digits, 8 of them decimal places."""
+    v, limit = F.col(e), 10 ** (precision - 8)
+    return (J.rounded_magnitude_at_least(v, "latitude", 8, limit)
+            | J.rounded_magnitude_at_least(v, "longitude", 8, limit))
 
 
 def bad_counts(e="e"):

@@ -203,3 +203,92 @@ def test_station_history_is_a_new_table(spark, small, tmp_path):
     WH.write_station_history(spark, small, out)
     assert spark.read.parquet(out).drop("bucket").exceptAll(feed.station_history(spark, small)).count() == 0
     assert spark.read.parquet(out).count() == feed.station_history(spark, small).count()
+
+
+def test_each_poll_is_decoded_once_per_run(spark, small):
+    wh = _fresh(spark, small)
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(text):
+        read.add(1)
+        return text
+
+    stored = spark.read.parquet(f"{small}/feed_snapshots.parquet")
+    polls = stored.withColumn("data", F.udf(counted, "string").asNondeterministic()("data"))
+    WH.run_ingest_station_feed(spark, wh, polls)
+    assert read.value == 2 * stored.count()  # once to decode it, once to archive it
+    archived = spark.read.parquet(os.path.join(wh, "feed_archive.parquet"))
+    assert archived.count() == stored.select("snapshot_id").distinct().count()
+    quarantine = spark.read.parquet(os.path.join(wh, "quarantine.parquet"))
+    from dockflow.plans import feed
+    assert quarantine.where("source = 'feed' and reason = 'document'").count() == feed.read_station_feed(spark, small).where("not valid").count()
+
+
+def test_corrections_read_only_days_with_forecasts(spark, small, hours):
+    now = dt.datetime(2030, 1, 1, tzinfo=dt.timezone.utc)
+    first = _fresh(spark, small)
+    assert WH._forecast_days(spark, first) is None
+    WH.run_correct_weather(spark, first, now)
+
+    def open_days(wh):
+        a = spark.read.parquet(os.path.join(wh, "availability_15m.parquet"))
+        return sorted(r.day for r in a.where("lower(rtrim(weather_status)) = 'predicted'").select("day").distinct().collect())
+
+    noted = WH._forecast_days(spark, first)
+    assert noted == open_days(first)
+    WH.run_backfill_availability(spark, first, now, hours=[hours[0] * 1_000_000])
+    day = dt.datetime.fromtimestamp(hours[0], dt.timezone.utc).date()
+    assert WH._forecast_days(spark, first) == sorted({*noted, day})
+    # Forecasts that turn out different later are found as by a job that reads everything.
+    weather = os.path.join(first, "weather_hours.parquet")
+    changed = spark.read.parquet(weather).withColumn("status", F.lit("observed")).withColumn(
+        "temperature", (F.col("temperature") / 2).cast("decimal(5,2)")).checkpoint()
+    from dockflow.operators import sinks
+    sinks.replace_partitions(changed, weather, "day")
+    whole = tempfile.mkdtemp(prefix="dockflow-wh-")
+    WH.import_tables(spark, first, whole, [tables.AVAILABILITY, tables.WEATHER_HOURS])
+    for wh in (first, whole):
+        WH.run_correct_weather(spark, wh, now)
+    assert _rows(spark, first, tables.AVAILABILITY) == _rows(spark, whole, tables.AVAILABILITY)
+    assert WH._forecast_days(spark, first) == open_days(first)
+
+
+def test_jobs_can_count_readings_on_the_hour_mark(spark, small):
+    now = dt.datetime(2030, 1, 1, 13, 30, tzinfo=dt.timezone.utc)
+    mark = dt.datetime(2030, 1, 1, 12, tzinfo=dt.timezone.utc)
+    built = {}
+    for closed in ("neither", "left"):
+        wh = _fresh(spark, small)
+        station = spark.read.parquet(f"{small}/station_registry.parquet").where("name is not null").first().id
+        schema = spark.read.parquet(os.path.join(wh, "dock_readings.parquet")).drop("day").schema
+        row = {"id": 10**9, "station_id": station, "available_bikes": 3, "available_docks": 4,
+               "station_status": "In Service", "created_at": mark}
+        reading = spark.createDataFrame([tuple(row.get(c) for c in schema.names)], schema).withColumn("day", F.lit(mark.date()))
+        reading.write.mode("append").partitionBy("day").parquet(os.path.join(wh, "dock_readings.parquet"))
+        WH.run_build_availability(spark, wh, now, closed=closed)
+        built[closed] = spark.read.parquet(os.path.join(wh, "availability_15m.parquet")).where(F.col("time_interval") == mark).count()
+    assert built == {"neither": 0, "left": 1}
+
+
+def test_wider_coordinates_keep_western_stations(spark, small):
+    import json as _json
+    # A made-up poll of one station at 122 degrees west.
+    doc = {"stationBeanList": [{"id": 900003, "stationName": "West", "latitude": 37.7, "longitude": -122.4,
+                                "availableBikes": 1, "availableDocks": 2}]}
+    at = dt.datetime(2030, 1, 1, 12, 20, tzinfo=dt.timezone.utc)
+    polls = spark.createDataFrame([(901, at, "f901", _json.dumps(doc))],
+                                  "snapshot_id long, fetched_at timestamp, file_name string, data string")
+    kept = {}
+    for precision in (10, 11):
+        wh = tempfile.mkdtemp(prefix="dockflow-wh-")
+        WH.import_tables(spark, small, wh, coordinate_precision=precision)
+        WH.run_ingest_station_feed(spark, wh, polls)
+        WH.run_build_availability(spark, wh, at + dt.timedelta(hours=1))
+        kept[precision] = [str(r.longitude) for name in ("station_registry", "availability_15m")
+                           for r in spark.read.parquet(os.path.join(wh, f"{name}.parquet")).where("longitude < -120").collect()
+                           if r.asDict().get("id", r.asDict().get("station_id")) == 900003]
+    assert kept == {10: [], 11: ["-122.40000000"] * 2}
+    from dockflow.plans import feed
+    wide = feed.upsert_stations(spark, small, precision=11)
+    assert wide.schema["longitude"].dataType.precision == 11
+    assert wide.count() >= feed.upsert_stations(spark, small).count()
