@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from dockflow.plans import availability, demand, feed, locations, readings, warehouse, weather
+from dockflow.plans import (availability, demand, feed, locations, network, patterns, readings, warehouse,
+                            weather)
 from dockflow.streaming import feed as stream_feed
 from dockflow.streaming import rollup as stream_rollup
 from dockflow.streaming import upsert as stream_upsert
@@ -21,6 +22,8 @@ QUERIES = {
                              "rollup_coverage_report", "station_daily_extremes", "empty_full_time",
                              "interval_gaps", "availability_drift"]),
     **_public(demand, ["hourly_demand", "station_status_changes", "rebalancing_candidates", "forecast_bikes"]),
+    **_public(network, ["nearest_stations", "neighborhood_flows"]),
+    **_public(patterns, ["availability_quantiles", "empty_spell_survival"]),
     **_public(feed, ["read_station_feed", "json_documents", "explode_station_list", "project_stations",
                      "project_docks", "enforce_schema", "ingest_station_feed", "archive_raw",
                      "latest_snapshot_id", "append_with_ids", "upsert_stations", "audit_timestamps",
@@ -34,7 +37,7 @@ QUERIES = {
                         "weather_status", "distinct_zips", "sample_station_per_zip", "join_zip_coordinates",
                         "weather_request_keys", "filter_stale_forecasts", "join_weather_revisions",
                         "filter_changed_weather", "correct_weather", "update_from_join",
-                        "weather_forecast_error"]),
+                        "weather_forecast_error", "weather_to_refetch"]),
     "stream_station_feed": stream_feed.stream_station_feed,
     "stream_rollup_15min": stream_rollup.stream_rollup_15min,
     "stream_upsert_late": stream_upsert.stream_upsert_late,

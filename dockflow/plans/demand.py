@@ -13,7 +13,7 @@ from dockflow.operators.sequence import with_neighbour
 from dockflow.sources import tables
 
 
-def _one_per_instant(readings: DataFrame, value: str) -> DataFrame:
+def one_per_instant(readings: DataFrame, value: str) -> DataFrame:
     """``value`` of each station's lowest reading id per instant; copies collapse too."""
     first = readings.groupBy("station_id", "created_at").agg(F.min(F.struct("id", value)).alias("r"))
     return first.select("station_id", "created_at", f"r.{value}")
@@ -26,7 +26,7 @@ def station_status_changes(spark: SparkSession, base: str) -> DataFrame:
     r = tables.read_table(spark, base, tables.DOCK_READINGS)
     state = status_class(F.col("station_status"))
     r = r.where(state.isin("in service", "not in service")).withColumn("in_service", state == "in service")
-    r = with_neighbour(_one_per_instant(r, "in_service"), "station_id", "created_at", ["in_service"], "before")
+    r = with_neighbour(one_per_instant(r, "in_service"), "station_id", "created_at", ["in_service"], "before")
     switches = r.where(F.col("in_service") != F.col("before.in_service"))
     switches = switches.select("station_id", F.col("created_at").alias("changed_at"), "in_service")
     switches = with_neighbour(switches, "station_id", "changed_at", ["changed_at"], "next", after=True)
@@ -34,21 +34,26 @@ def station_status_changes(spark: SparkSession, base: str) -> DataFrame:
     return switches.select("station_id", "changed_at", "in_service", lasted.alias("lasted_seconds"))
 
 
-def hourly_demand(spark: SparkSession, base: str) -> DataFrame:
-    """Bikes taken from and returned to each station per UTC hour, with the
-    hour's weather.
+def station_changes(readings: DataFrame) -> DataFrame:
+    """Bikes taken from and returned to each station per UTC hour: station_id, hour,
+    bikes_taken, bikes_returned.
 
     Both are read off the changes between successive readings, so a bike taken
     and one returned between two polls cancel out.  A change counts in the hour
     of the later reading.
     """
-    r = tables.read_table(spark, base, tables.DOCK_READINGS).where(F.col("available_bikes") >= 0)
-    r = _one_per_instant(r, "available_bikes")
+    r = one_per_instant(readings.where(F.col("available_bikes") >= 0), "available_bikes")
     r = with_neighbour(r, "station_id", "created_at", ["available_bikes"], "before").where("before IS NOT NULL")
     change = (F.col("available_bikes") - F.col("before.available_bikes")).cast("long")
-    per_hour = r.groupBy("station_id", T.hour_start(F.col("created_at")).alias("hour")).agg(
+    return r.groupBy("station_id", T.hour_start(F.col("created_at")).alias("hour")).agg(
         F.sum(F.greatest(-change, F.lit(0))).alias("bikes_taken"),
         F.sum(F.greatest(change, F.lit(0))).alias("bikes_returned"))
+
+
+def hourly_demand(spark: SparkSession, base: str) -> DataFrame:
+    """Bikes taken from and returned to each station per UTC hour, with the
+    hour's weather (see :func:`station_changes`)."""
+    per_hour = station_changes(tables.read_table(spark, base, tables.DOCK_READINGS))
     placed = dimensions.with_place(per_hour, tables.read_table(spark, base, tables.STATION_PLACES))
     weather = {"summary": "weather_summary", "precip_intensity": "precip_intensity", "temperature": "temperature"}
     out = dimensions.with_hour_weather(placed, tables.read_table(spark, base, tables.WEATHER_HOURS), "hour", weather)

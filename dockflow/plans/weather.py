@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from dockflow.functions import time as T
 from dockflow.functions.text import coordinate_key, status_class
 from dockflow.operators import merge
-from dockflow.operators.dimensions import WEATHER_MEASURES
+from dockflow.operators.dimensions import WEATHER_MEASURES, first_place
 from dockflow.plans.clock import resolve_now
 from dockflow.sources import tables
 from dockflow.sources import weather as W
@@ -198,6 +198,25 @@ def weather_request_keys(spark: SparkSession, base: str, now=None, days_ago: int
                     coordinate_key(F.col("latitude"), F.col("longitude"), epoch).alias("request_key"))
 
 
+def weather_to_refetch(spark: SparkSession, base: str, now=None, tz: str = T.CITY_ZONE) -> DataFrame:
+    """Zips and local days whose weather must be requested again, with the hours that are
+    missing and those that are still forecasts.
+
+    A zip needs the hours in which one of its stations has a reading and that began more
+    than an hour before ``now`` (default: the latest reading), as later ones can't be observed yet.
+    """
+    now = resolve_now(spark, base, now, tables.DOCK_READINGS, "created_at")
+    zips = first_place(tables.read_table(spark, base, tables.STATION_PLACES)).select("station_id", "zip").where("zip is not null")
+    # One row per station and hour before the join, however often a station reports.
+    hours = tables.read_table(spark, base, tables.DOCK_READINGS).select("station_id", T.hour_start(F.col("created_at")).alias("timestamp"))
+    hours = hours.where(T.weather_label(F.col("timestamp"), T.instant(now)) == "observed").distinct()
+    stored = tables.read_table(spark, base, tables.WEATHER_HOURS).select("zip", "timestamp", "status", F.lit(True).alias("stored"))
+    needed = hours.join(zips, "station_id").select("zip", "timestamp").distinct().join(stored, ["zip", "timestamp"], "left")
+    missing, forecast = F.col("stored").isNull(), status_class(F.col("status")) == "predicted"
+    return (needed.where(missing | forecast).groupBy("zip", T.local_parts(F.col("timestamp"), tz)["local_date"].alias("day"))
+            .agg(F.count(F.when(missing, 1)).alias("missing_count"), F.count(F.when(forecast, 1)).alias("forecast_count")))
+
+
 # ---- forecast corrections on the availability table ----
 
 def _availability_now(spark, base, now):

@@ -14,7 +14,7 @@ from dockflow.streaming import rollup
 
 
 def test_accents_fold_to_their_letters(spark):
-    cases = {"Où": "ou", "ź": "z", "ẾÀ": "ea", "été ": "ete", "Łódź": "lodz", "Straße": "straße"}
+    cases = {"Où": "ou", "ź": "z", "ẾÀ": "ea", "été ": "ete", "Łódź": "lodz", "Straße": "straße", "άλφα Ἀρχή": "αλφα αρχη"}
     df = spark.createDataFrame(list(cases.items()), "a string, b string")
     assert df.where(collation_key(F.col("a")) != F.col("b")).collect() == []
 
