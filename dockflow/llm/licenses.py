@@ -1,9 +1,9 @@
 """Recognise licence notices by their sentences.
 
-Each sentence of a text is normalised and mapped to the known licence phrases
-it holds.  The resulting sequence of identifiers is matched against rules in
-order: the first rule whose identifiers stand next to each other names a licence and
-uses them up, so that a general rule sees only what special ones left.
+Each sentence of a text is normalised, and the known licence wording in it is replaced
+by identifiers.  The resulting sequence of identifiers, in the order of the text, is
+matched against rules in order: the first rule whose identifiers stand next to each other names a
+licence and uses them up, so that a general rule sees only what special ones left.
 """
 
 from __future__ import annotations
@@ -11,122 +11,146 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-#: Phrases of well-known licence notices, in lower case without punctuation.
-PHRASES = {
-    "apache2-licensed": "licensed under the apache license version 2 0",
-    "apache2-comply": "you may not use this file except in compliance with the license",
-    "apache2-copy": "you may obtain a copy of the license at",
-    "mit-named": "under the mit license",
+#: Other ways to write versions and names, in lower case without punctuation, and the usual one.
+SPELLINGS = [
+    ("licence", "license"),
+    (r"\b([al]?gpl) ?v? ?(?=\d)", "$1 version "),
+    (r"\bv ?(?=\d)", "version "),
+    (r"\blicense (?=\d)", "license version "),
+    (r"\bnot (?:\w+ ){0,2}under\b", "refused"),
+]
+
+#: Wording of licence texts and notices, as patterns over normalised sentences.  Earlier ones are taken first.
+WORDING = {
+    "apache2-title": "apache license version 2 0 january 2004",
+    "gpl2-title": "gnu general public license version 2 june 1991",
+    "gpl3-title": "gnu general public license version 3 29 june 2007",
+    "lgpl2.1-title": "gnu lesser general public license version 2 1 february 1999",
+    "lgpl3-title": "gnu lesser general public license version 3 29 june 2007",
+    "agpl3-title": "gnu affero general public license version 3 19 november 2007",
+    "mpl2-title": "mozilla public license version 2 0 1 definitions",
     "mit-grant": "permission is hereby granted free of charge to any person obtaining a copy of this software",
+    "mit-persons": "to permit persons to whom the software is furnished to do so",
+    "mit-conditions": "subject to the following conditions",
     "mit-notice": "the above copyright notice and this permission notice shall be included in all copies",
-    "as-is": "the software is provided as is without warranty of any kind",
-    "isc-grant": "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted",
+    "isc-grant": "permission to use copy modify and (?:or )?distribute this software for any purpose with or without fee is hereby granted",
+    "isc-notice": "provided that the above copyright notice",
     "bsd-grant": "redistribution and use in source and binary forms with or without modification are permitted",
     "bsd-source": "redistributions of source code must retain the above copyright notice",
     "bsd-binary": "redistributions in binary form must reproduce the above copyright notice",
     "bsd-names": "neither the name of",
-    "gpl-terms": "under the terms of the gnu general public license",
-    "gpl-named": "licensed under the gnu general public license",
-    "lgpl-terms": "under the terms of the gnu lesser general public license",
-    "agpl-terms": "under the terms of the gnu affero general public license",
-    "agpl-named": "licensed under the gnu affero general public license",
-    "version-2": "version 2",
-    "version-2.1": "version 2 1",
-    "version-3": "version 3",
-    "later": "any later version",
-    "mpl2-terms": "subject to the terms of the mozilla public license v 2 0",
-    "mpl2-named": "mozilla public license version 2 0",
-    "epl1": "eclipse public license v1 0",
-    "epl1-spaced": "eclipse public license v 1 0",
-    "epl1-version": "eclipse public license version 1 0",
-    "epl2": "eclipse public license v2 0",
-    "epl2-spaced": "eclipse public license v 2 0",
-    "epl2-version": "eclipse public license version 2 0",
-    "epl2-plain": "eclipse public license 2 0",
     "cc0-waiver": "waived all copyright and related or neighboring rights to",
-    "cc0-named": "cc0 1 0",
-    "cc-by": "licensed under cc by 4 0",
-    "cc-by-sa": "licensed under cc by sa 4 0",
-    "cc-by-nc": "licensed under cc by nc 4 0",
-    "cc-by-long": "creative commons attribution 4 0 international license",
-    "cc-by-sa-long": "creative commons attribution sharealike 4 0 international license",
-    "cc-by-nc-long": "creative commons attribution noncommercial 4 0 international license",
     "public-domain": "this is free and unencumbered software released into the public domain",
 }
 
-#: Creative Commons licences: their elements in short and in full.
-_CC = {"by": "attribution", "by-sa": "attribution sharealike", "by-nc": "attribution noncommercial",
-       "by-nd": "attribution noderivatives", "by-nc-sa": "attribution noncommercial sharealike",
-       "by-nc-nd": "attribution noncommercial noderivatives"}
-_CC_NAMES = {}
-for _short, _full in _CC.items():
-    for _version in ("1.0", "2.0", "2.5", "3.0", "4.0"):
-        _id, _number = f"cc-{_short}-{_version}", _version.replace(".", " ")
-        if f"cc-{_short}" not in PHRASES or _version != "4.0":
-            PHRASES[_id] = f"licensed under cc {_short.replace('-', ' ')} {_number}"
-            PHRASES[f"{_id}-long"] = f"creative commons {_full} {_number}"
-            _CC_NAMES[_id] = _CC_NAMES[f"{_id}-long"] = _id.upper()
+#: Names of licences.  They count only after "under" or "subject to" in the same sentence.
+NAMES = {
+    "apache2": "apache (?:software )?(?:license )?(?:version )?2(?: 0)?",
+    "mit0": "mit 0|mit no attribution",
+    "mit": "mit license|mit",
+    "isc": "isc license",
+    "0bsd": "(?:zero clause bsd|bsd zero clause|0bsd)",
+    "bsd3": "(?:bsd 3 clause|3 clause bsd|new bsd|modified bsd)",
+    "bsd2": "(?:bsd 2 clause|2 clause bsd|simplified bsd)",
+    "mpl2": "(?:mozilla public license|mpl) (?:version )?2 0",
+    "epl1": "(?:eclipse public license|epl) (?:version )?1 0",
+    "epl2": "(?:eclipse public license|epl) (?:version )?2 0",
+    "agpl": "(?:gnu )?affero general public license|agpl",
+    "lgpl": "(?:gnu )?(?:lesser|library) general public license|lgpl",
+    "gpl": "(?:gnu )?general public license|gpl",
+    "version-2.1": "version 2 1",
+    "version-2": "version 2(?: 0)?",
+    "version-3": "version 3(?: 0)?",
+    "later": "any later version|or later",
+    "cc0": "cc0(?: 1 0)?",
+}
 
 #: Identifier sequences and the licence they stand for; the first match counts.
 RULES = [
-    ("apache2-licensed version-2 apache2-comply apache2-copy", "Apache-2.0"),
-    ("apache2-licensed version-2", "Apache-2.0"),
-    ("apache2-licensed", "Apache-2.0"),
-    ("mit-grant mit-notice as-is", "MIT"),
+    ("mit-grant mit-persons mit-conditions", "MIT"),
+    ("mit-grant mit-notice", "MIT"),
+    ("mit-grant mit-persons", "MIT-0"),
     ("mit-grant", "MIT"),
-    ("mit-named", "MIT"),
-    ("isc-grant", "ISC"),
+    ("isc-grant isc-notice", "ISC"),
+    ("isc-grant", "0BSD"),
     ("bsd-grant bsd-source bsd-binary bsd-names", "BSD-3-Clause"),
     ("bsd-grant bsd-source bsd-binary", "BSD-2-Clause"),
-    ("lgpl-terms version-2 version-2.1 later", "LGPL-2.1-or-later"),
-    ("lgpl-terms version-3 later", "LGPL-3.0-or-later"),
-    ("lgpl-terms version-2 version-2.1", "LGPL-2.1-only"),
-    ("lgpl-terms version-3", "LGPL-3.0-only"),
-    ("agpl-terms version-3 later", "AGPL-3.0-or-later"),
-    ("agpl-terms version-3", "AGPL-3.0-only"),
-    ("agpl-named version-3", "AGPL-3.0-only"),
-    ("gpl-terms version-2 later", "GPL-2.0-or-later"),
-    ("gpl-terms version-3 later", "GPL-3.0-or-later"),
-    ("gpl-terms version-2", "GPL-2.0-only"),
-    ("gpl-terms version-3", "GPL-3.0-only"),
-    ("gpl-named version-2", "GPL-2.0-only"),
-    ("gpl-named version-3", "GPL-3.0-only"),
-    ("mpl2-terms", "MPL-2.0"),
-    ("mpl2-named", "MPL-2.0"),
-    *((phrase, "EPL-1.0") for phrase in ("epl1", "epl1-spaced", "epl1-version")),
-    *((phrase, "EPL-2.0") for phrase in ("epl2", "epl2-spaced", "epl2-version", "epl2-plain")),
+    ("apache2-title", "Apache-2.0"),
+    ("gpl2-title", "GPL-2.0"),
+    ("gpl3-title", "GPL-3.0"),
+    ("lgpl2.1-title", "LGPL-2.1"),
+    ("lgpl3-title", "LGPL-3.0"),
+    ("agpl3-title", "AGPL-3.0"),
+    ("mpl2-title", "MPL-2.0"),
+    ("apache2", "Apache-2.0"),
+    ("mit0", "MIT-0"),
+    ("mit", "MIT"),
+    ("isc", "ISC"),
+    ("0bsd", "0BSD"),
+    ("bsd3", "BSD-3-Clause"),
+    ("bsd2", "BSD-2-Clause"),
+    *((f"{name} version-{version}{later}", f"{name.upper()}-{version if '.' in version else version + '.0'}-{which}")
+      for later, which in ((" later", "or-later"), ("", "only"))
+      for name, version in (("lgpl", "2.1"), ("lgpl", "3"), ("lgpl", "2"), ("agpl", "3"), ("gpl", "2"), ("gpl", "3"))),
+    ("mpl2", "MPL-2.0"),
+    ("epl1", "EPL-1.0"),
+    ("epl2", "EPL-2.0"),
     ("cc0-waiver", "CC0-1.0"),
-    ("cc0-named", "CC0-1.0"),
-    ("cc-by", "CC-BY-4.0"),
-    ("cc-by-sa", "CC-BY-SA-4.0"),
-    ("cc-by-nc", "CC-BY-NC-4.0"),
-    ("cc-by-long", "CC-BY-4.0"),
-    ("cc-by-sa-long", "CC-BY-SA-4.0"),
-    ("cc-by-nc-long", "CC-BY-NC-4.0"),
-    *_CC_NAMES.items(),
+    ("cc0", "CC0-1.0"),
     ("public-domain", "Unlicense"),
 ]
 
-#: Every phrase that can name a licence has one of these words.
-_HINT = "(?i)licen[sc]e|permission|redistribution|unencumbered|waived|cc0"
+#: Creative Commons licences: their elements in short and in full.
+_CC = {"by-nc-sa": "attribution noncommercial sharealike", "by-nc-nd": "attribution noncommercial noderivatives",
+       "by-sa": "attribution sharealike", "by-nc": "attribution noncommercial", "by-nd": "attribution noderivatives",
+       "by": "attribution"}
+for _short, _full in _CC.items():
+    for _version in ("1.0", "2.0", "2.5", "3.0", "4.0"):
+        _id = f"cc-{_short}-{_version}"
+        NAMES[_id] = f"(?:cc {_short.replace('-', ' ')}|creative commons {_full}) {_version.replace('.', ' ')}"
+        RULES.append((_id, _id.upper()))
+
+#: Every wording that can name a licence has one of these words.
+_HINT = r"licen[sc]e|permission|redistribution|unencumbered|waived|\b(?:cc0|[al]?gpl)|neither the name of|copyright notice|\bcc by\b|\bunder\b.*\b(?:mit|bsd|0bsd|apache|mpl|epl)\b"
+#: The same for texts with punctuation and line breaks.
+_TEXT_HINT = r"licen[sc]e|permission|redistribution|unencumbered|waived|cc0|gpl|\bcc[ -]by\b|under"
 #: An expression after an SPDX tag, and the licences and exceptions in it.
 _SPDX = r"(?i)SPDX-License-Identifier:[ \t]*(\(*[\w.+-]+\)*(?:[ \t]+(?:OR|AND|WITH)[ \t]+\(*[\w.+-]+\)*)*)"
 _SPDX_NAME = r"(?i)(?:WITH[ \t]+)?[a-z0-9][\w.+-]*[\w+]"
 
 
 def licence_phrases(text: Column) -> Column:
-    """Identifiers of the licence phrases in a text, in order.
+    """Identifiers of the licence wording in a text, in its order.
 
     Sentences end at a full stop, question or exclamation mark before white
     space (but not between "v." and a number), or at a blank line; other line breaks and comment signs are spacing.
     """
     sentences = F.split(text, r"(?<!\b[vV])[.!?]+(?=\s|$)|(?<=\b[vV])\.(?=\s|$)(?![^\p{L}\p{N}]*\p{N})|\n\s*\n")
-    plain = F.transform(sentences, lambda s: F.concat(F.lit(" "), F.regexp_replace(
-        F.regexp_replace(F.lower(s), "licence", "license"), r"[^\p{L}\p{N}]+", " "), F.lit(" ")))
-    known = F.array(*(F.struct(F.lit(i).alias("id"), F.lit(f" {p} ").alias("phrase")) for i, p in PHRASES.items()))
-    found = F.flatten(F.transform(F.filter(plain, lambda s: F.length(s) > 5), lambda s: F.transform(
-        F.filter(known, lambda k: F.contains(s, k["phrase"])), lambda k: k["id"])))
-    return F.when(text.rlike(_HINT), found).otherwise(F.array().cast("array<string>"))
+    plain = F.transform(sentences, lambda s: F.concat(F.lit(" "), F.regexp_replace(F.lower(s), r"[^\p{L}\p{N}]+", " "), F.lit(" ")))
+    found = F.flatten(F.transform(F.filter(plain, lambda s: s.rlike(_HINT)), _identifiers))
+    return F.when(F.lower(text).rlike(_TEXT_HINT), found).otherwise(F.array().cast("array<string>"))
+
+
+def _identifiers(sentence: Column) -> Column:
+    """Identifiers in one normalised sentence.  Names count once the sentence grants something."""
+    for pattern, usual in SPELLINGS:
+        sentence = F.regexp_replace(sentence, pattern, usual)
+    for name, pattern in WORDING.items():
+        sentence = F.regexp_replace(sentence, rf"\b(?:{pattern})\b", f"<{name}>")
+    sentence = F.regexp_replace(sentence, r"\b(?:under|subject to)\b", "<+>")
+    sentence = F.regexp_replace(sentence, r"\brefused\b", "<->")
+    for name, pattern in NAMES.items():
+        sentence = F.regexp_replace(sentence, rf"(?<![<\w-])(?:{pattern})\b(?![^<]*>)", f"<={name}>")
+    marks = F.regexp_extract_all(sentence, F.lit("<([^>]+)>"), F.lit(1))
+    none = F.struct(F.lit(False).alias("granted"), F.array().cast("array<string>").alias("out"))
+    named = lambda mark: mark.startswith("=")
+    return F.aggregate(
+        marks, none,
+        lambda state, mark: F.when(mark.isin("+", "-"), F.struct((mark == "+").alias("granted"), state["out"].alias("out")))
+        .when(named(mark) & ~state["granted"], state)
+        .otherwise(F.struct(state["granted"].alias("granted"),
+                            F.array_append(state["out"], F.regexp_replace(mark, "^=", "")).alias("out"))),
+        lambda state: state["out"])
 
 
 def matched_rules(phrases: Column) -> Column:

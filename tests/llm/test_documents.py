@@ -229,3 +229,30 @@ def test_official_notices(spark):
     ]
     docs = spark.createDataFrame([(i, text) for i, (text, _) in enumerate(notices)], "doc_id long, text string")
     assert [r.licences for r in sorted(scan_licences(docs).collect())] == [names for _, names in notices]
+
+
+def test_licences_named_in_many_ways(spark):
+    mit = ("Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation "
+           'files (the "Software"), to deal in the Software without restriction, and to permit persons to whom the Software is furnished to do so')
+    as_is = '\n\nTHE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND.'
+    zero = "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted."
+    cases = [
+        ("Licensed under either of Apache License, Version 2.0 or MIT license at your option.", ["Apache-2.0", "MIT"]),
+        ("It is offered under the GNU General Public License version 2 or the GNU Lesser General Public License version 3.",
+         ["LGPL-3.0-only", "GPL-2.0-only"]),
+        ("GNU GENERAL PUBLIC LICENSE\n   Version 3, 29 June 2007\n\n Copyright (C) 2007 Free Software Foundation, Inc.", ["GPL-3.0"]),
+        ("This file is licensed under the Apache License 2.0.", ["Apache-2.0"]),
+        ("This file is licensed under the GPLv3.", ["GPL-3.0-only"]),
+        ("Released under GPL-2.0-or-later", ["GPL-2.0-or-later"]),
+        ("This file is licensed under the BSD 3-Clause License.", ["BSD-3-Clause"]),
+        (zero + as_is, ["0BSD"]), (mit + "." + as_is, ["MIT-0"]),
+        (mit + ", subject to the following conditions:\n\nThe above copyright notice and this permission notice shall be included "
+         "in all copies or substantial portions of the Software." + as_is, ["MIT"]),
+        ("This file is not licensed under the MIT License.", []),
+        ("It is not licensed under the MIT License but under the Apache License 2.0.", ["Apache-2.0"]),
+        ("The MIT License is short. Under the bridge stood a car.", []),
+    ]
+    docs = spark.createDataFrame([(i, text) for i, (text, _) in enumerate(cases)], "doc_id long, text string")
+    assert [r.licences for r in sorted(scan_licences(docs).collect())] == [names for _, names in cases]
+    mixed = "Use it under the MIT License, the Apache License 2.0 or the GPL version 3."
+    assert scan_licences(spark.createDataFrame([(1, mixed)], "doc_id long, text string")).first().phrases == ["mit", "apache2", "gpl", "version-3"]
