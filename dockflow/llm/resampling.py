@@ -32,9 +32,9 @@ TARGET_SAMPLE = 20_000
 SMOOTHING = 20.0
 #: Documents at most this much likelier under the corpus model are worth drawing.
 TOLERANCE = float(np.log(100))
-#: A longer text's log ratio counts as that of so many average n-grams of it, so
-#: that a slight lean of its topic or language does not add up with its length.
-EVIDENCE = 20
+#: n-grams of a text follow from each other, so their log ratios don't simply add up: n of
+#: them count as n * EVIDENCE / (n + EVIDENCE) independent ones.
+EVIDENCE = 30
 _SPACE = np.zeros(256, bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
 _KIND = np.arange(256, dtype=np.uint8)
@@ -42,17 +42,19 @@ _KIND[48:58], _KIND[65:91], _KIND[97:123], _KIND[128:] = 48, 65, 97, 97
 _FOLD = np.uint64(0xD6E8FEB86659FD93)
 
 
-def importance(docs: DataFrame, labels: DataFrame, k: int | None = None, seed: int = 0) -> DataFrame:
+def importance(docs: DataFrame, labels: DataFrame, k: int | None = None, seed: int = 0,
+               evidence: float | None = EVIDENCE) -> DataFrame:
     """Score every document and mark the ``k`` drawn ones.
 
     ``docs`` has doc_id and text, ``labels`` doc_id and quality (1: good); other
-    columns are ignored.  Without ``k``, as many are drawn as have a log ratio
-    of ``-TOLERANCE`` or more, counted over ``EVIDENCE`` n-grams at most: all but those that are clearly unlike
-    the target.  Noise depends on ``seed`` and the document alone: a rerun draws the same, and repeated rows are
+    columns are ignored.  ``evidence`` damps each log ratio by the same rule at every length, so
+    that a slight lean of a long text's topic or language doesn't decide; with None, documents
+    are drawn by the exact log ratio.  Without ``k``, as many are drawn as have a weight
+    of ``-TOLERANCE`` or more: all but those that are clearly unlike the target.  Noise depends on ``seed`` and the document alone: a rerun draws the same, and repeated rows are
     drawn together.
 
     Returns a row per row of ``docs``: ident and text_hash (see
-    ``shared.identity``), doc_id, log_ratio, key (log ratio over ``EVIDENCE`` n-grams, with noise) and kept.
+    ``shared.identity``), doc_id, log_ratio (exact), key (its damped value with noise) and kept.
     A text without words has a log ratio of 0 and is drawn by its noise.
     """
     scratch = Scratch(docs.sparkSession)
@@ -60,11 +62,11 @@ def importance(docs: DataFrame, labels: DataFrame, k: int | None = None, seed: i
     uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "ident", "text_hash"), 11) + 0.5) / 2.0 ** 53
     scored = scratch.save(
         docs.select(*identity(), F.col("doc_id").cast("long"), F.col("text").cast("string"))
-        .mapInArrow(_scorer(weights), "ident long, text_hash long, doc_id long, log_ratio double, evidence double")
-        .withColumn("key", F.col("evidence") - F.log(-F.log(uniform))))
+        .mapInArrow(_scorer(weights, evidence), "ident long, text_hash long, doc_id long, log_ratio double, weight double")
+        .withColumn("key", F.col("weight") - F.log(-F.log(uniform))))
     if k is None:
-        k = scored.where(F.col("evidence") >= -TOLERANCE).count()
-    return scored.drop("evidence").withColumn("kept", F.col("key") >= kth_largest(scored, "key", k))
+        k = scored.where(F.col("weight") >= -TOLERANCE).count()
+    return scored.drop("weight").withColumn("kept", F.col("key") >= kth_largest(scored, "key", k))
 
 
 def kth_largest(df: DataFrame, column: str, k: int) -> float:
@@ -122,17 +124,17 @@ def _log_ratios(docs: DataFrame, labels: DataFrame) -> np.ndarray:
     return target - raw
 
 
-def _scorer(weights: np.ndarray):
+def _scorer(weights: np.ndarray, evidence: float | None):
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch):
                 buckets, bounds = ngrams(part.column("text"))
                 sums = np.concatenate(([0.0], np.cumsum(weights[buckets])))
                 ratios = sums[bounds[1:]] - sums[bounds[:-1]]
-                evidence = ratios * EVIDENCE / np.maximum(np.diff(bounds), EVIDENCE)
+                damped = ratios if evidence is None else ratios * evidence / (np.diff(bounds) + evidence)
                 yield pa.RecordBatch.from_arrays(
-                    [*(part.column(c) for c in ("ident", "text_hash", "doc_id")), pa.array(ratios), pa.array(evidence)],
-                    ["ident", "text_hash", "doc_id", "log_ratio", "evidence"])
+                    [*(part.column(c) for c in ("ident", "text_hash", "doc_id")), pa.array(ratios), pa.array(damped)],
+                    ["ident", "text_hash", "doc_id", "log_ratio", "weight"])
 
     return score
 

@@ -1,16 +1,19 @@
 """Packing, fingerprints, decontamination, quality, toxicity and licences."""
 
 import hashlib
+import math
 import zlib
+from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 
 from dockflow.llm.decontamination import benchmark_coverage, greedy_tiles, without_leaks
 from dockflow.llm.hashing import mix
 from dockflow.llm.licenses import scan_licences
 from dockflow.llm.merkle import differing_paragraphs, edit_sensitivity, fingerprint, likeness
 from dockflow.llm.packing import pack, sum_of_squares
-from dockflow.llm.resampling import importance, keep_good, kth_largest
+from dockflow.llm.resampling import SMOOTHING, importance, keep_good, kth_largest, ngrams
 from dockflow.llm.toxicity import held_out, learn, toxicity
 
 
@@ -153,6 +156,23 @@ def test_long_texts_of_a_rarer_topic_are_kept(spark, prose):
     assert {r.doc_id for r in keep_good(docs, labels).collect()} == {*range(200), *range(500, 505)}
 
 
+def test_importance_equals_a_plain_count_of_ngrams(spark, prose):
+    texts = [prose(n, n) + (" %% 77" if n % 3 else "") for n in (0, 1, 2, 5, 30, 31, 200, 900)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(i % 2)) for i in range(8)], "doc_id long, quality int")
+    grams = [ngrams(pa.array([text]))[0].tolist() for text in texts]
+    everything, good = Counter(g for x in grams for g in x), Counter(g for x in grams[1::2] for g in x)
+    n, m = everything.total(), good.total()
+    exact = [sum(math.log((good[g] / m + SMOOTHING / m) / (everything[g] / n + SMOOTHING / m)) for g in x) for x in grams]
+    for evidence in (None, 30):
+        rows = sorted(importance(docs, labels, k=4, evidence=evidence).collect(), key=lambda r: r.doc_id)
+        assert np.allclose([r.log_ratio for r in rows], exact)
+        noise = [r.key - (e if evidence is None else e * 30 / (len(x) + 30)) for r, e, x in zip(rows, exact, grams)]
+        first = noise if evidence is None else first
+        assert np.allclose(noise, first)  # the same draw, whatever the weights
+        assert sorted(r.key for r in rows if r.kept) == sorted(r.key for r in rows)[4:]
+
+
 def test_kth_largest(spark):
     values = [5.0, 3.0, 3.0, 3.0, 1.0, 0.0, -2.0]
     df = spark.createDataFrame([(v,) for v in values], "v double")
