@@ -29,7 +29,7 @@ _FOLD = np.uint64(0xD6E8FEB86659FD93)
 _ARRAYS = "places array<int>, tokens array<long>"
 
 
-def benchmark_coverage(docs: DataFrame, benchmark: DataFrame, min_tile: int = MIN_TILE) -> DataFrame:
+def benchmark_coverage(docs: DataFrame, benchmark: DataFrame, min_tile: int = MIN_TILE, least: float = 0) -> DataFrame:
     """How much of each benchmark item the documents hold.
 
     ``docs`` has doc_id and text, ``benchmark`` item_id and text; other columns are
@@ -38,16 +38,20 @@ def benchmark_coverage(docs: DataFrame, benchmark: DataFrame, min_tile: int = MI
     item_id, coverage (share of the item's words in tiles) and tiles (array of
     first word in the document, first word in the item, and words), both for the
     stretch of ``STRETCH`` times the item's words that covers most.  Repeated
-    rows give one.  Items with fewer words than a tile match only documents that
+    rows give one.  Pairs that share too few runs to cover ``least`` of the item are left
+    out before their words are compared; others may still cover less.  Items with fewer words than a tile match only documents that
     have the same words and no others; texts without words match nothing.
     """
     scratch = Scratch(docs.sparkSession)
     items = scratch.save(_item_seeds(benchmark, min_tile))
-    seeds = items.select(F.explode("seeds").alias("seed"), "item")
+    seeds = (items.select(F.explode("seeds").alias("seed"), "item", F.size("tokens").alias("words"))
+             .groupBy("seed", "item", "words").agg(F.count("*").alias("places")))
     # Only the parts of documents around possible seeds leave their task.
     near = scratch.save(_around_seeds(docs, HashFilter(seeds, "seed"), min_tile))
-    pairs = (near.select("ident", "text_hash", F.explode("seeds").alias("seed"))
-             .join(seeds, "seed").select("ident", "text_hash", "item").distinct())
+    # A run covers min_tile words of the item at most, wherever it stands there.
+    pairs = (near.select("ident", "text_hash", F.explode("seeds").alias("seed")).join(seeds, "seed")
+             .groupBy("ident", "text_hash", "item", "words").agg(F.sum("places").alias("places"))
+             .where(F.col("places") * min_tile >= F.col("words") * least).select("ident", "text_hash", "item"))
     both = (near.dropDuplicates(["ident", "text_hash"]).drop("seeds").join(pairs, ["ident", "text_hash"])
             .join(items.select("item", "item_id", F.col("tokens").alias("item_tokens")), "item"))
 
@@ -173,7 +177,7 @@ def _item_seeds(benchmark: DataFrame, min_tile: int) -> DataFrame:
             for part in slices(batch):
                 found = words(part.column("text"))
                 seeds, whole = _seeds(found.hashes, found.bounds, min_tile)
-                rows = [(item, item_id, found.hashes[a:b], np.unique(seeds[a:b][whole[a:b]]))
+                rows = [(item, item_id, found.hashes[a:b], seeds[a:b][whole[a:b]])
                         for item, item_id, a, b in zip(part.column("ident").to_pylist(), part.column("item_id").to_pylist(),
                                                        found.bounds, found.bounds[1:]) if b > a]
                 yield pa.RecordBatch.from_arrays(
@@ -225,7 +229,7 @@ def is_leak(coverage: float = COVERAGE) -> Column:
 
 def without_leaks(docs: DataFrame, benchmark: DataFrame, coverage: float = COVERAGE) -> DataFrame:
     """``docs`` without the rows that hold at least ``coverage`` of a benchmark item in one stretch."""
-    leaks = (benchmark_coverage(docs, benchmark).where(is_leak(coverage))
+    leaks = (benchmark_coverage(docs, benchmark, least=coverage).where(is_leak(coverage))
              .select("ident", "text_hash").distinct())
     ident, text_hash = identity()
     return docs.join(leaks, (ident == leaks["ident"]) & (text_hash == leaks["text_hash"]), "left_anti")
@@ -235,5 +239,5 @@ def leaked_documents(spark: SparkSession, base: str) -> DataFrame:
     """Documents in ``base`` that hold at least half of a benchmark item, with
     the item, the covered share and where the common passages are."""
     found = benchmark_coverage(spark.read.parquet(f"{base}/documents.parquet"),
-                               spark.read.parquet(f"{base}/benchmark.parquet"))
+                               spark.read.parquet(f"{base}/benchmark.parquet"), least=COVERAGE)
     return found.where(is_leak()).drop("ident", "text_hash")

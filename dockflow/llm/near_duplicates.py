@@ -88,10 +88,11 @@ def keep_one_of_each(docs: DataFrame, **options) -> DataFrame:
     """``docs`` without near-duplicates: of each class the document with the
     smallest ident stays, once, with all its columns."""
     similar = near_duplicates(docs, **options).where("links > 0")
-    first = similar.groupBy("class_id").agg(F.min(F.struct("ident", "text_hash")).alias("first"))
     # Whole repeated rows share their name: one of those that stay is enough.
-    named = (similar.join(first, "class_id").groupBy("ident", "text_hash")
-             .agg(F.max(F.struct("ident", "text_hash") == F.col("first")).alias("stays")))
+    named = similar.groupBy("ident", "text_hash").agg(F.max(F.col("ident") == F.col("class_id")).alias("leads"))
+    first = named.where("leads").groupBy("ident").agg(F.min("text_hash").alias("first"))
+    named = (named.join(first, "ident", "left")
+             .select("ident", "text_hash", F.coalesce(F.col("leads") & (F.col("text_hash") == F.col("first")), F.lit(False)).alias("stays")))
     ident, text_hash = identity()
     # Rows travel as one column, so their own columns can have any names.
     rows = docs.select(F.struct("*").alias("row"), ident.alias("own"), text_hash.alias("own_hash"))

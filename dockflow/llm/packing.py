@@ -41,7 +41,9 @@ def pack(docs: DataFrame, tokenizer_path: str, capacity: int = CAPACITY,
     Returns doc_id, piece, start, length, ids_crc32 (of the ids as unsigned
     little-endian 32-bit numbers), sequence_id and offset (gapless from 0).
     """
-    shards = max(1, math.ceil(docs.count() / SHARD_PIECES))
+    # A text has no more tokens than bytes, so this bounds the pieces of any mix of lengths.
+    most = docs.agg(F.sum(1 + F.floor(F.coalesce(F.octet_length(F.col("text").cast("string")), F.lit(0)) / capacity))).first()[0]
+    shards = max(1, math.ceil((most or 0) / SHARD_PIECES))
     pieces = tokenized_pieces(docs, tokenizer_path, capacity, end_id)
 
     def place(shard: pd.DataFrame) -> pd.DataFrame:

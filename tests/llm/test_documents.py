@@ -156,6 +156,17 @@ def test_long_texts_of_a_rarer_topic_are_kept(spark, prose):
     assert {r.doc_id for r in keep_good(docs, labels).collect()} == {*range(200), *range(500, 505)}
 
 
+def test_a_phrase_of_all_items_makes_no_pairs(spark, prose):
+    items = [(i, f"{prose(20, i)} which of the following {prose(20, 99 + i)}") for i in range(60)]
+    rows = [(i, f"{prose(50, 300 + i)} which of the following {prose(50, 500 + i)}") for i in range(60)]
+    rows += [(100 + i, f"{prose(30, 900 + i)} {' '.join(items[i][1].split(' ')[5:30])}") for i in range(5)]
+    docs, benchmark = (spark.createDataFrame(x, f"{name} long, text string") for x, name in ((rows, "doc_id"), (items, "item_id")))
+    every = {(r.doc_id, r.item_id): r.coverage for r in benchmark_coverage(docs, benchmark).collect()}
+    some = {(r.doc_id, r.item_id): r.coverage for r in benchmark_coverage(docs, benchmark, least=0.5).collect()}
+    assert len(every) == 60 * 65 and set(some) == {(100 + i, i) for i in range(5)}
+    assert some == {pair: share for pair, share in every.items() if share >= 0.5}
+
+
 def test_importance_equals_a_plain_count_of_ngrams(spark, prose):
     texts = [prose(n, n) + (" %% 77" if n % 3 else "") for n in (0, 1, 2, 5, 30, 31, 200, 900)]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
