@@ -2,6 +2,10 @@
 
 Each stage reads what the one before it kept.  All but the last return documents
 with their own columns; the last returns the packed pieces.
+
+Documents without text count as empty: they pass every stage, and of several one is
+left as near-duplicates of each other.  Whole repeated rows leave one row.  Empty tables
+give an empty result; without labels or benchmark items, those stages drop nothing.
 """
 
 from __future__ import annotations
@@ -9,6 +13,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from dockflow.llm.decontamination import without_leaks
 from dockflow.llm.near_duplicates import keep_one_of_each
@@ -30,7 +35,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages that an earlier document has; texts left empty stay as rows."""
-    return remove_repeats(docs).select(*docs.columns)
+    return remove_repeats(docs).select(*(F.col("`" + name.replace("`", "``") + "`") for name in docs.columns))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
