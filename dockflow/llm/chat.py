@@ -57,11 +57,12 @@ def final_messages(events: DataFrame) -> DataFrame:
 
 def rendered(messages: DataFrame, learn_from: str = "assistant") -> DataFrame:
     """One training string per conversation: conv_id, formatted and loss_spans, the
-    (start, length) in characters of every text of the role to learn from."""
-    role = F.regexp_replace(F.regexp_replace("role", r"\\", r"\\\\"), "\n", r"\\n")
+    (start, length) in characters of every text of the role to learn from.  NULL
+    text and role count as empty."""
+    role = F.regexp_replace(F.regexp_replace(F.coalesce("role", F.lit("")), r"\\", r"\\\\"), "\n", r"\\n")
     head = F.concat(F.lit("<|im_start|>"), escaped(role), F.lit("\n"))
-    body = escaped(F.col("text"))
-    turns = messages.select("conv_id", "position", (F.col("role") == learn_from).alias("learn"),
+    body = escaped(F.coalesce("text", F.lit("")))
+    turns = messages.select("conv_id", "position", F.col("role").eqNullSafe(learn_from).alias("learn"),
                             head.alias("head"), body.alias("body"))
     turn = F.concat("head", "body", F.lit("<|im_end|>\n"))
     before = Window.partitionBy("conv_id").orderBy("position").rowsBetween(Window.unboundedPreceding, -1)
@@ -78,8 +79,8 @@ def read_back(formatted: Column) -> Column:
     """The (role, text) turns of a rendered conversation."""
     turns = F.filter(F.split(formatted, r"<\|im_end\|>\n"), lambda t: t != "")
     role = lambda t: unescaped(F.substring_index(F.substring(t, 13, 2**31 - 1), "\n", 1))
-    plain = lambda r: F.replace(F.replace(F.replace(r, F.lit("\\\\"), F.lit("\0")), F.lit("\\n"), F.lit("\n")),
-                                F.lit("\0"), F.lit("\\"))
+    plain = lambda r: F.array_join(F.transform(
+        F.split(r, r"\\\\"), lambda part: F.replace(part, F.lit("\\n"), F.lit("\n"))), "\\")
     return F.transform(turns, lambda t: F.struct(
         plain(role(t)).alias("role"),
         unescaped(F.substring(t, F.locate("\n", t) + 1, F.length(t))).alias("text")))

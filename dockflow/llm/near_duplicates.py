@@ -66,7 +66,7 @@ def near_duplicates(docs: DataFrame, threshold: float = THRESHOLD,
              .agg(F.min("ident").alias("text_id"), F.count("*").alias("copies"),
                   F.max("size").alias("size")))
     members = scratch.save(texts.join(candidates.withColumnRenamed("node", "key"), "key"))
-    found = scratch.save(_verified(docs, members, threshold))
+    found = scratch.save(_verified(docs, members, scratch.save(_parts(sketches, members)), threshold))
     joined = connected_components(
         scratch, found.where("key != root").select(F.col("key").alias("a"), F.col("root").alias("b")))
     links = (found.groupBy("key")
@@ -171,37 +171,59 @@ def _band_links(sketches: DataFrame) -> DataFrame:
     return banded.join(shared, "band").where("key != b").select(F.col("key").alias("a"), "b").distinct()
 
 
-def _verified(docs: DataFrame, members: DataFrame, threshold: float) -> DataFrame:
-    """Check all pairs of texts within each group of candidates on their full sets.
+def _parts(sketches: DataFrame, members: DataFrame) -> DataFrame:
+    """The sets of texts to compare with each other: key, text_id, copies, size,
+    part (a name for the set), blocks (how many tasks' worth it has) and, if
+    the part is a band's bucket, place (the band's number) and bands.
 
-    A group is cut into blocks of bounded size and every pair of blocks is a
-    unit of work, so no task holds more than two blocks; small groups share a
+    A part is a whole group of candidates if one task can hold it.  A larger group may be
+    a chain of texts that hardly resemble each other, so it is compared bucket by
+    bucket where that takes fewer copies of its texts.  Groups of true copies
+    share most of their buckets and are cheaper to compare as a whole.
+    """
+    size = [F.count("*").alias("n"),
+            F.ceil(F.greatest(F.sum("size") / UNIT_SHINGLES, F.count("*") / UNIT_TEXTS)).alias("blocks")]
+    groups = members.groupBy("component").agg(*size)
+    large = members.join(groups.where("blocks > 1").select("component"), "component")
+    banded = (sketches.select("key", "ident", "bands").join(large, "key").where("ident = text_id")
+              .dropDuplicates(["key"])
+              .select("component", "key", "text_id", "copies", "size", "bands", F.posexplode("bands").alias("place", "part")))
+    buckets = banded.groupBy("component", "part").agg(*size).where("n > 1")
+    chains = (buckets.groupBy("component").agg(F.sum(F.col("n") * F.col("blocks")).alias("copied"))
+              .join(groups, "component").where("copied < n * blocks").select("component"))
+    columns = ["key", "text_id", "copies", "size", "part", "blocks", "place", "bands"]
+    whole = (members.join(groups, "component").join(chains, "component", "left_anti")
+             .withColumns({"part": F.col("component"), "place": F.lit(0), "bands": F.lit(None).cast("array<long>")}))
+    split = banded.join(buckets.join(chains, "component").drop("n"), ["component", "part"])
+    return whole.select(columns).union(split.select(columns))
+
+
+def _verified(docs: DataFrame, members: DataFrame, parts: DataFrame, threshold: float) -> DataFrame:
+    """Check all pairs of texts within each part on their full sets.
+
+    A part is cut into blocks of bounded size and every pair of blocks is a
+    unit of work, so no task holds more than two blocks; small parts share a
     unit.  Pairs are counted where they are found and never leave the task:
     the result has per text and unit the number of similar texts and documents,
     and a root that similar texts have in common.
     """
-    groups = (members.groupBy("component")
-              .agg(F.sum("size").alias("total"), F.count("*").alias("n"))
-              .withColumn("blocks", F.ceil(F.greatest(F.col("total") / UNIT_SHINGLES,
-                                                      F.col("n") / UNIT_TEXTS))))
-    total = members.agg(F.sum("size")).first()[0] or 0
+    total = parts.agg(F.sum("size")).first()[0] or 0
     units = max(1, math.ceil(4 * total / UNIT_SHINGLES))
-    planned = (members.join(groups, "component")
-               .withColumn("block", F.pmod(F.xxhash64("key"), "blocks").cast("int")))
+    planned = parts.withColumn("block", F.pmod(F.xxhash64("key"), "blocks").cast("int"))
     sets = _full_sets(docs, members).join(planned, ["key", "text_id"])
     alone = F.col("blocks") == 1
     other = F.explode(F.sequence(F.lit(0), (F.col("blocks") - 1).cast("int")))
     dealt = (sets.withColumn("other", other)
-             .withColumn("unit", F.when(alone, F.pmod(F.xxhash64("component"), F.lit(units)))
-                         .otherwise(F.col("component")))
+             .withColumn("unit", F.when(alone, F.pmod(F.xxhash64("part"), F.lit(units)))
+                         .otherwise(F.col("part")))
              .select("unit", F.when(alone, -1).otherwise(F.least("block", "other")).alias("one"),
                      F.when(alone, -1).otherwise(F.greatest("block", "other")).alias("two"),
-                     "component", "block", "key", "copies", "runs"))
+                     "part", "place", "bands", "block", "key", "copies", "runs"))
 
     def compare(unit: pd.DataFrame) -> pd.DataFrame:
-        unit = unit.drop_duplicates("key")
+        unit = unit.drop_duplicates(["part", "key"])
         cross = unit["one"].iloc[0] != unit["two"].iloc[0]
-        out = [_similar(group, threshold, cross) for _, group in unit.groupby("component", sort=False)]
+        out = [_similar(part, threshold, cross) for _, part in unit.groupby("part", sort=False)]
         return pd.concat(out)
 
     return (dealt.groupBy("unit", "one", "two")
@@ -229,7 +251,10 @@ def _full_sets(docs: DataFrame, members: DataFrame) -> DataFrame:
 
 
 def _similar(group: pd.DataFrame, threshold: float, cross: bool) -> pd.DataFrame:
-    """Count each text's similar texts; with ``cross``, only across two blocks."""
+    """Count each text's similar texts; with ``cross``, only across two blocks.
+
+    In a band's bucket a pair counts only if it shares no earlier band.
+    """
     keys, copies = group["key"].to_numpy(), group["copies"].to_numpy()
     sets = [np.frombuffer(x, np.uint64) for x in group["runs"]]
     sizes = np.array([len(x) for x in sets])
@@ -244,6 +269,9 @@ def _similar(group: pd.DataFrame, threshold: float, cross: bool) -> pd.DataFrame
     if cross:
         block = group["block"].to_numpy()
         near &= block[:, None] != block[None, :]
+    for place in range(group["place"].iloc[0]):
+        band = np.array([x[place] for x in group["bands"]])
+        near &= band[:, None] != band[None, :]
     root, frontier = np.full(n, -1), None
     for i in range(n):
         if root[i] < 0:

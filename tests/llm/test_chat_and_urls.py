@@ -29,6 +29,15 @@ def test_rendering_is_reversible(spark):
     assert df.where(unescaped(escaped(F.col("t"))) != F.col("t")).count() == 0
 
 
+def test_any_role_reads_back(spark):
+    # Made-up roles with characters that the format uses itself, and missing values.
+    roles = ["a\0b", "\\", "\\n", "\\\n", "\n\\\\n", "\0\\\0", "<\\|", None, ""]
+    turns = [(1, i, role, None if i % 2 else "x") for i, role in enumerate(roles)]
+    out = rendered(spark.createDataFrame(turns, "conv_id long, position long, role string, text string"))
+    back = out.select(read_back(F.col("formatted")).alias("back")).first().back
+    assert [tuple(x) for x in back] == [(role or "", text or "") for _, _, role, text in turns]
+
+
 def test_odd_conversations(spark):
     schema = "conv_id long, turn long, role string, text string, seq int"
     rows = [(1, 0, "user", None, 1), (1, 0, "user", None, 1), (1, None, None, "x", 1), (None, 0, "assistant", "y", 1)]

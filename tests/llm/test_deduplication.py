@@ -86,6 +86,26 @@ def test_links_equal_brute_force(spark, prose, monkeypatch):
     assert sorted(r.doc_id for r in keep_one_of_each(docs).collect()) == sorted(set(root))
 
 
+def test_pages_of_one_template_are_not_all_compared(spark, prose, monkeypatch):
+    # Any two pages have a similarity of about 0.4; every tenth has a near copy.
+    monkeypatch.setattr(module, "UNIT_TEXTS", 16)
+    planned, parts = [], module._parts
+    monkeypatch.setattr(module, "_parts", lambda *tables: planned.append(parts(*tables)) or planned[-1])
+    texts = [f"{prose(200, 1)} {prose(150, 1000 + i)}" for i in range(500)]
+    texts += [edited(text, 3, i) for i, text in enumerate(texts[::10])]
+    sets, links = list(map(runs_of_five, texts)), [0] * len(texts)
+    for a, b in itertools.combinations(range(len(texts)), 2):
+        common = len(sets[a] & sets[b])
+        if common >= 0.8 * (len(sets[a]) + len(sets[b]) - common):
+            links[a] += 1
+            links[b] += 1
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r.links for r in near_duplicates(docs).collect()}
+    assert sum(links) >= 90 and [found[i] for i in range(len(texts))] == links
+    copied = planned[0].selectExpr("sum(blocks)").first()[0]
+    assert planned[0].where("bands is not null").count() > 0 and copied < len(texts) * len(texts) / 16 / 2
+
+
 def test_near_duplicates_of_odd_rows(odd_docs, no_docs):
     rows = near_duplicates(odd_docs).collect()
     assert len(rows) == odd_docs.count()
