@@ -17,13 +17,13 @@ QUERIES = {
     **_public(readings, ["filter_known_station", "filter_hours_back", "floor_to_interval", "date_parts",
                          "scan_table", "last_write_wins", "dedupe_readings", "orphan_readings",
                          "collated_status", "rollup_15min", "join_stations", "join_locations",
-                         "join_hourly_weather"]),
+                         "join_hourly_weather", "weather_between_hours"]),
     **_public(availability, ["build_availability", "backfill_availability", "upsert_availability",
                              "rollup_coverage_report", "station_daily_extremes", "empty_full_time",
                              "interval_gaps", "availability_drift"]),
     **_public(demand, ["hourly_demand", "station_status_changes", "rebalancing_candidates", "forecast_bikes"]),
     **_public(network, ["nearest_stations", "neighborhood_flows"]),
-    **_public(patterns, ["availability_quantiles", "empty_spell_survival"]),
+    **_public(patterns, ["availability_quantiles", "empty_spell_survival", "unusual_demand"]),
     **_public(feed, ["read_station_feed", "json_documents", "explode_station_list", "project_stations",
                      "project_docks", "enforce_schema", "ingest_station_feed", "archive_raw",
                      "latest_snapshot_id", "append_with_ids", "upsert_stations", "audit_timestamps",

@@ -1,5 +1,5 @@
-"""What is usual for a station: bikes and docks by hour of the day, and how long
-it stays empty."""
+"""What is usual for a station: bikes and docks by hour of the day, how long it
+stays empty, and the hours that were not usual."""
 
 from __future__ import annotations
 
@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from dockflow.functions import time as T
 from dockflow.operators.sequence import with_neighbour
-from dockflow.plans.demand import one_per_instant
+from dockflow.plans.demand import one_per_instant, station_changes
 from dockflow.sources import tables
 
 COUNTS = {"bikes": "available_bikes", "docks": "available_docks"}
@@ -93,3 +93,24 @@ def empty_spell_survival(spark: SparkSession, base: str) -> DataFrame:
     shorter = Window.partitionBy("station_id").orderBy("minutes")
     return lengths.select("station_id", "minutes", "at_risk", "ended",
                           F.product(1 - F.col("ended") / F.col("at_risk")).over(shorter).alias("still_empty"))
+
+
+def unusual_demand(spark: SparkSession, base: str, factor: float = 5.0, tz: str = T.CITY_ZONE) -> DataFrame:
+    """Hours in which far more or fewer bikes than usual were taken from or returned to a station.
+
+    Usual is the median of the station's hours at the same time of day, weekdays and
+    weekends apart.  An hour is listed if it is off by more than ``factor`` times the
+    station's median deviation, which counts as 1 at least.
+    """
+    changes = station_changes(tables.read_table(spark, base, tables.KIOSK_READINGS))
+    local = T.local_parts(F.col("hour"), tz)
+    kinds = F.array(*(F.struct(F.lit(kind).alias("kind"), F.col(f"bikes_{kind}").alias("actual")) for kind in ("taken", "returned")))
+    hours = changes.select("station_id", "hour", local["local_hour"].alias("hour_of_day"),
+                           (F.weekday(local["local_date"]) >= 5).alias("is_weekend"), F.inline(kinds))
+    # A station has 24 rows a day here, however often it reports; both medians use this one shuffle.
+    hours = hours.repartition("station_id", "kind")
+    alike = Window.partitionBy("station_id", "kind", "is_weekend", "hour_of_day")
+    hours = hours.withColumn("usual", F.median("actual").over(alike))
+    off = F.abs(F.col("actual") - F.col("usual"))
+    hours = hours.withColumn("spread", F.greatest(F.median(off).over(Window.partitionBy("station_id", "kind")), F.lit(1.0)))
+    return hours.where(off > factor * F.col("spread")).select("station_id", "hour", "kind", "actual", "usual", "spread")

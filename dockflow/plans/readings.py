@@ -4,7 +4,7 @@ de-duplication and the plain 15-minute rollup."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dockflow.functions import time as T
@@ -145,3 +145,40 @@ def join_hourly_weather(spark: SparkSession, base: str) -> DataFrame:
                                      {"summary": "summary", "temperature": "temperature",
                                       "status": "status"})
     return r.select("id", "zip", "summary", "temperature", "status")
+
+
+def weather_gaps(weather: DataFrame) -> DataFrame:
+    """Every hour without weather that lies between two hours with it: zip, hour, and
+    the weather rows ``before`` and ``after`` the gap."""
+    known = F.struct("timestamp", "summary", *dimensions.WEATHER_MEASURES)
+    rows = weather.select("zip", known.alias("before"),
+                          F.lead(known).over(Window.partitionBy("zip").orderBy("timestamp")).alias("after"))
+    first = F.unix_seconds("before.timestamp") + T.HOUR_SECONDS
+    last = F.unix_seconds("after.timestamp") - T.HOUR_SECONDS
+    hours = F.transform(F.sequence(first, last, F.lit(T.HOUR_SECONDS).cast("long")), F.timestamp_seconds)
+    return rows.where(first <= last).withColumn("hour", F.explode(hours))
+
+
+def weather_between_hours(spark: SparkSession, base: str) -> DataFrame:
+    """Estimated weather of the readings whose zip has none for their hour.
+
+    Each measure lies on the straight line between the hours before and after the
+    gap; the summary is that of the nearer one.  Readings before a zip's first
+    or after its last weather have no estimate.
+    """
+    r = tables.readings(spark, base).select("id", "station_id", "created_at")
+    r = dimensions.with_place(r, tables.read_table(spark, base, tables.STATION_PLACES))
+    r = r.withColumn("hour", T.hour_start(F.col("created_at")))
+    # Gaps are few beside readings, and a busy zip spreads over its hours.
+    r = r.join(weather_gaps(tables.read_table(spark, base, tables.WEATHER_HOURS)), ["zip", "hour"])
+    since = F.unix_micros("created_at") - F.unix_micros("before.timestamp")
+    until = F.unix_micros("after.timestamp") - F.unix_micros("created_at")
+
+    def between(measure: str):
+        a, b = (F.col(f"{side}.{measure}").cast("double") for side in ("before", "after"))
+        # Rounding must not carry the estimate past either end.
+        return F.least(F.greatest(a + (b - a) * since / (since + until), F.least(a, b)), F.greatest(a, b)).alias(measure)
+
+    return r.select("id", "zip", F.col("before.timestamp").alias("before_hour"), F.col("after.timestamp").alias("after_hour"),
+                    F.when(since <= until, F.col("before.summary")).otherwise(F.col("after.summary")).alias("weather_summary"),
+                    *map(between, dimensions.WEATHER_MEASURES))

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from dockflow.operators.sequence import with_neighbour
-from dockflow.plans import availability, demand, feed, weather
+from dockflow.plans import availability, demand, feed, patterns, readings, weather
 from helpers import assert_same
 
 CASES = {
@@ -14,6 +14,8 @@ CASES = {
     "weather_forecast_error": weather.weather_forecast_error,
     "station_history": feed.station_history,
     "availability_drift": availability.availability_drift,
+    "unusual_demand": patterns.unusual_demand,
+    "weather_between_hours": readings.weather_between_hours,
 }
 
 
@@ -66,3 +68,23 @@ def test_forecast_beats_the_last_known_count_and_ignores_later_readings(spark, k
 def test_forecast_without_readings(spark, kiosks):
     readings, write = kiosks
     assert demand.forecast_bikes(spark, write("none", readings.limit(0))).count() == 0
+
+
+def test_one_odd_hour_is_listed_and_other_stations_do_not_matter(spark, kiosks):
+    steady, write = kiosks
+    at = 6 * 288 + 100
+    jump = steady.withColumn("available_bikes", F.when((F.col("id") == at) & (F.col("station_id") == 1), 500).otherwise(F.col("available_bikes")))
+    rows = patterns.unusual_demand(spark, write("jump", jump)).collect()
+    assert {(r.station_id, r.kind) for r in rows} == {(1, "taken"), (1, "returned")} and len({r.hour for r in rows}) == 1
+    assert all(abs(r.actual - r.usual) > 5 * r.spread and r.spread >= 1 for r in rows)
+    alone = patterns.unusual_demand(spark, write("alone", jump.where("station_id = 1"))).collect()
+    assert sorted(alone) == sorted(rows)
+
+
+def test_gaps_between_weather_hours(spark):
+    hours = [("a", 0), ("a", 1), ("a", 4), ("b", 2), ("b", 3), ("c", 0)]
+    weather = spark.createDataFrame(hours, "zip string, h long").select(
+        "zip", F.timestamp_seconds(F.col("h") * 3600).alias("timestamp"), F.lit("Clear").alias("summary"),
+        *[F.col("h").alias(m) for m in ("precip_intensity", "temperature", "humidity", "wind_speed", "wind_gust", "cloud_cover")])
+    gaps = readings.weather_gaps(weather).selectExpr("zip", "unix_seconds(hour) / 3600 as h", "before.humidity as a", "after.humidity as b")
+    assert sorted(map(tuple, gaps.collect())) == [("a", 2, 1, 4), ("a", 3, 1, 4)]
