@@ -49,7 +49,7 @@ def main(argv=None) -> int:
             s.add_argument("--show", type=int, default=20)
             s.add_argument("--out", default=None, help="write the result as Parquet here")
         else:
-            s.add_argument("--source", default=None, help="tables to import (job 'import')")
+            s.add_argument("--source", default=None, help="folder of the tables to import or to rebuild from")
             s.add_argument("--input", default=None, help="landed polls or replies (Parquet)")
             s.add_argument("--url", default=None,
                            help="service URL template with {key}, for the lookup jobs")
@@ -82,10 +82,12 @@ def main(argv=None) -> int:
             df.show(args.show, truncate=False)
         return 0
     job = catalog.JOBS[args.name]
-    if args.name == "import":
-        job(spark, args.source, args.base, **_params(job, args))
-        return 0
     kwargs = _params(job, args)
+    if "now" in inspect.signature(job).parameters and "now" not in kwargs:
+        p.error(f"job {args.name} needs --now")
+    if "source" in inspect.signature(job).parameters:
+        job(spark, args.source, args.base, **kwargs)
+        return 0
     if "polls" in inspect.signature(job).parameters or "replies" in inspect.signature(job).parameters:
         key = "polls" if "polls" in inspect.signature(job).parameters else "replies"
         kwargs[key] = spark.read.parquet(args.input)
@@ -95,8 +97,6 @@ def main(argv=None) -> int:
             p.error(f"job {args.name} needs --url")
         kwargs["fetch"] = http_fetch(args.url)
         kwargs["rate_per_second"] = args.rate
-    if "now" in inspect.signature(job).parameters and "now" not in kwargs:
-        p.error(f"job {args.name} needs --now")
     job(spark, args.base, **kwargs)
     return 0
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dockflow.plans import (availability, demand, feed, locations, network, patterns, readings, warehouse,
+from dockflow.plans import (availability, demand, feed, locations, network, patterns, readings, recovery, warehouse,
                             weather)
 from dockflow.streaming import feed as stream_feed
 from dockflow.streaming import rollup as stream_rollup
@@ -24,6 +24,7 @@ QUERIES = {
     **_public(demand, ["hourly_demand", "station_status_changes", "rebalancing_candidates", "forecast_bikes"]),
     **_public(network, ["nearest_stations", "neighborhood_flows"]),
     **_public(patterns, ["availability_quantiles", "empty_spell_survival", "unusual_demand"]),
+    "rebuild_from_landing": recovery.rebuild_from_landing,
     **_public(feed, ["read_station_feed", "json_documents", "explode_station_list", "project_stations",
                      "project_docks", "enforce_schema", "ingest_station_feed", "archive_raw",
                      "latest_snapshot_id", "append_with_ids", "upsert_stations", "audit_timestamps",
@@ -45,6 +46,7 @@ QUERIES = {
 
 JOBS = {
     "import": warehouse.import_tables,
+    "rebuild_from_landing": warehouse.run_rebuild_from_landing,
     "ingest_station_feed": warehouse.run_ingest_station_feed,
     "enrich_station_locations": warehouse.run_enrich_station_locations,
     "build_availability": warehouse.run_build_availability,

@@ -52,6 +52,16 @@ def _balanced(df: DataFrame, partition_col: str) -> DataFrame:
     return df.hint("rebalance", F.col(partition_col)).sortWithinPartitions(partition_col)
 
 
+def create_table(df: DataFrame, path: str, partition_col: str) -> None:
+    """Write a new table; fails if there is one.  An empty table keeps its columns,
+    in a partition of its own, so that later jobs can read it."""
+    if df.isEmpty():
+        nothing = {"date": "1970-01-01", "int": "0"}[dict(df.dtypes)[partition_col]]
+        df.drop(partition_col).coalesce(1).write.mode("errorifexists").parquet(f"{path}/{partition_col}={nothing}")
+    else:
+        _balanced(df, partition_col).write.mode("errorifexists").partitionBy(partition_col).parquet(path)
+
+
 def replace_partitions(df: DataFrame, path: str, partition_col: str) -> None:
     """Replace exactly the partitions present in ``df``."""
     (_balanced(df, partition_col).write.mode("overwrite")

@@ -30,9 +30,10 @@ from dockflow.operators import merge, sinks
 from dockflow.plans import availability as AV
 from dockflow.plans import feed as FD
 from dockflow.plans import locations as LC
+from dockflow.plans import recovery
 from dockflow.plans import weather as WE
 from dockflow.session import checkpoint_dir
-from dockflow.sources import tables
+from dockflow.sources import geocodes, tables
 
 ARCHIVE = "feed_archive"
 ID_MARKS = "reading_ids"
@@ -91,6 +92,23 @@ def _quarantine(spark, base, rows: DataFrame, source: str, keys) -> None:
     sinks.append_new(spark, q, _path(base, QUARANTINE), ["source", "item", "reason"], "source", scoped=True)
 
 
+def _quarantine_feed(spark, base, elements, rejected, rejected_stations) -> None:
+    invalid = elements.where(~F.col("valid")).select(
+        "snapshot_id", F.lit(None).cast("int").alias("position"), F.lit("document").alias("reason")).distinct()
+    _quarantine(spark, base, invalid.unionByName(rejected), "feed", ["snapshot_id", "position"])
+    _quarantine(spark, base, rejected_stations.drop("id"), "stations", ["snapshot_id", "position"])
+
+
+def _quarantine_weather(spark, base, replies: DataFrame) -> None:
+    r = WE.W.decoded_replies(replies)
+    bad_docs = r.where(~F.col("valid")).select("reply_id", F.lit(None).cast("int").alias("position"),
+                                                F.lit("document").alias("reason"))
+    e = WE.W.hourly_elements(replies)
+    bad_hours = e.select("reply_id", F.col("position").cast("int").alias("position"),
+                         WE.W.reject_reason().alias("reason")).where(F.col("reason").isNotNull()).distinct()
+    _quarantine(spark, base, bad_docs.unionByName(bad_hours), "weather", ["reply_id", "position"])
+
+
 def run_ingest_station_feed(spark: SparkSession, base: str, polls: DataFrame, now=None) -> None:
     """Ingest landed polls: upsert the registry, append readings with new
     ids, quarantine what cannot be stored, and archive each poll once.
@@ -128,10 +146,7 @@ def run_ingest_station_feed(spark: SparkSession, base: str, polls: DataFrame, no
     _record_max_id(spark, base, rows)
     sinks.append_new(spark, rows, readings_path, ["snapshot_id", "position"], "day", scoped=True)
 
-    invalid = elements.where(~F.col("valid")).select(
-        "snapshot_id", F.lit(None).cast("int").alias("position"), F.lit("document").alias("reason")).distinct()
-    _quarantine(spark, base, invalid.unionByName(rejected), "feed", ["snapshot_id", "position"])
-    _quarantine(spark, base, rejected_stations.drop("id"), "stations", ["snapshot_id", "position"])
+    _quarantine_feed(spark, base, elements, rejected, rejected_stations)
     sinks.append_new(spark, FD.archive_rows_with_names(polls), _path(base, ARCHIVE), ["snapshot_id"],
                      "archive_date", scoped=True)
 
@@ -219,13 +234,7 @@ def run_ingest_weather(spark: SparkSession, base: str, replies: DataFrame, now)
     days only; undecodable replies and unstorable hours are quarantined."""
     checkpoint_dir(spark)
     updates = WE.weather_updates(replies).checkpoint(eager=True)
-    r = WE.W.decoded_replies(replies)
-    bad_docs = r.where(~F.col("valid")).select("reply_id", F.lit(None).cast("int").alias("position"),
-                                                F.lit("document").alias("reason"))
-    e = WE.W.hourly_elements(replies)
-    bad_hours = e.select("reply_id", F.col("position").cast("int").alias("position"),
-                         WE.W.reject_reason().alias("reason")).where(F.col("reason").isNotNull()).distinct()
-    _quarantine(spark, base, bad_docs.unionByName(bad_hours), "weather", ["reply_id", "position"])
+    _quarantine_weather(spark, base, replies)
     days = _touched_days(updates, "timestamp")
     if not days:
         return
@@ -284,6 +293,52 @@ def _note_forecast_days(spark: SparkSession, base: str, days, whole: bool = Fals
         note.coalesce(1).write.mode("append").parquet(path)
 
 
+def run_rebuild_from_landing(spark: SparkSession, source: str, warehouse: str, now) -> None:
+    """Write a new warehouse from the landed documents in ``source`` alone.
+
+    It has the archive, stations, readings, places, weather and availability, and
+    in quarantine whatever could not be stored.  ``warehouse`` must be a new folder: a
+    table that exists stops the run, and ``source`` is only read.  After a run that was
+    stopped, start again with another folder.
+    """
+    checkpoint_dir(spark)
+    times = {"created_at": T.instant(now), "updated_at": T.instant(now)}
+    polls = tables.read_table(spark, source, tables.FEED_SNAPSHOTS)
+    elements = FD.feed.poll_elements(polls).checkpoint(eager=True)
+    registry, rejected_stations = FD.station_updates(elements)
+    registry = registry.select(*FD.STATION_COLUMNS, *FD.SOURCE_COLUMNS).withColumns(times).checkpoint(eager=True)
+    sinks.create_table(registry.withColumn("bucket", sinks.bucket_of(F.col("id"))),
+                       _path(warehouse, tables.STATION_REGISTRY), "bucket")
+
+    readings, rejected = FD.feed_readings(elements)
+    readings = FD.id_plan(readings, 0).select("id", *FD.READING_COLUMNS).checkpoint(eager=True)
+    _record_max_id(spark, warehouse, readings)
+    sinks.create_table(readings.withColumn("day", sinks.day_of(F.col("created_at"))),
+                       _path(warehouse, tables.DOCK_READINGS), "day")
+    _quarantine_feed(spark, warehouse, elements, rejected, rejected_stations)
+    sinks.create_table(FD.archive_rows_with_names(polls), _path(warehouse, ARCHIVE), "archive_date")
+
+    replies = tables.read_table(spark, source, tables.GEOCODE_REPLIES)
+    places = recovery.first_places(registry, replies).withColumn("created_at", T.instant(now)).checkpoint(eager=True)
+    sinks.create_table(places.withColumn("bucket", sinks.bucket_of(F.col("id"))),
+                       _path(warehouse, tables.STATION_PLACES), "bucket")
+    broken = geocodes.decoded_replies(replies).where(~F.col("is_json")).select("reply_id", F.lit("document").alias("reason"))
+    _quarantine(spark, warehouse, broken.distinct(), "geocodes", ["reply_id"])
+
+    replies = tables.read_table(spark, source, tables.WEATHER_REPLIES)
+    hours = WE.weather_updates(replies).withColumns(times).checkpoint(eager=True)
+    sinks.create_table(hours.withColumn("day", sinks.day_of(F.col("timestamp"))),
+                       _path(warehouse, tables.WEATHER_HOURS), "day")
+    _quarantine_weather(spark, warehouse, replies)
+
+    rows = recovery.rebuilt_availability(readings, registry, places, hours).checkpoint(eager=True)
+    named = rows.where("station_name is not null").withColumns(times)
+    sinks.create_table(named.withColumn("day", sinks.day_of(F.col("time_interval"))),
+                       _path(warehouse, tables.AVAILABILITY), "day")
+    _quarantine(spark, warehouse, rows.where("station_name is null").withColumn("reason", F.lit("station_name")),
+                "availability", ["station_id", "time_interval"])
+
+
 def write_replayed_registry(spark: SparkSession, base: str, out_path: str) -> None:
     """Rebuild the station dimension from every archived poll into a new
     table at ``out_path``; the stored registry is not touched."""

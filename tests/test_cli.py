@@ -25,3 +25,9 @@ def test_run_imports_and_builds_a_warehouse(spark, small, tmp_path):
     assert main(["run", "build_availability", "--base", wh, "--now", "2026-11-07T23:20:00Z"]) == 0
     after = spark.read.parquet(os.path.join(wh, "availability_15m.parquet")).count()
     assert after >= before
+
+
+def test_run_rebuilds_a_warehouse(spark, small, tmp_path):
+    wh = str(tmp_path / "wh")
+    assert main(["run", "rebuild_from_landing", "--source", small, "--base", wh, "--now", "2026-11-08T00:00:00Z"]) == 0
+    assert spark.read.parquet(os.path.join(wh, "station_registry.parquet")).count() > 0

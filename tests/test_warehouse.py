@@ -5,12 +5,16 @@ import datetime as dt
 import os
 import tempfile
 
+import duckdb
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from dockflow.plans import availability as AV
+from dockflow.plans import recovery
 from dockflow.plans import warehouse as WH
 from dockflow.sources import tables
+from helpers import assert_same, sql_text
 
 
 def _fresh(spark, small):
@@ -292,3 +296,54 @@ def test_wider_coordinates_keep_western_stations(spark, small):
     wide = feed.upsert_stations(spark, small, precision=11)
     assert wide.schema["longitude"].dataType.precision == 11
     assert wide.count() >= feed.upsert_stations(spark, small).count()
+
+
+def _rebuilt_with_sql(base, out):
+    """Tables in ``out`` that the statements of the single steps give, one after the other, from landed documents."""
+    con = duckdb.connect()
+    con.execute("SET TimeZone='UTC'")
+    landed = (tables.FEED_SNAPSHOTS, tables.GEOCODE_REPLIES, tables.WEATHER_REPLIES)
+    for name in tables.TABLE_NAMES:
+        con.execute(f"CREATE TABLE {name} AS FROM read_parquet('{tables.table_path(base, name)}') {'' if name in landed else 'LIMIT 0'}")
+    steps = [(tables.STATION_REGISTRY, "upsert_stations", "*"), (tables.STATION_PLACES, "enrich_station_locations", "station_id AS id, *"),
+             (tables.WEATHER_HOURS, "ingest_weather", "*"),
+             (tables.DOCK_READINGS, "ingest_station_feed", "row_number() OVER (ORDER BY snapshot_id, position) AS id, *")]
+    for name, step, columns in steps:
+        con.execute(f"CREATE TABLE made AS SELECT {columns} FROM (\n{sql_text(step)}\n)")
+        con.execute(f"DROP TABLE {name}")
+        con.execute(f"ALTER TABLE made RENAME TO {name}")
+    for name in tables.TABLE_NAMES:
+        con.execute(f"COPY {name} TO '{tables.table_path(out, name)}' (FORMAT parquet)")
+
+
+@pytest.mark.parametrize("folder", ["small", "odd"])
+def test_rebuild_equals_the_single_steps(spark, request, tmp_path, folder):
+    base = request.getfixturevalue(folder)
+    _rebuilt_with_sql(base, str(tmp_path))
+    assert assert_same(recovery.rebuild_from_landing(spark, base), str(tmp_path), "backfill_availability") > 0
+
+
+def test_rebuilt_warehouse_is_new_and_can_go_on(spark, small, tmp_path):
+    now, wh = dt.datetime(2030, 1, 1), str(tmp_path / "new")
+    WH.run_rebuild_from_landing(spark, small, wh, now)
+    built = spark.read.parquet(os.path.join(wh, "availability_15m.parquet"))
+    wanted = recovery.rebuild_from_landing(spark, small)
+    assert sorted(map(str, built.select(wanted.columns).collect())) == sorted(map(str, wanted.collect()))
+    readings = _rows(spark, wh, tables.DOCK_READINGS)
+    assert len({r[0] for r in readings}) == len(readings) > 0
+    with pytest.raises(AnalysisException):
+        WH.run_rebuild_from_landing(spark, small, wh, now)
+    availability = _rows(spark, wh, tables.AVAILABILITY)
+    WH.run_ingest_station_feed(spark, wh, tables.read_table(spark, small, tables.FEED_SNAPSHOTS), now)
+    WH.run_backfill_availability(spark, wh, now)
+    assert _rows(spark, wh, tables.DOCK_READINGS) == readings and _rows(spark, wh, tables.AVAILABILITY) == availability
+
+
+def test_rebuild_without_documents(spark, small, tmp_path):
+    for name in (tables.FEED_SNAPSHOTS, tables.GEOCODE_REPLIES, tables.WEATHER_REPLIES):
+        tables.read_table(spark, small, name).limit(0).write.parquet(tables.table_path(str(tmp_path), name))
+    wh, now = str(tmp_path / "new"), dt.datetime(2030, 1, 1)
+    WH.run_rebuild_from_landing(spark, str(tmp_path), wh, now)
+    assert _rows(spark, wh, tables.AVAILABILITY) == []
+    WH.run_ingest_station_feed(spark, wh, tables.read_table(spark, small, tables.FEED_SNAPSHOTS), now)
+    assert len(_rows(spark, wh, tables.DOCK_READINGS)) > 0
