@@ -63,7 +63,7 @@ def hourly_demand(spark: SparkSession, base: str) -> DataFrame:
 def rebalancing_candidates(spark: SparkSession, base: str) -> DataFrame:
     """Stations empty (or full) for most of an hour while others of their
     neighbourhood had bikes (or docks) to spare for all of it."""
-    r = tables.once_per_key(tables.read_table(spark, base, tables.KIOSK_READINGS), "id")
+    r = tables.once_per_reading(tables.read_table(spark, base, tables.KIOSK_READINGS))
     kinds = {"bikes": "available_bikes", "docks": "available_docks"}
     counts = [F.struct(F.lit(need).alias("need"),
                        (2 * F.count(F.when(F.col(c) <= 0, 1)) > F.count(c)).alias("short"),

@@ -24,7 +24,7 @@ def daily_counts(readings: DataFrame, tz: str = T.CITY_ZONE) -> DataFrame:
     Columns: station_id, day, hour_of_day, kind (bikes or docks), value, readings.
     Values that are missing or negative have NULL.
     """
-    r = tables.once_per_key(readings.select("id", "station_id", "created_at", *COUNTS.values()), "id")
+    r = tables.once_per_reading(readings.select("id", "station_id", "created_at", *COUNTS.values()))
     local = T.local_parts(F.col("created_at"), tz)
     kinds = F.array(*(F.struct(F.lit(kind).alias("kind"), F.when(F.col(c) >= 0, F.col(c)).alias("value"))
                       for kind, c in COUNTS.items()))
