@@ -90,3 +90,9 @@ def test_a_task_drops_repeats_among_few_ids(spark, many_readings):
     once = tables.once_per_reading(tables.read_table(spark, many_readings, tables.DOCK_READINGS))
     assert sorted(r.id for r in once.collect()) == list(range(2000))
     assert most_per_task(once) < 200
+
+
+def test_known_stations_among_few_ids(spark, many_readings):
+    known = readings.filter_known_station(spark, many_readings)
+    assert sorted(r.id for r in known.collect()) == list(range(2000))
+    assert most_per_task(known) < 200
