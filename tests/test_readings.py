@@ -96,3 +96,9 @@ def test_known_stations_among_few_ids(spark, many_readings):
     known = readings.filter_known_station(spark, many_readings)
     assert sorted(r.id for r in known.collect()) == list(range(2000))
     assert most_per_task(known) < 200
+
+
+def test_stations_join_among_few_ids(spark, many_readings):
+    joined = readings.join_stations(spark, many_readings)
+    assert sorted((r.id, r.name) for r in joined.collect()) == [(i, f"S{i % 5}") for i in range(2000) if i % 5 < 4]
+    assert most_per_task(joined) < 200
